@@ -71,7 +71,7 @@ def round_half_up(x, places: int = 2) -> Column:
 
 
 # Strict text forms of the feeds' date and time fields.
-REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}Z$"
+REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z$"
 REVIEW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 POSTING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}$"
 POSTING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
@@ -79,10 +79,17 @@ CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
 
 
 def parse_review_time(s) -> Column:
-    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` (UTC) as a timestamp without zone; null if invalid."""
+    """``yyyy-MM-ddTHH:mm:ss.SSSZ`` (UTC) as a timestamp without zone; null if invalid.
+
+    Parsed straight to a zone-less timestamp, so the session time zone (and
+    its daylight-saving gaps) cannot shift the wall-clock value. The exact
+    form and a real calendar date are checked first, so the parser only sees
+    text it accepts.
+    """
     s = _col(s)
-    parsed = F.try_to_timestamp(s, F.lit(REVIEW_TIME_FORMAT)).cast("timestamp_ntz")
-    return F.when(s.rlike(REVIEW_TIME_PATTERN), parsed)
+    real_date = F.try_to_date(F.substring(s, 1, 10), "yyyy-MM-dd").isNotNull()
+    valid = s.rlike(REVIEW_TIME_PATTERN) & real_date
+    return F.when(valid, F.to_timestamp_ntz(s, F.lit(REVIEW_TIME_FORMAT)))
 
 
 def parse_posting_time(s) -> Column:

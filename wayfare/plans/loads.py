@@ -234,7 +234,8 @@ def hotel_reviews_table(hotel_review_feed: DataFrame, guests: DataFrame, mapping
 
 def airline_lookup(spark: SparkSession, rows=None) -> DataFrame:
     """The airline address lookup as a DataFrame (default: the six known airlines)."""
-    return spark.createDataFrame(AIRLINE_ADDRESSES if rows is None else rows, AIRLINE_LOOKUP_DDL)
+    return spark.createDataFrame(list(AIRLINE_ADDRESSES if rows is None else rows),
+                                 AIRLINE_LOOKUP_DDL)
 
 
 def airline_company_table(fare_feed: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -395,7 +396,7 @@ def rental_reviews_table(rent_reservations: DataFrame, a: int = 49, b: int = 100
               .withColumn("reviews", phrase)
               .withColumn("rating_score", label_to_score("reviews", scores, poor).cast("int")))
     key_null = F.col("guest_id").isNull() | F.col("car_id").isNull() | F.col("date").isNull()
-    quarantine = staged.where(key_null)
+    quarantine = staged.where(key_null).withColumn("reasons", F.array(F.lit("null_key")))
     one = group_first(staged.where(~key_null), ["guest_id", "car_id", "date"],
                       ["reviews", "rating_score"])
     return one, quarantine

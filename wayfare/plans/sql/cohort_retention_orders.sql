@@ -1,0 +1,19 @@
+-- Monthly retention of customers by the month of their first order.
+WITH bookings AS (SELECT DISTINCT * FROM (SELECT o_custkey AS guest_id, CAST(o_orderdate AS DATE) AS date FROM orders) WHERE guest_id IS NOT NULL),
+cohort AS (
+  SELECT guest_id, CAST(date_trunc('month', min(date)) AS DATE) AS cohort_month
+  FROM bookings GROUP BY guest_id HAVING min(date) IS NOT NULL
+),
+monthly AS (
+  SELECT c.guest_id, CAST(date_trunc('month', b.date) AS DATE) AS activity_month
+  FROM cohort c JOIN bookings b ON c.guest_id = b.guest_id
+),
+cohort_size AS (SELECT cohort_month, count(DISTINCT guest_id) AS n FROM cohort GROUP BY 1),
+active AS (
+  SELECT c.cohort_month, m.activity_month, count(DISTINCT c.guest_id) AS a
+  FROM cohort c JOIN monthly m ON c.guest_id = m.guest_id
+  GROUP BY 1, 2
+)
+SELECT a.cohort_month, a.activity_month, a.a::DOUBLE / s.n::DOUBLE * 100 AS retention_rate
+FROM active a JOIN cohort_size s ON a.cohort_month = s.cohort_month
+ORDER BY 1, 2

@@ -39,6 +39,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def shared_root(spark: SparkSession) -> str:
+    """Where jobs keep outputs they are not given a folder for.
+
+    The checkpoint folder when one is set, else the session's warehouse
+    folder; both are shared by the whole cluster.
+    """
+    try:
+        return checkpoint_root(spark)
+    except RuntimeError:
+        return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh, unique folder under the checkpoint root for one run of a job."""
-    return f"{checkpoint_root(spark)}/wayfare-runs/{label}-{uuid.uuid4().hex[:12]}"
+    """A fresh, unique folder for one run of a job, under the shared root."""
+    return f"{shared_root(spark)}/wayfare-runs/{label}-{uuid.uuid4().hex[:12]}"
