@@ -103,16 +103,16 @@ def conversion_rejects(df: DataFrame, table_name: str, column: str, converts: Co
                     "raw_value", "rows"))
 
 
-def validate(df: DataFrame, spec: TableSpec,
-             parents: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split rows into those that satisfy ``spec`` and a quarantine with reasons.
+def flag_rows(df: DataFrame, spec: TableSpec,
+              parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
+    """``df`` with a ``reasons`` array of every rule of ``spec`` each row breaks.
 
     Reasons: ``null_<col>`` for a null key part or NOT NULL column,
     ``duplicate_key`` for a key value held by several rows, ``too_long_<col>``,
     ``overflow_<col>`` for a value that does not fit its decimal type, and
     ``unknown_<col>`` for a value missing from the parent given in
     ``parents`` (a DataFrame whose single column holds the parent keys).
-    Loadable rows are cast to the declared types.
+    Key counts and parent keys are aggregated before they are joined back.
     """
     parents = dict(parents or {})
     checks: list[Column] = []
@@ -136,9 +136,17 @@ def validate(df: DataFrame, spec: TableSpec,
         work = work.join(known, c, "left")
         checks.append(F.when(F.col(c).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown_{c}")))
     reasons = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
-    flagged = work.withColumn("__reasons", reasons)
-    good = flagged.where(F.size("__reasons") == 0).select(
+    return work.select(*[F.col(c) for c in spec.column_names], reasons.alias("reasons"))
+
+
+def split_flagged(flagged: DataFrame, spec: TableSpec) -> tuple[DataFrame, DataFrame]:
+    """``(loadable rows cast to the declared types, quarantined rows with reasons)``."""
+    good = flagged.where(F.size("reasons") == 0).select(
         *[F.col(c).cast(t).alias(c) for c, t in spec.columns])
-    bad = flagged.where(F.size("__reasons") > 0).select(
-        *[F.col(c) for c in spec.column_names], F.col("__reasons").alias("reasons"))
-    return good, bad
+    return good, flagged.where(F.size("reasons") > 0)
+
+
+def validate(df: DataFrame, spec: TableSpec,
+             parents: Mapping[str, DataFrame] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that satisfy ``spec`` and a quarantine with reasons."""
+    return split_flagged(flag_rows(df, spec, parents), spec)

@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.operators.quality import primary_key_violations, validate
+from wayfare.operators.quality import flag_rows, split_flagged
 from wayfare.plans import loads as L
 from wayfare.plans import jobs
 from wayfare.schemas import TABLES
@@ -33,18 +33,23 @@ def store(df: DataFrame, name: str, out_dir: str,
           rejects: DataFrame | None = None) -> DataFrame:
     """Validate ``df`` as table ``name``, write it and its quarantine.
 
+    The primary-key, NOT NULL, length, decimal and reference checks run
+    before the write, so the stored table holds only rows that pass them.
     ``rejects`` are rows an earlier step already refused; they join the
-    quarantine. Raises if the written table still breaks its primary key.
+    quarantine. The flagged rows are kept in memory for the two writes; if
+    an executor is lost they are recomputed, and the reproducible draws make
+    the recomputation identical.
     """
-    good, bad = validate(df, TABLES[name], parents)
-    if rejects is not None:
-        bad = bad.unionByName(rejects, allowMissingColumns=True)
-    write_table(bad, out_dir, f"{name}_quarantine")
-    stored = write_table(good, out_dir, name)
-    broken = primary_key_violations(stored, name, TABLES[name].primary_key)
-    if not broken.isEmpty():
-        raise ValueError(f"table {name} breaks its primary key after validation")
-    return stored
+    spec = TABLES[name]
+    flagged = flag_rows(df, spec, parents).persist()
+    try:
+        good, bad = split_flagged(flagged, spec)
+        if rejects is not None:
+            bad = bad.unionByName(rejects, allowMissingColumns=True)
+        write_table(bad, out_dir, f"{name}_quarantine")
+        return write_table(good, out_dir, name)
+    finally:
+        flagged.unpersist()
 
 
 def _keys(df: DataFrame, col: str) -> DataFrame:
