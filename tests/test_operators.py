@@ -24,6 +24,20 @@ def test_dense_ids_many_ranges_match_row_number(spark):
     assert {r.i: r.n for r in got.collect()} == {r.i: r.n for r in want.collect()}
 
 
+def test_dense_ids_beyond_the_range_limit_match_row_number(spark, monkeypatch):
+    import wayfare.operators.ids as ids
+
+    # Lower the limit so that a small input takes the checkpointed path.
+    monkeypatch.setattr(ids, "MAX_BUCKETS", 2)
+    rnd = random.Random(5)
+    data = [(rnd.choice([None, *range(30)]), i) for i in range(2000)]
+    df = spark.createDataFrame(data, "k int, i int").repartition(5)
+    got = ids.dense_ids(df, ["k", "i"], id_col="n", rows_per_bucket=100, offset=10)
+    w = Window.orderBy(F.asc_nulls_last("k"), F.asc_nulls_last("i"))
+    want = df.withColumn("n", F.row_number().over(w) + 10)
+    assert {r.i: r.n for r in got.collect()} == {r.i: r.n for r in want.collect()}
+
+
 def test_dense_ids_ties_take_consecutive_ids(spark):
     # One key holds a third of the rows; ties may come in any order but stay together.
     data = [(-7 if i % 3 == 0 else i, i) for i in range(900)]

@@ -8,6 +8,12 @@ numbered by its own window task, and a prefix sum over the per-range counts
 range into place. Range membership is a pure function of the row's values, so
 the counting pass and the numbering pass agree however the input is
 partitioned or recomputed after a lost executor.
+
+Beyond ``MAX_BUCKETS`` ranges the range test would grow too large to evaluate
+per row, so very large inputs are range-partitioned by Spark instead and
+pinned with a reliable ``checkpoint()`` (written under ``spark.checkpoint.dir``),
+which fixes every row's partition and position; each partition is then
+numbered from ``monotonically_increasing_id`` plus the partition's offset.
 """
 
 from __future__ import annotations
@@ -72,7 +78,11 @@ def dense_ids(
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn(_KEY, F.struct(order_key(order_by).alias("k"), tiebreak.alias("t")))
     n = keyed.count()
-    buckets = min(MAX_BUCKETS, max(1, math.ceil(n / rows_per_bucket)))
+    wanted = max(1, math.ceil(n / rows_per_bucket))
+    if wanted > MAX_BUCKETS:
+        out = _dense_ids_pinned(keyed, id_col, offset, wanted)
+        return (out, n) if with_count else out
+    buckets = wanted
 
     if buckets == 1:
         bucket = F.lit(0)
@@ -109,6 +119,27 @@ def dense_ids(
     return (out, n) if with_count else out
 
 
+def _dense_ids_pinned(keyed: DataFrame, id_col: str, offset: int, partitions: int) -> DataFrame:
+    """Number a very large input through a checkpointed range partitioning."""
+    spark = keyed.sparkSession
+    pinned = (keyed.repartitionByRange(partitions, F.col(_KEY)).sortWithinPartitions(_KEY)
+              .checkpoint(eager=True)
+              .withColumn(_BUCKET, F.spark_partition_id()))
+    # One row per partition, so both the collect and the broadcast are bounded.
+    counts = dict(pinned.groupBy(_BUCKET).count().collect())
+    running, table = 0, []
+    for p in range(partitions):
+        table.append((p, running))
+        running += counts.get(p, 0)
+    offsets = spark.createDataFrame(table, f"{_BUCKET} int, __offset bigint")
+    first_id = F.col(_BUCKET).cast("bigint") * F.lit(1 << 33)
+    return (pinned.withColumn("__mid", F.monotonically_increasing_id())
+            .join(F.broadcast(offsets), _BUCKET)
+            .withColumn(id_col, (F.lit(offset) + F.col("__offset") + F.col("__mid") - first_id
+                                 + F.lit(1)).cast("bigint"))
+            .drop(_KEY, _BUCKET, "__mid", "__offset"))
+
+
 def _literal_struct(row, key_type) -> Column:
     """A literal of the order key's struct type built from a collected row."""
 
