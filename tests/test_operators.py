@@ -121,3 +121,26 @@ def test_monthly_active_within_five_percent(spark, data_root):
     assert set(got) == set(exact)
     for k, v in exact.items():
         assert abs(got[k] - v) <= 0.05 * v
+
+
+def test_head_rows_and_row_range(spark):
+    df = spark.createDataFrame([(i, f"r{i}") for i in (5, 3, 9, 1, 7)], "k int, v string")
+    from wayfare.operators.ids import head_rows, row_range
+
+    assert [r.k for r in head_rows(df, 2, ["k"]).orderBy("position").collect()] == [1, 3]
+    assert [r.k for r in row_range(df, 2, 4, ["k"]).orderBy("position").collect()] == [3, 5, 7]
+
+
+def test_key_operators(spark):
+    from wayfare.operators.keys import extract_dimension, first_match_lookup, remap_keys
+
+    facts = spark.createDataFrame([(1, "x"), (2, "y"), (3, "x")], "id bigint, v string")
+    mapping = spark.createDataFrame([(1, 10), (1, 11), (2, 20)], "old bigint, new bigint")
+    got = sorted(tuple(r) for r in remap_keys(facts, mapping, "id", "old", "new").collect())
+    assert got == [(3, "x"), (10, "x"), (11, "x"), (20, "y")]
+    dim = sorted(tuple(r) for r in extract_dimension(facts, ["v"], "v_id").collect())
+    assert dim == [("x", 1), ("y", 2)]
+    lookup = spark.createDataFrame([(2, "x", "second"), (1, "x", "first"), (3, None, "n")],
+                                   "pos int, v string, note string")
+    got = {r.id: r.note for r in first_match_lookup(facts, lookup, "v", ["pos"]).collect()}
+    assert got == {1: "first", 2: None, 3: "first"}

@@ -169,3 +169,16 @@ def serial_ids(
     ``max + 1 .. max + k`` without gaps, in ``order_by`` order.
     """
     return dense_ids(batch, order_by, id_col=id_col, offset=int(stored_max or 0))
+
+
+def head_rows(df: DataFrame, n: int, order_by: Sequence[ColumnLike],
+              id_col: str = "position") -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order, numbered 1..n as ``id_col``."""
+    return dense_ids(df, order_by, id_col=id_col).where(F.col(id_col) <= F.lit(n))
+
+
+def row_range(df: DataFrame, first: int, last: int, order_by: Sequence[ColumnLike],
+              id_col: str = "position") -> DataFrame:
+    """Rows ``first`` to ``last`` (1-based, inclusive) in ``order_by`` order."""
+    numbered = dense_ids(df, order_by, id_col=id_col)
+    return numbered.where((F.col(id_col) >= F.lit(first)) & (F.col(id_col) <= F.lit(last)))

@@ -206,10 +206,11 @@ def guest_service_facts(guests: DataFrame, hotel_reservations: DataFrame,
 
 def guest_revenue_loyalty(guests, hotel_reservations, ticket_prices, rent_reservations,
                           user_loyalty, flights=None) -> DataFrame:
-    """Per guest revenue and loyalty points as the original report computes them.
+    """Per guest revenue and loyalty points by the legacy report's rules.
 
-    The original sums after three one-to-many left joins, joins tickets on
-    payment id = guest id and adds the sums without defaults. With per-guest
+    The legacy report sums after three one-to-many left joins, joins tickets
+    on payment id = guest id and adds the sums without defaults; its figures
+    are kept reproducible here for comparison with old results. With per-guest
     sums H, T, R and row counts h, t, r (each at least 1), that is
     H*t*r + T*h*r + R*h*t, null when any sum is null, and activity*h*t*r
     points; it is computed here from the sums, without the row explosion.

@@ -23,8 +23,7 @@ from wayfare.schemas import TABLES
 from wayfare.session import new_run_dir
 from wayfare.sources.tables import TableFolder, write_table
 
-# The original data set has 3,000 rooms for 1,853 hotels; generated room
-# counts keep that ratio.
+# Generated room counts default to 3,000 rooms per 1,853 hotels.
 ROOMS_PER_HOTEL = 3000 / 1853
 
 
@@ -288,7 +287,7 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
                   L.rent_reservations_table(spark, n_rentals, guests, cars, payments, seed),
                   {"guest_id": _keys(guests, "guest_id"), "car_id": _keys(cars, "car_id"),
                    "reservation_id": _keys(payments, "reservation_id")})
-    # The original reviews the later half of the rentals (49..100 of 100).
+    # Rental reviews cover the later 51% of the rentals (ids 49..100 of 100).
     first_reviewed = max(1, round(n_rentals * 0.49))
     rental_reviews, rental_rejects = L.rental_reviews_table(rentals, first_reviewed, n_rentals, seed)
     put("rental_reviews", rental_reviews, {"guest_id": _keys(guests, "guest_id")},

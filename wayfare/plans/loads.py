@@ -32,8 +32,9 @@ from wayfare.functions.scalar import (
     minute_to_clock,
     parse_review_time,
 )
-from wayfare.operators.ids import dense_ids, ranked
-from wayfare.operators.rows import group_first, keep_first_by_key
+from wayfare.operators.ids import dense_ids, head_rows, ranked
+from wayfare.operators.keys import first_match_lookup, remap_keys
+from wayfare.operators.rows import group_first
 from wayfare.plans.travel import clean_vehicle_listings, complete_listing_rows, feed_reviews
 from wayfare.schemas import TABLES
 
@@ -210,8 +211,8 @@ def hotel_reviews_table(hotel_review_feed: DataFrame, guests: DataFrame, mapping
     keys = ["id", "reviews_date", "reviews_text", "reviews_rating"]
     reviews = draw_from_parent(feed_reviews(hotel_review_feed), guests, "guest_id", "guest_id",
                                seed, "review_guest", keys)
-    mapped = (reviews.join(mapping, F.col("id") == F.col("feed_id"), "left")
-              .select(F.coalesce("hotel_id", "id").alias("hotel_id"), "guest_id",
+    mapped = (remap_keys(reviews, mapping, "id", "feed_id", "hotel_id")
+              .select(F.col("id").alias("hotel_id"), "guest_id",
                       parse_review_time("reviews_date").alias("date"),
                       F.col("reviews_text").alias("reviews"),
                       F.col("reviews_rating").alias("rating_score")))
@@ -268,8 +269,7 @@ def planes_table(spark: SparkSession, n: int, airline_count: int,
 
 
 def _first_fare_rows(fare_feed: DataFrame, columns: list[str], n: int, id_col: str) -> DataFrame:
-    numbered = dense_ids(fare_feed.select("row_index", *columns), ["row_index"], id_col=id_col)
-    return numbered.where(F.col(id_col) <= F.lit(n))
+    return head_rows(fare_feed.select("row_index", *columns), n, ["row_index"], id_col=id_col)
 
 
 def flights_table(fare_feed: DataFrame, guests: DataFrame, planes: DataFrame, n: int = 50,
@@ -335,10 +335,9 @@ def rental_companies(vehicle_listings: DataFrame, street_addresses: DataFrame,
     with replacement from 1..n, so they can repeat and are never a key.
     """
     states = complete_listing_rows(vehicle_listings).select("state").distinct()
-    first = keep_first_by_key(street_addresses.select("address_id", "address", "city", "state",
-                                                      "zip"), ["state"], ["address_id"])
-    numbered, n = dense_ids(states.join(first, "state", "left"), ["state"],
-                            id_col="car_company_id", with_count=True)
+    placed = first_match_lookup(states, street_addresses.select(
+        "address_id", "address", "city", "state", "zip"), "state", ["address_id"])
+    numbered, n = dense_ids(placed, ["state"], id_col="car_company_id", with_count=True)
     pick = draw_long(seed, "company_name", 1, max(n, 1), "state")
     return numbered.select(
         "car_company_id", F.concat(F.lit("Company "), pick.cast("string")).alias("name"),
