@@ -205,3 +205,13 @@ def test_build_is_consistent_and_reruns_identically(spark, data_root, scratch_di
             assert table.where(F.col(c).isNull()).count() == 0
     again = dict(DB.build_travel_database(spark, raw, scratch_dir, seed=3).collect())
     assert again == counts
+
+
+def test_flights_refuse_more_rows_than_distinct_passengers(spark, raw):
+    from wayfare.plans import loads as L
+
+    t = TableFolder(spark, raw)
+    few = t("guests").limit(3)
+    planes = L.planes_table(spark, 10, 2)
+    with pytest.raises(ValueError):
+        L.flights_table(t("fare_feed"), few, planes, n=5)

@@ -92,15 +92,18 @@ def _distinct_dates(ids: DataFrame, id_col: str, n: int, window: tuple[dt.date,
 
 def _distinct_parent_keys(child: DataFrame, position_col: str, parent: DataFrame,
                           parent_col: str, out_col: str, seed: int, name: str,
-                          n: int) -> DataFrame:
+                          n: int, strict: bool = False) -> DataFrame:
     """Draw parent keys without replacement for rows numbered 1..n.
 
-    Falls back to drawing with replacement when n exceeds the parent keys.
+    When n exceeds the parent keys, ``strict`` raises; otherwise the draw
+    falls back to drawing with replacement.
     """
     positions, d = sample_distinct_positions(
         parent.select(F.col(parent_col).alias(out_col)).where(F.col(out_col).isNotNull()),
         out_col, seed, name, position_col)
     if n > d:
+        if strict:
+            raise ValueError(f"cannot draw {n} distinct {out_col} values from {d}")
         return draw_from_parent(child, parent, parent_col, out_col, seed, name, [position_col])
     return child.join(positions, position_col, "left")
 
@@ -276,16 +279,16 @@ def flights_table(fare_feed: DataFrame, guests: DataFrame, planes: DataFrame, n:
                   seed: int = DEFAULT_SEED) -> DataFrame:
     """The first n fare rows as passenger flights with drawn details.
 
-    Passengers and planes are drawn without replacement, dates without
-    replacement from 2022 while n fits the year; take-off and landing are
-    independent whole minutes.
+    Passengers and planes are drawn without replacement, so n may not exceed
+    the guests or the planes; dates are drawn without replacement from 2022
+    while n fits the year; take-off and landing are independent whole minutes.
     """
     first = _first_fare_rows(fare_feed, ["flight", "destination_city", "duration"], n,
                              "flight_id")
     out = _distinct_parent_keys(first, "flight_id", guests, "guest_id", "passenger_id", seed,
-                                "flight_passenger", n)
+                                "flight_passenger", n, strict=True)
     out = _distinct_parent_keys(out, "flight_id", planes, "plane_id", "plane_id", seed,
-                                "flight_plane", n)
+                                "flight_plane", n, strict=True)
     out = _distinct_dates(out, "flight_id", n, YEAR_2022, seed, "flight_date")
     return out.select(
         "flight_id", F.col("flight").alias("flight_no"), "passenger_id", "plane_id",
@@ -298,10 +301,13 @@ def flights_table(fare_feed: DataFrame, guests: DataFrame, planes: DataFrame, n:
 
 def ticket_prices_table(fare_feed: DataFrame, flights: DataFrame, payments: DataFrame, n: int,
                         seed: int = DEFAULT_SEED) -> DataFrame:
-    """n tickets: class and price of the first n fare rows, a distinct payment, any flight."""
+    """n tickets: class and price of the first n fare rows, a distinct payment, any flight.
+
+    Payments are drawn without replacement, so n may not exceed them.
+    """
     first = _first_fare_rows(fare_feed, ["class", "price"], n, "ticket_id")
     out = _distinct_parent_keys(first, "ticket_id", payments, "reservation_id",
-                                "reservation_id", seed, "ticket_payment", n)
+                                "reservation_id", seed, "ticket_payment", n, strict=True)
     out = draw_from_parent(out, flights, "flight_id", "flight_id", seed, "ticket_flight",
                            ["ticket_id"])
     return out.select("ticket_id", "reservation_id", "flight_id",
