@@ -34,6 +34,9 @@ CASES = {
     "check_type_bounds": reports.check_type_bounds,
     "find_type_rejects": reports.find_type_rejects,
     "quarantine_hotel_reservations": loading.quarantine_hotel_reservations,
+    "hotel_occupancy_by_month": jobs.hotel_occupancy_by_month,
+    "rental_fleet_utilisation": jobs.rental_fleet_utilisation,
+    "review_trend_by_hotel_month": jobs.review_trend_by_hotel_month,
 }
 
 

@@ -15,8 +15,9 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.scalar import full_name
+from wayfare.functions.scalar import full_name, parse_review_time
 from wayfare.operators import cohorts as C
+from wayfare.operators.ids import dense_ids
 from wayfare.operators.shares import combination_mask, combination_shares, share_of_group
 from wayfare.plans.loads import rental_companies
 from wayfare.plans.travel import (
@@ -432,3 +433,85 @@ def busiest_city_day(hotel_reservations: DataFrame, rooms: DataFrame,
     return (hits.groupBy("date").agg(F.count_distinct("id").alias("n"))
             .orderBy(F.desc("n"), F.asc("date")).limit(1).select("date"))
 
+
+
+# -- operational reports --------------------------------------------------------
+
+def hotel_occupancy_by_month(hotel_reservations: DataFrame, rooms: DataFrame) -> DataFrame:
+    """Booked room-nights per hotel and arrival month against room capacity.
+
+    occupancy_rate = booked nights / (the hotel's rooms x days in the month)
+    x 100, with nights counted in the month of arrival. Bookings (once per
+    id, dated, on a known room) are reduced per (room, month) before rooms
+    meet hotels, so a busy room is one row per month.
+    """
+    per_room = (bookings_once(hotel_reservations, ["room_id", "date", "nights"])
+                .where(F.col("date").isNotNull())
+                .groupBy("room_id", F.trunc("date", "month").alias("month"))
+                .agg(F.count(F.lit(1)).alias("bookings"), F.sum("nights").alias("nights")))
+    hotel_rooms = rooms.select("room_id", "hotel_id").where(F.col("hotel_id").isNotNull())
+    capacity = hotel_rooms.groupBy("hotel_id").agg(F.count(F.lit(1)).alias("rooms"))
+    per_hotel = (per_room.join(hotel_rooms, "room_id")
+                 .groupBy("hotel_id", "month")
+                 .agg(F.sum("bookings").alias("bookings"),
+                      F.coalesce(F.sum("nights"), F.lit(0)).alias("booked_nights")))
+    days = F.dayofmonth(F.last_day("month"))
+    return (per_hotel.join(capacity, "hotel_id")
+            .select("hotel_id", "month", "bookings", F.col("booked_nights").cast("bigint"),
+                    "rooms",
+                    (F.col("booked_nights").cast("double") / (F.col("rooms") * days) * 100)
+                    .alias("occupancy_rate"))
+            .orderBy("hotel_id", "month"))
+
+
+def rental_fleet_utilisation(rent_reservations: DataFrame, vehicle_listings: DataFrame) -> DataFrame:
+    """Rentals, rented days, distinct cars and revenue per rental company and month.
+
+    A rental belongs to the company of its car's (cleaned) state; companies
+    are numbered by state as in the company table. Rentals of unknown or
+    uncleaned cars are left out.
+    """
+    rented = rent_reservations.select(F.col("car_id").alias("id")).distinct()
+    cars = (complete_listing_rows(vehicle_listings.join(rented, "id", "left_semi"))
+            .select(F.col("id").alias("car_id"), "state").distinct())
+    states = complete_listing_rows(vehicle_listings).select("state").distinct()
+    companies = dense_ids(states, ["state"], id_col="car_company_id")
+    per_car = (rent_reservations.where(F.col("date").isNotNull())
+               .groupBy("car_id", F.trunc("date", "month").alias("month"))
+               .agg(F.count(F.lit(1)).alias("rentals"), F.sum("duration").alias("days"),
+                    F.sum("prices").alias("revenue")))
+    return (per_car.join(cars, "car_id").join(companies, "state")
+            .groupBy("car_company_id", "state", "month")
+            .agg(F.sum("rentals").alias("rentals"),
+                 F.coalesce(F.sum("days"), F.lit(0)).cast("bigint").alias("rented_days"),
+                 F.count(F.lit(1)).alias("cars_rented"),
+                 F.sum("revenue").cast(MONEY).alias("revenue"))
+            .orderBy("car_company_id", "month"))
+
+
+LATE_AFTER_DAYS = 30
+
+
+def review_trend_by_hotel_month(hotel_review_feed: DataFrame) -> DataFrame:
+    """Reviews, mean rating and late-seen reviews per hotel and review month.
+
+    A review is a distinct (id, reviews_date, reviews_text, reviews_rating);
+    it was first seen at the earliest of its reviews_date_seen timestamps
+    over all its copies, and counts as late when that is more than 30 days
+    after the review. Reviews with an unparsable date are left out.
+    """
+    seen = F.array_min(F.transform(F.split("reviews_date_seen", ","),
+                                   lambda s: parse_review_time(s)))
+    reviews = (hotel_review_feed
+               .select("id", "reviews_date", "reviews_text", "reviews_rating", seen.alias("seen"))
+               .groupBy("id", "reviews_date", "reviews_text", "reviews_rating")
+               .agg(F.min("seen").alias("first_seen"))
+               .withColumn("review_time", parse_review_time("reviews_date"))
+               .where(F.col("review_time").isNotNull()))
+    late = F.col("first_seen") > F.col("review_time") + F.expr(f"INTERVAL {LATE_AFTER_DAYS} DAYS")
+    return (reviews.groupBy(F.col("id").alias("hotel_id"),
+                            F.trunc(F.to_date("review_time"), "month").alias("review_month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.avg("reviews_rating").alias("avg_rating"),
+                 F.count_if(late).alias("late_reviews"))
+            .orderBy("hotel_id", "review_month"))

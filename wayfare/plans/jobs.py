@@ -14,6 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wayfare.functions.scalar import FLIGHT_REVIEW_SCORES, label_to_score
+from wayfare.operators import ids, rows
 from wayfare.plans import analytics as A
 from wayfare.plans import travel
 from wayfare.sources.tables import TableFolder
@@ -144,27 +146,24 @@ def clean_vehicle_listings(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dense_ids(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfare.operators.ids import dense_ids as number
-
-    ids = TableFolder(spark, folder)("vehicle_listings").select("id").distinct()
-    return number(ids, ["id"], id_col="dense_id")
+    """The distinct listing ids numbered 1..n in ascending order."""
+    listing_ids = TableFolder(spark, folder)("vehicle_listings").select("id").distinct()
+    return ids.dense_ids(listing_ids, ["id"], id_col="dense_id")
 
 
 def keep_first_by_key(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfare.operators.rows import keep_first_by_key as first
-
-    return first(TableFolder(spark, folder)("fare_feed"), ["airline"], ["row_index"])
+    """The first fare row (smallest row_index) of each airline."""
+    return rows.keep_first_by_key(TableFolder(spark, folder)("fare_feed"), ["airline"],
+                                  ["row_index"])
 
 
 def dedupe_review_feed(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfare.operators.rows import distinct_with_copies
-
-    return distinct_with_copies(TableFolder(spark, folder)("hotel_review_feed"))
+    """Distinct review-feed rows with their number of copies."""
+    return rows.distinct_with_copies(TableFolder(spark, folder)("hotel_review_feed"))
 
 
 def score_review_phrases(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfare.functions.scalar import FLIGHT_REVIEW_SCORES, label_to_score
-
+    """Each rental review phrase with its flight-review score and row count."""
     reviews = TableFolder(spark, folder)("rental_reviews")
     return (reviews.groupBy("reviews").agg(F.count(F.lit(1)).alias("rows"))
             .select("reviews", label_to_score("reviews", FLIGHT_REVIEW_SCORES).cast("int")
@@ -172,6 +171,20 @@ def score_review_phrases(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def first_address_per_state(spark: SparkSession, folder: str) -> DataFrame:
-    from wayfare.operators.rows import keep_first_by_key as first
+    """The address with the smallest address_id of each state."""
+    return rows.keep_first_by_key(TableFolder(spark, folder)("street_addresses"), ["state"],
+                                  ["address_id"])
+
+
+def hotel_occupancy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return A.hotel_occupancy_by_month(t("hotel_reservations"), t("rooms"))
+
+
+def rental_fleet_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    t = TableFolder(spark, folder)
+    return A.rental_fleet_utilisation(t("rent_reservations"), t("vehicle_listings"))
+
 
-    return first(TableFolder(spark, folder)("street_addresses"), ["state"], ["address_id"])
+def review_trend_by_hotel_month(spark: SparkSession, folder: str) -> DataFrame:
+    return A.review_trend_by_hotel_month(TableFolder(spark, folder)("hotel_review_feed"))
