@@ -36,6 +36,7 @@ def _listing(car_id, state, manufacturer, model):
 
 @pytest.fixture(scope="module")
 def t(spark):
+    # Guests, hotels, cars and bookings below are made up for the test.
     c = spark.createDataFrame
     tables = {
         "guests": c([(1, "Ann", "Lee"), (2, "Bo", "Kim"), (3, "Cy", "Roy"), (4, "Di", None)],

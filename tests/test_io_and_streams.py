@@ -50,6 +50,7 @@ def test_csv_keeps_text_and_applies_missing_value_rules(spark, scratch_dir):
 
 
 def test_csv_rejects_unparsable_numbers(spark, scratch_dir):
+    # A hand-written file with a deliberately broken id ("x8"), made up for the test.
     path = f"{scratch_dir}/bad.csv"
     text = ",".join(FEED_COLUMNS) + "\n" + "\n".join([
         "7" + "," * 13 + "3.5" + "," * 4,
