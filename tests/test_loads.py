@@ -215,3 +215,14 @@ def test_flights_refuse_more_rows_than_distinct_passengers(spark, raw):
     planes = L.planes_table(spark, 10, 2)
     with pytest.raises(ValueError):
         L.flights_table(t("fare_feed"), few, planes, n=5)
+
+
+def test_generated_guests_satisfy_the_guest_table(spark):
+    from wayfare.operators.quality import validate
+    from wayfare.plans import loads as L
+
+    guests = L.generated_guests(spark, 200, seed=1)
+    good, bad = validate(guests, TABLES["guests"])
+    assert good.count() == 200 and bad.count() == 0
+    row = guests.where("guest_id = 7").first()
+    assert (row.username, row.email) == ("guest7", "guest7@example.com") and 18 <= row.age <= 80

@@ -4,7 +4,6 @@ from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from wayfare.operators.ids import dense_ids
 from wayfare.plans import analytics as A
