@@ -2,6 +2,7 @@
 
 import datetime as dt
 from collections import Counter
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -185,3 +186,21 @@ def test_review_stream_keeps_each_review_once(spark, data_root, scratch_dir):
                            F.col("reviews_rating").alias("rating"))
     got_cols = got.select("hotel_key", "review_text", "rating")
     assert got_cols.exceptAll(want).count() == 0 and want.exceptAll(got_cols).count() == 0
+
+
+def test_create_table_then_append_by_name(spark, scratch_dir):
+    import pytest
+
+    from wayfare.schemas import TABLES
+    from wayfare.sources.tables import append_table, create_table
+
+    spec = TABLES["all_reserve"]
+    empty = create_table(spark, scratch_dir, "all_reserve", spec.ddl)
+    assert empty.count() == 0 and empty.columns == spec.column_names
+    with pytest.raises(ValueError):
+        create_table(spark, scratch_dir, "all_reserve", spec.ddl)
+    rows = spark.createDataFrame([("debit", 7, 12.5)], "pay_method string, reservation_id bigint, amount double")
+    append_table(rows.select("reservation_id", "pay_method", F.col("amount").cast("decimal(10,2)").alias("amount")),
+                 scratch_dir, "all_reserve", spec.column_names)
+    assert [tuple(r) for r in spark.read.parquet(table_path(scratch_dir, "all_reserve")).collect()] == [
+        (7, "debit", Decimal("12.50"))]

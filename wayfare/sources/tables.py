@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -45,3 +46,24 @@ def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] |
 def append_table(df: DataFrame, folder: str, name: str, columns: list[str]) -> None:
     """Append rows to table ``name``, matching the declared columns by name."""
     df.select(*columns).write.mode("append").parquet(table_path(folder, name))
+
+
+def create_table(spark: SparkSession, folder: str, name: str, ddl: str,
+                 if_not_exists: bool = False) -> DataFrame:
+    """Create table ``name`` as an empty Parquet table with the declared schema.
+
+    Raises when the table already holds data, unless ``if_not_exists`` is set,
+    in which case the existing table is returned unchanged.
+    """
+    path = table_path(folder, name)
+    try:
+        existing = spark.read.parquet(path)
+    except AnalysisException:
+        existing = None
+    if existing is not None:
+        if if_not_exists:
+            return existing
+        raise ValueError(f"table {name} already exists at {path}")
+    empty = spark.createDataFrame([], ddl)
+    empty.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
