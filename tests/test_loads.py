@@ -226,3 +226,10 @@ def test_generated_guests_satisfy_the_guest_table(spark):
     assert good.count() == 200 and bad.count() == 0
     row = guests.where("guest_id = 7").first()
     assert (row.username, row.email) == ("guest7", "guest7@example.com") and 18 <= row.age <= 80
+
+
+def test_hotel_reservations_append_after_the_stored_max(spark, raw, scratch_dir):
+    first = DB.load_hotel_reservations(spark, raw, scratch_dir, n=40)
+    assert first.agg(F.max("id")).first()[0] == 40
+    both = DB.load_hotel_reservations(spark, raw, scratch_dir, n=25)
+    assert both.count() == 65 and _dense(both, "id") and _unique(both, ["id"])

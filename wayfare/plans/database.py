@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from wayfare.plans import loads as L
 from wayfare.plans import jobs
 from wayfare.schemas import TABLES
 from wayfare.session import new_run_dir
-from wayfare.sources.tables import TableFolder, write_table
+from wayfare.sources.tables import TableFolder, append_table, table_path, write_table
 
 # Generated room counts default to 3,000 rooms per 1,853 hotels.
 ROOMS_PER_HOTEL = 3000 / 1853
@@ -29,7 +30,7 @@ ROOMS_PER_HOTEL = 3000 / 1853
 
 def store(df: DataFrame, name: str, out_dir: str,
           parents: dict[str, DataFrame] | None = None,
-          rejects: DataFrame | None = None) -> DataFrame:
+          rejects: DataFrame | None = None, append: bool = False) -> DataFrame:
     """Validate ``df`` as table ``name``, write it and its quarantine.
 
     The primary-key, NOT NULL, length, decimal and reference checks run
@@ -37,7 +38,8 @@ def store(df: DataFrame, name: str, out_dir: str,
     ``rejects`` are rows an earlier step already refused; they join the
     quarantine. The flagged rows are kept in memory for the two writes; if
     an executor is lost they are recomputed, and the reproducible draws make
-    the recomputation identical.
+    the recomputation identical. With ``append`` the rows are added to the
+    stored table instead of replacing it.
     """
     spec = TABLES[name]
     flagged = flag_rows(df, spec, parents).persist()
@@ -46,11 +48,23 @@ def store(df: DataFrame, name: str, out_dir: str,
         if rejects is not None:
             bad = bad.unionByName(rejects, allowMissingColumns=True)
         write_table(bad, out_dir, f"{name}_quarantine")
+        if append:
+            append_table(good, out_dir, name, spec.column_names)
+            return df.sparkSession.read.parquet(table_path(out_dir, name))
         return write_table(good, out_dir, name)
     finally:
         flagged.unpersist()
 
 
+def stored_max_id(spark: SparkSession, out_dir: str, name: str, id_col: str = "id") -> int | None:
+    """The largest id of a stored table, or None when the table does not exist."""
+    try:
+        stored = spark.read.parquet(table_path(out_dir, name))
+    except AnalysisException:
+        return None
+    return stored.agg(F.max(id_col)).first()[0] or 0
+
+
 def _keys(df: DataFrame, col: str) -> DataFrame:
     return df.select(col)
 
@@ -139,15 +153,18 @@ def load_user_loyalty(spark: SparkSession, folder: str, out_dir: str | None = No
 
 def load_hotel_reservations(spark: SparkSession, folder: str, out_dir: str | None = None,
                             n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
+    """Generate n bookings; when ``out_dir`` already holds bookings, append after its max id."""
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "hotel-reservations")
     payments = write_table(_payments(t, seed), out_dir, "all_reserve")
     n = t("hotel_reservations").select("id").distinct().count() if n is None else n
     rooms = t("rooms").select("room_id")
-    bookings = L.hotel_reservations_table(spark, n, t("guests"), rooms, payments, seed)
+    top = stored_max_id(spark, out_dir, "hotel_reservations")
+    bookings = L.hotel_reservations_table(spark, n, t("guests"), rooms, payments, seed,
+                                          start_id=top or 0)
     return store(bookings, "hotel_reservations", out_dir,
                  {"guest_id": _keys(t("guests"), "guest_id"), "room_id": rooms,
-                  "reservation_id": _keys(payments, "reservation_id")})
+                  "reservation_id": _keys(payments, "reservation_id")}, append=top is not None)
 
 
 def load_flights(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = 50,
@@ -214,10 +231,12 @@ def load_rent_reservations(spark: SparkSession, folder: str, out_dir: str | None
     companies = L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed)
     cars = write_table(L.cars_table(t("vehicle_listings"), companies), out_dir, "cars")
     n = t("rent_reservations").count() if n is None else n
-    rentals = L.rent_reservations_table(spark, n, t("guests"), cars, payments, seed)
+    top = stored_max_id(spark, out_dir, "rent_reservations")
+    rentals = L.rent_reservations_table(spark, n, t("guests"), cars, payments, seed,
+                                        start_id=top or 0)
     return store(rentals, "rent_reservations", out_dir,
                  {"guest_id": _keys(t("guests"), "guest_id"), "car_id": _keys(cars, "car_id"),
-                  "reservation_id": _keys(payments, "reservation_id")})
+                  "reservation_id": _keys(payments, "reservation_id")}, append=top is not None)
 
 
 def load_rental_reviews(spark: SparkSession, folder: str, out_dir: str | None = None,
