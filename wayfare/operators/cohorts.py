@@ -31,6 +31,11 @@ def _rates(pairs: DataFrame, active_col: str) -> DataFrame:
             .orderBy(F.asc_nulls_last("cohort_month"), F.asc_nulls_last("activity_month")))
 
 
+def cohort_rates(counts: DataFrame) -> DataFrame:
+    """Retention from (cohort_month, activity_month, active) counts."""
+    return _rates(counts, "active")
+
+
 def cohort_retention(df: DataFrame, entity: str, when: str) -> DataFrame:
     """Monthly retention of entities grouped by the month of their first activity.
 

@@ -1,19 +1,25 @@
 """Structured Streaming ingestion of the review feed, listings and bookings.
 
 Sources are folders of Parquet files that grow as batches land. Every query
-keeps its progress and its deduplication state in a checkpoint folder, so a
-stopped query restarts where it left off: the file sink's commit log and the
-idempotent batch writes below make each row land exactly once.
+keeps its progress and its state (deduplication keys, per-guest months) in a
+checkpoint folder, so a stopped query restarts where it left off: the file
+sink's commit log and the idempotent batch writes below make each row land
+exactly once. The per-guest operator is the one place Python runs per group
+(Arrow batches); it holds a guest's activity months, which the calendar
+bounds.
 """
 
 from __future__ import annotations
 
+import pandas as pd
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from wayfare.functions.scalar import month_start, parse_review_time
-from wayfare.operators.cohorts import cohort_retention
+from wayfare.operators.cohorts import cohort_rates
 from wayfare.plans.travel import complete_listing_rows
 from wayfare.schemas import HOTEL_REVIEW_FEED_DDL, TABLES, VEHICLE_LISTINGS_DDL
 from wayfare.sources.tables import table_path, write_table
@@ -74,30 +80,102 @@ def cars_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
     return _run(writer, available_now)
 
 
+MONTH_SEP = ","
+NULL_MONTH = "-"
+
+
+def _month_deltas(key, batches, state):
+    """Per guest: turn newly seen activity months into (cohort, month, +/-1) changes.
+
+    The state holds the guest's set of activity months (bounded by the
+    calendar). When new months keep the cohort, each new month adds +1; when
+    an earlier month moves the cohort, every old (cohort, month) is retracted
+    and every month is added under the new cohort.
+    """
+    old = set(state.get[0].split(MONTH_SEP)) if state.exists else set()
+    old.discard("")
+    new = set(old)
+    for pdf in batches:
+        for m in pdf["activity_month"]:
+            new.add(NULL_MONTH if m is None or pd.isna(m) else str(m)[:10])
+    real_old = sorted(m for m in old if m != NULL_MONTH)
+    real_new = sorted(m for m in new if m != NULL_MONTH)
+    old_cohort = real_old[0] if real_old else None
+    new_cohort = real_new[0] if real_new else None
+    rows = []
+    if old_cohort == new_cohort:
+        if new_cohort is not None:
+            rows += [(new_cohort, m, 1) for m in new - old]
+    else:
+        if old_cohort is not None:
+            rows += [(old_cohort, m, -1) for m in old]
+        rows += [(new_cohort, m, 1) for m in new]
+    state.update((MONTH_SEP.join(sorted(new)),))
+    out = pd.DataFrame(rows, columns=["cohort_month", "activity_month", "delta"])
+    for c in ("cohort_month", "activity_month"):
+        out[c] = pd.to_datetime(out[c].where(out[c] != NULL_MONTH)).dt.date
+    out["delta"] = out["delta"].astype("int64")
+    yield out
+
+
+def _latest_counts(spark: SparkSession, slots: list[str], before: int) -> DataFrame | None:
+    """The newest stored counts version written by a batch earlier than ``before``."""
+    best = None
+    for path in slots:
+        try:
+            version = spark.read.parquet(path)
+        except AnalysisException:
+            continue
+        batch = version.agg(F.max("batch")).first()[0]
+        if batch is not None and batch < before and (best is None or batch > best[0]):
+            best = (batch, version)
+    return None if best is None else best[1]
+
+
 def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             checkpoint_dir: str, files_per_batch: int | None = None,
                             available_now: bool = True) -> StreamingQuery:
     """Keep the ``cohort_retention`` table current as bookings arrive.
 
-    Each booking reduces to a (guest, month) pair; the checkpointed
-    deduplication state emits every pair once, so copies of a booking in
-    different batches count once. Each batch's new pairs are written under
-    its batch id (a replayed batch overwrites its own folder), then the
-    retention table is recomputed from all pairs. An early booking that
-    arrives late therefore still moves its guest's cohort.
+    Bookings reduce to (guest, month) pairs. A stateful operator keyed by
+    guest keeps each guest's months in the checkpointed state store and emits
+    only changes to the (cohort, month) active counts, so copies count once
+    and an early booking that arrives late moves its guest's cohort. Each
+    micro-batch adds its changes to the small counts table (at most months x
+    months rows) and rewrites the retention table from it; the work per
+    batch grows with the batch, not with the history.
+
+    Counts are written to two alternating folders tagged with the batch id,
+    and a batch always starts from the newest version written before it, so
+    a batch replayed after a failure produces the same result.
     """
     bookings = _source(spark, BOOKINGS_DDL, source_dir, files_per_batch)
     pairs = (bookings.where(F.col("guest_id").isNotNull())
-             .select("guest_id", month_start("date").alias("activity_month"))
-             .dropDuplicates(["guest_id", "activity_month"]))
-    pairs_dir = f"{out_dir}/activity_pairs"
+             .select("guest_id", month_start("date").alias("activity_month")))
+    deltas = pairs.groupBy("guest_id").applyInPandasWithState(
+        _month_deltas,
+        outputStructType="cohort_month date, activity_month date, delta long",
+        stateStructType="months string",
+        outputMode="append",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    slots = [f"{out_dir}/cohort_counts_a", f"{out_dir}/cohort_counts_b"]
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{pairs_dir}/batch={batch_id}")
-        seen = batch.sparkSession.read.parquet(pairs_dir)
-        write_table(cohort_retention(seen, "guest_id", "activity_month"), out_dir,
-                    "cohort_retention")
-
-    writer = (pairs.writeStream.foreachBatch(publish).outputMode("append")
+        session = batch.sparkSession
+        previous = _latest_counts(session, slots, batch_id)
+        changes = batch.select("cohort_month", "activity_month", F.col("delta").alias("active"))
+        if previous is not None:
+            changes = changes.unionByName(previous.select("cohort_month", "activity_month", "active"))
+        counts = (changes.groupBy("cohort_month", "activity_month")
+                  .agg(F.sum("active").alias("active"))
+                  .where(F.col("active") > 0)
+                  .withColumn("batch", F.lit(batch_id)))
+        target = slots[batch_id % 2]
+        counts.write.mode("overwrite").parquet(target)
+        stored = session.read.parquet(target)
+        write_table(cohort_rates(stored), out_dir, "cohort_retention")
+
+    writer = (deltas.writeStream.foreachBatch(publish).outputMode("append")
               .option("checkpointLocation", f"{checkpoint_dir}/cohort_retention"))
     return _run(writer, available_now)
