@@ -173,16 +173,16 @@ def ticket_class_mix(ticket_prices: DataFrame, flights: DataFrame, guests: DataF
 
 
 def guest_service_facts(guests: DataFrame, hotel_reservations: DataFrame,
-                        ticket_prices: DataFrame, flights: DataFrame,
+                        ticket_prices: DataFrame, flights: DataFrame | None,
                         rent_reservations: DataFrame, user_loyalty: DataFrame) -> DataFrame:
     """Per guests row: counts and price sums of each service.
 
     Every child table is aggregated per guest before it is joined, so the
     row explosion of chained one-to-many joins never happens. Columns:
     h_rows, h_sum (hotel bookings once per id); r_rows, r_sum (rentals);
-    f_rows (flights as passenger); tf_sum (tickets of the guest's flights);
     tr_rows, tr_sum (tickets whose payment id equals the guest id);
-    loyalty_group and activity.
+    loyalty_group and activity; and, when ``flights`` is given, f_rows
+    (flights as passenger) and tf_sum (tickets of the guest's flights).
     """
     tickets = tickets_once(ticket_prices, ["reservation_id", "flight_id", "prices"])
     hotel = (bookings_once(hotel_reservations, ["guest_id", "prices"])
@@ -190,17 +190,20 @@ def guest_service_facts(guests: DataFrame, hotel_reservations: DataFrame,
                                       F.sum("prices").alias("h_sum")))
     rent = (rent_reservations.groupBy("guest_id")
             .agg(F.count(F.lit(1)).alias("r_rows"), F.sum("prices").alias("r_sum")))
-    fl = flights.select("flight_id", F.col("passenger_id").alias("guest_id"))
-    flown = fl.groupBy("guest_id").agg(F.count(F.lit(1)).alias("f_rows"))
-    ticket_by_flight = (tickets.groupBy("flight_id").agg(F.sum("prices").alias("t"))
-                        .join(fl, "flight_id")
-                        .groupBy("guest_id").agg(F.sum("t").alias("tf_sum")))
     ticket_by_payment = (tickets.groupBy(F.col("reservation_id").alias("guest_id"))
                          .agg(F.count(F.lit(1)).alias("tr_rows"),
                               F.sum("prices").alias("tr_sum")))
-    loyalty = user_loyalty.select("guest_id", "loyalty_group", "activity")
+    parts = [hotel, rent, ticket_by_payment]
+    if flights is not None:
+        fl = flights.select("flight_id", F.col("passenger_id").alias("guest_id"))
+        flown = fl.groupBy("guest_id").agg(F.count(F.lit(1)).alias("f_rows"))
+        ticket_by_flight = (tickets.groupBy("flight_id").agg(F.sum("prices").alias("t"))
+                            .join(fl, "flight_id")
+                            .groupBy("guest_id").agg(F.sum("t").alias("tf_sum")))
+        parts += [flown, ticket_by_flight]
+    parts.append(user_loyalty.select("guest_id", "loyalty_group", "activity"))
     out = guests.select("guest_id", "first_name", "last_name")
-    for part in (hotel, rent, flown, ticket_by_flight, ticket_by_payment, loyalty):
+    for part in parts:
         out = out.join(part, "guest_id", "left")
     return out
 
@@ -215,10 +218,9 @@ def guest_revenue_loyalty(guests, hotel_reservations, ticket_prices, rent_reserv
     sums H, T, R and row counts h, t, r (each at least 1), that is
     H*t*r + T*h*r + R*h*t, null when any sum is null, and activity*h*t*r
     points; it is computed here from the sums, without the row explosion.
+    ``flights`` is accepted for a uniform signature; the legacy rules ignore it.
     """
-    if flights is None:
-        flights = ticket_prices.sparkSession.createDataFrame([], "flight_id bigint, passenger_id bigint")
-    facts = guest_service_facts(guests, hotel_reservations, ticket_prices, flights,
+    facts = guest_service_facts(guests, hotel_reservations, ticket_prices, None,
                                 rent_reservations, user_loyalty)
 
     def at_least_one(c):
