@@ -49,3 +49,23 @@ def test_scans_read_only_needed_columns(spark, data_root):
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
     bookings = [s for s in schemas if "prices" in s]
     assert bookings and all("nights" not in s and "room_id" not in s for s in bookings)
+
+
+def test_cheapest_booking_prunes_month_partitions(spark, data_root, scratch_dir):
+    import datetime as dt
+
+    from wayfare.plans import analytics as A
+    from wayfare.plans.loading import write_bookings_by_month
+    from wayfare.sources.tables import TableFolder, table_path
+
+    folder = f"{data_root}/sf0.01"
+    t = TableFolder(spark, folder)
+    write_bookings_by_month(spark, folder, scratch_dir).collect()
+    by_month = spark.read.parquet(table_path(scratch_dir, "hotel_reservations_by_month"))
+    city = A.most_frequent_city(t("hotel_review_feed")).first()[0]
+    day = dt.date(2019, 2, 7)
+    pruned = A.cheapest_hotel_booking(by_month, t("rooms"), t("hotel_review_feed"), day, city)
+    plain = A.cheapest_hotel_booking(t("hotel_reservations"), t("rooms"), t("hotel_review_feed"),
+                                     day, city)
+    assert pruned.collect() == plain.collect()
+    assert re.search(r"PartitionFilters: \[.*booking_month", _formatted(pruned))

@@ -373,10 +373,14 @@ def cheapest_hotel_booking(hotel_reservations: DataFrame, rooms: DataFrame,
     """The lowest-priced booking on ``p_date`` in ``p_city``: zero or one row.
 
     reservation_id is the booking's own id; prices is the stored total.
-    Both filters reach their Parquet scans.
+    Both filters reach their Parquet scans; when the bookings are stored
+    partitioned by ``booking_month``, the month filter also prunes every
+    other month's files.
     """
     hotels = feed_hotels(hotel_review_feed).where(F.col("city") == F.lit(p_city))
     day = hotel_reservations.where(F.col("date") == F.lit(p_date))
+    if "booking_month" in hotel_reservations.columns:
+        day = day.where(F.col("booking_month") == F.trunc(F.lit(p_date), "month"))
     cands = _cheapest_per_room_day(day).join(_city_rooms(rooms, hotels), "room_id")
     best = cands.groupBy("city", "date").agg(_cheapest_pick().alias("b"))
     return best.select("b.reservation_id", "b.hotel_name", "city",
