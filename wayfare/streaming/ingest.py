@@ -11,7 +11,6 @@ bounds.
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -80,42 +79,53 @@ def cars_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
     return _run(writer, available_now)
 
 
-MONTH_SEP = ","
-NULL_MONTH = "-"
-
-
-def _month_deltas(key, batches, state):
-    """Per guest: turn newly seen activity months into (cohort, month, +/-1) changes.
+def _month_delta_function():
+    """The per-guest state function, self-contained so it ships to executors by value.
 
     The state holds the guest's set of activity months (bounded by the
     calendar). When new months keep the cohort, each new month adds +1; when
     an earlier month moves the cohort, every old (cohort, month) is retracted
-    and every month is added under the new cohort.
+    and every month is added under the new cohort. Nothing is emitted for a
+    guest whose months did not change.
     """
-    old = set(state.get[0].split(MONTH_SEP)) if state.exists else set()
-    old.discard("")
-    new = set(old)
-    for pdf in batches:
-        for m in pdf["activity_month"]:
-            new.add(NULL_MONTH if m is None or pd.isna(m) else str(m)[:10])
-    real_old = sorted(m for m in old if m != NULL_MONTH)
-    real_new = sorted(m for m in new if m != NULL_MONTH)
-    old_cohort = real_old[0] if real_old else None
-    new_cohort = real_new[0] if real_new else None
-    rows = []
-    if old_cohort == new_cohort:
-        if new_cohort is not None:
-            rows += [(new_cohort, m, 1) for m in new - old]
-    else:
-        if old_cohort is not None:
-            rows += [(old_cohort, m, -1) for m in old]
-        rows += [(new_cohort, m, 1) for m in new]
-    state.update((MONTH_SEP.join(sorted(new)),))
-    out = pd.DataFrame(rows, columns=["cohort_month", "activity_month", "delta"])
-    for c in ("cohort_month", "activity_month"):
-        out[c] = pd.to_datetime(out[c].where(out[c] != NULL_MONTH)).dt.date
-    out["delta"] = out["delta"].astype("int64")
-    yield out
+    import datetime
+    import pandas
+
+    sep, null_month = ",", "-"
+
+    def as_date(month):
+        return None if month is None or month == null_month else datetime.date.fromisoformat(month)
+
+    def month_deltas(key, batches, state):
+        old = set(state.get[0].split(sep)) if state.exists else set()
+        old.discard("")
+        new = set(old)
+        for pdf in batches:
+            for m in pdf["activity_month"].tolist():
+                new.add(null_month if m is None or pandas.isna(m) else str(m)[:10])
+        if new == old:
+            return
+        real_old = sorted(m for m in old if m != null_month)
+        real_new = sorted(m for m in new if m != null_month)
+        old_cohort = real_old[0] if real_old else None
+        new_cohort = real_new[0] if real_new else None
+        rows = []
+        if old_cohort == new_cohort:
+            if new_cohort is not None:
+                rows += [(new_cohort, m, 1) for m in new - old]
+        else:
+            if old_cohort is not None:
+                rows += [(old_cohort, m, -1) for m in old]
+            if new_cohort is not None:
+                rows += [(new_cohort, m, 1) for m in new]
+        state.update((sep.join(sorted(new)),))
+        if rows:
+            yield pandas.DataFrame({
+                "cohort_month": [as_date(c) for c, _, _ in rows],
+                "activity_month": [as_date(m) for _, m, _ in rows],
+                "delta": pandas.Series([d for _, _, d in rows], dtype="int64")})
+
+    return month_deltas
 
 
 def _latest_counts(spark: SparkSession, slots: list[str], before: int) -> DataFrame | None:
@@ -153,7 +163,7 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
     pairs = (bookings.where(F.col("guest_id").isNotNull())
              .select("guest_id", month_start("date").alias("activity_month")))
     deltas = pairs.groupBy("guest_id").applyInPandasWithState(
-        _month_deltas,
+        _month_delta_function(),
         outputStructType="cohort_month date, activity_month date, delta long",
         stateStructType="months string",
         outputMode="append",
