@@ -40,6 +40,7 @@ def top_city_day(spark: SparkSession, folder: str) -> tuple[dt.date | None, str]
 
 
 def hotel_bookings_by_city(spark: SparkSession, folder: str, p_city: str | None = None) -> DataFrame:
+    """Every booking in ``p_city`` (default: the feed's most frequent city)."""
     t = TableFolder(spark, folder)
     city = top_city(spark, folder) if p_city is None else p_city
     return A.hotel_bookings_by_city(t("hotel_reservations"), t("rooms"), t("hotel_review_feed"),
@@ -47,33 +48,39 @@ def hotel_bookings_by_city(spark: SparkSession, folder: str, p_city: str | None
 
 
 def rental_price_per_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price of each rental with its company's name and city."""
     t = TableFolder(spark, folder)
     return A.rental_price_per_day(t("rent_reservations"), t("vehicle_listings"),
                                   t("street_addresses"))
 
 
 def hotel_rating_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean review rating and booking revenue of every reviewed hotel."""
     t = TableFolder(spark, folder)
     return A.hotel_rating_revenue(t("hotel_review_feed"), t("rooms"), t("hotel_reservations"))
 
 
 def car_model_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean rental rating per make and model that was reviewed or rented."""
     t = TableFolder(spark, folder)
     return A.car_model_ratings(t("rental_reviews"), t("rent_reservations"), t("vehicle_listings"))
 
 
 def ticket_class_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets per loyalty group and class, with the share within the group."""
     t = TableFolder(spark, folder)
     return A.ticket_class_mix(t("ticket_prices"), t("flights"), t("guests"), t("user_loyalty"))
 
 
 def guest_revenue_loyalty(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-guest revenue and points by the legacy report's rules."""
     t = TableFolder(spark, folder)
     return A.guest_revenue_loyalty(t("guests"), t("hotel_reservations"), t("ticket_prices"),
                                    t("rent_reservations"), t("user_loyalty"), t("flights"))
 
 
 def guest_revenue_loyalty_corrected(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-guest hotel, ticket and rental revenue and points, done right."""
     t = TableFolder(spark, folder)
     return A.guest_revenue_loyalty_corrected(t("guests"), t("hotel_reservations"),
                                              t("ticket_prices"), t("flights"),
@@ -81,39 +88,47 @@ def guest_revenue_loyalty_corrected(spark: SparkSession, folder: str) -> DataFra
 
 
 def guest_activity_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-guest service counts, service combination, tier and revenue."""
     t = TableFolder(spark, folder)
     return A.guest_activity_profile(t("guests"), t("hotel_reservations"), t("rent_reservations"),
                                     t("flights"), t("ticket_prices"), t("user_loyalty"))
 
 
 def loyalty_group_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """Hotel booking revenue per loyalty group."""
     t = TableFolder(spark, folder)
     return A.loyalty_group_revenue(t("hotel_reservations"), t("user_loyalty"))
 
 
 def cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of guests by the month of their first booking."""
     return A.cohort_retention(TableFolder(spark, folder)("hotel_reservations"))
 
 
 def cohort_retention_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Cohort retention with estimated distinct counts."""
     return A.cohort_retention_approx(TableFolder(spark, folder)("hotel_reservations"))
 
 
 def approx_monthly_active_guests(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct guests with a booking per month."""
     return A.approx_monthly_active_guests(TableFolder(spark, folder)("hotel_reservations"))
 
 
 def guest_rfm(spark: SparkSession, folder: str, as_of: dt.datetime = RFM_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value of each guest at ``as_of``."""
     return A.guest_rfm(TableFolder(spark, folder)("hotel_reservations"), as_of)
 
 
 def service_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of all guests in each exclusive combination of services."""
     t = TableFolder(spark, folder)
     return A.service_mix(t("guests"), t("hotel_reservations"), t("rent_reservations"), t("flights"))
 
 
 def cheapest_hotel_booking(spark: SparkSession, folder: str, p_date: dt.date | None = None,
                            p_city: str | None = None) -> DataFrame:
+    """Cheapest booking on ``p_date`` in ``p_city`` (default: the busiest day of the top city)."""
     t = TableFolder(spark, folder)
     if p_date is None or p_city is None:
         day, city = top_city_day(spark, folder)
@@ -124,24 +139,29 @@ def cheapest_hotel_booking(spark: SparkSession, folder: str, p_date: dt.date | N
 
 
 def cheapest_booking_per_city_day(spark: SparkSession, folder: str) -> DataFrame:
+    """The cheapest booking of every (city, date)."""
     t = TableFolder(spark, folder)
     return A.cheapest_booking_per_city_day(t("hotel_reservations"), t("rooms"),
                                            t("hotel_review_feed"))
 
 
 def cohort_retention_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly retention of customers by the month of their first order."""
     return A.cohort_retention_orders(TableFolder(spark, folder)("orders"))
 
 
 def rfm_orders(spark: SparkSession, folder: str, as_of: dt.datetime = ORDERS_AS_OF) -> DataFrame:
+    """Recency, frequency and monetary value of each customer's orders at ``as_of``."""
     return A.rfm_orders(TableFolder(spark, folder)("orders"), as_of)
 
 
 def share_of_group_lineitem(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines per return flag and status with their share of the flag."""
     return A.share_of_group_lineitem(TableFolder(spark, folder)("lineitem"))
 
 
 def clean_vehicle_listings(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings reduced to the eleven car columns, complete rows only, once each."""
     return travel.clean_vehicle_listings(TableFolder(spark, folder)("vehicle_listings"))
 
 
@@ -177,14 +197,17 @@ def first_address_per_state(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hotel_occupancy_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Booked room-nights per hotel and month against room capacity."""
     t = TableFolder(spark, folder)
     return A.hotel_occupancy_by_month(t("hotel_reservations"), t("rooms"))
 
 
 def rental_fleet_utilisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Rentals, rented days, cars and revenue per company and month."""
     t = TableFolder(spark, folder)
     return A.rental_fleet_utilisation(t("rent_reservations"), t("vehicle_listings"))
 
 
 def review_trend_by_hotel_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews, mean rating and late-seen reviews per hotel and month."""
     return A.review_trend_by_hotel_month(TableFolder(spark, folder)("hotel_review_feed"))
