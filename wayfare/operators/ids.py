@@ -5,7 +5,9 @@ leaves gaps, so neither scales to a large table. Here rows are split into
 value ranges chosen from a small sample of the order key; each range is
 numbered by its own window task, and a prefix sum over the per-range counts
 (one number per range, so its size is bounded by the range count) shifts each
-range into place. Range membership is a pure function of the row's values, so
+range into place. An input that needs more than one range is first pinned
+with a reliable ``checkpoint()`` so the sampling, counting and numbering
+passes do not recompute it. Range membership is a pure function of the row's values, so
 the counting pass and the numbering pass agree however the input is
 partitioned or recomputed after a lost executor.
 
@@ -83,6 +85,10 @@ def dense_ids(
         out = _dense_ids_pinned(keyed, id_col, offset, wanted)
         return (out, n) if with_count else out
     buckets = wanted
+    if buckets > 1:
+        # Sampling, range counts and numbering each read the input again; a
+        # reliable checkpoint computes its lineage once more instead of three times.
+        keyed = keyed.checkpoint(eager=True)
 
     if buckets == 1:
         bucket = F.lit(0)
