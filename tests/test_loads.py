@@ -233,3 +233,24 @@ def test_hotel_reservations_append_after_the_stored_max(spark, raw, scratch_dir)
     assert first.agg(F.max("id")).first()[0] == 40
     both = DB.load_hotel_reservations(spark, raw, scratch_dir, n=25)
     assert both.count() == 65 and _dense(both, "id") and _unique(both, ["id"])
+
+
+def test_resumed_build_keeps_finished_tables_and_redoes_the_rest(spark, data_root, scratch_dir):
+    raw = f"{data_root}/sf0.001"
+    seen = []
+
+    class Stop(Exception):
+        pass
+
+    def stop_at_rooms(name):
+        seen.append(name)
+        if name == "rooms":
+            raise Stop()
+
+    with pytest.raises(Stop):
+        DB.build_travel_database(spark, raw, scratch_dir, seed=5, on_table=stop_at_rooms)
+    guests_before = sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/guests.parquet").collect()))
+    resumed = dict(DB.build_travel_database(spark, raw, scratch_dir, seed=5, resume=True).collect())
+    fresh = dict(DB.build_travel_database(spark, raw, f"{scratch_dir}/fresh", seed=5).collect())
+    assert resumed == fresh
+    assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/guests.parquet").collect())) == guests_before

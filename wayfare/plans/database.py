@@ -252,66 +252,102 @@ def load_rental_reviews(spark: SparkSession, folder: str, out_dir: str | None =
 
 def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None = None,
                           seed: int = L.DEFAULT_SEED,
-                          on_table: Callable[[str], None] | None = None) -> DataFrame:
+                          on_table: Callable[[str], None] | None = None,
+                          resume: bool = False) -> DataFrame:
     """Build, validate and write all sixteen tables, parents first.
 
     Returns one row per stored table with its row count. ``on_table`` is
-    called with each table's name just before that table is written.
+    called with each table's name just before that table is built.
+
+    Every stored table gets a completion marker naming the input folder and
+    seed. With ``resume``, a table whose marker matches is read back instead
+    of being rebuilt, so a build stopped midway continues where it stopped;
+    a table that was being written when the build stopped has no marker and
+    is written again from the start. Without ``resume`` every table is
+    replaced, so a rerun never fails on or appends to existing tables.
     """
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "travel-db")
     db = TableFolder(spark, out_dir)
     notify = on_table or (lambda name: None)
-
-    def put(name, df, parents=None, rejects=None):
+    fingerprint = f"{folder}|{seed}"
+
+    def done(name: str) -> bool:
+        if not resume:
+            return False
+        try:
+            marker = spark.read.parquet(table_path(f"{out_dir}/_completed", name))
+        except AnalysisException:
+            return False
+        return marker.where(F.col("fingerprint") == fingerprint).count() == 1
+
+    def mark(name: str) -> None:
+        spark.createDataFrame([(name, fingerprint)], "table_name string, fingerprint string") \
+            .write.mode("overwrite").parquet(table_path(f"{out_dir}/_completed", name))
+
+    def put(name, build, parents=None):
         notify(name)
-        return store(df, name, out_dir, parents, rejects)
-
-    payments = put("all_reserve", _payments(t, seed))
-    guests = put("guests", L.guests_table(t("guests")))
-    hotels_df, mapping, hotel_rejects = L.hotels_table(t("hotel_review_feed"), seed)
-    hotels = put("hotels", hotels_df, rejects=hotel_rejects)
-    mapping = write_table(mapping, out_dir, "hotel_id_mapping")
-    h = hotels.count()
-    rooms = put("rooms", L.rooms_table(spark, _room_count(h), h, seed),
-                {"hotel_id": _keys(hotels, "hotel_id")})
-    n_bookings = t("hotel_reservations").select("id").distinct().count()
+        if done(name):
+            return db(name)
+        built = build()
+        df, rejects = built if isinstance(built, tuple) else (built, None)
+        stored = store(df, name, out_dir, parents() if parents else None, rejects)
+        mark(name)
+        return stored
+
+    payments = put("all_reserve", lambda: _payments(t, seed))
+    guests = put("guests", lambda: L.guests_table(t("guests")))
+
+    def hotels_with_mapping():
+        hotels_df, mapping_df, hotel_rejects = L.hotels_table(t("hotel_review_feed"), seed)
+        write_table(mapping_df, out_dir, "hotel_id_mapping")
+        return hotels_df, hotel_rejects
+
+    hotels = put("hotels", hotels_with_mapping)
+    mapping = db("hotel_id_mapping")
+    rooms = put("rooms", lambda: L.rooms_table(spark, _room_count(hotels.count()), hotels.count(), seed),
+                lambda: {"hotel_id": _keys(hotels, "hotel_id")})
     put("hotel_reservations",
-        L.hotel_reservations_table(spark, n_bookings, guests, rooms, payments, seed),
-        {"guest_id": _keys(guests, "guest_id"), "room_id": _keys(rooms, "room_id"),
-         "reservation_id": _keys(payments, "reservation_id")})
-    reviews, review_rejects = L.hotel_reviews_table(t("hotel_review_feed"), guests, mapping, seed)
-    put("hotel_reviews", reviews,
-        {"hotel_id": _keys(hotels, "hotel_id"), "guest_id": _keys(guests, "guest_id")},
-        rejects=review_rejects)
+        lambda: L.hotel_reservations_table(
+            spark, t("hotel_reservations").select("id").distinct().count(), guests, rooms,
+            payments, seed),
+        lambda: {"guest_id": _keys(guests, "guest_id"), "room_id": _keys(rooms, "room_id"),
+                 "reservation_id": _keys(payments, "reservation_id")})
+    put("hotel_reviews", lambda: L.hotel_reviews_table(t("hotel_review_feed"), guests, mapping, seed),
+        lambda: {"hotel_id": _keys(hotels, "hotel_id"), "guest_id": _keys(guests, "guest_id")})
     airlines = put("airline_company",
-                   L.airline_company_table(t("fare_feed"), L.airline_lookup(spark)))
-    planes = put("planes", L.planes_table(spark, _plane_count(t("fare_feed")), airlines.count(), seed),
-                 {"airline_company_id": _keys(airlines, "airline_company_id")})
-    n_flights = min(t("fare_feed").count(), guests.count(), planes.count())
-    flights = put("flights", L.flights_table(t("fare_feed"), guests, planes, n_flights, seed),
-                  {"passenger_id": _keys(guests, "guest_id"), "plane_id": _keys(planes, "plane_id")})
-    n_tickets = min(t("fare_feed").count(), payments.count())
-    put("ticket_prices", L.ticket_prices_table(t("fare_feed"), flights, payments, n_tickets, seed),
-        {"flight_id": _keys(flights, "flight_id"),
-         "reservation_id": _keys(payments, "reservation_id")})
-    put("flight_reviews", L.flight_reviews_table(flights, guests, seed),
-        {"flight_id": _keys(flights, "flight_id"), "passenger_id": _keys(guests, "guest_id")})
+                   lambda: L.airline_company_table(t("fare_feed"), L.airline_lookup(spark)))
+    planes = put("planes",
+                 lambda: L.planes_table(spark, _plane_count(t("fare_feed")), airlines.count(), seed),
+                 lambda: {"airline_company_id": _keys(airlines, "airline_company_id")})
+    flights = put("flights",
+                  lambda: L.flights_table(t("fare_feed"), guests, planes,
+                                          min(t("fare_feed").count(), guests.count(), planes.count()),
+                                          seed),
+                  lambda: {"passenger_id": _keys(guests, "guest_id"),
+                           "plane_id": _keys(planes, "plane_id")})
+    put("ticket_prices",
+        lambda: L.ticket_prices_table(t("fare_feed"), flights, payments,
+                                      min(t("fare_feed").count(), payments.count()), seed),
+        lambda: {"flight_id": _keys(flights, "flight_id"),
+                 "reservation_id": _keys(payments, "reservation_id")})
+    put("flight_reviews", lambda: L.flight_reviews_table(flights, guests, seed),
+        lambda: {"flight_id": _keys(flights, "flight_id"), "passenger_id": _keys(guests, "guest_id")})
     companies = put("car_rental_companies",
-                    L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed))
-    cars = put("cars", L.cars_table(t("vehicle_listings"), companies),
-               {"car_company_id": _keys(companies, "car_company_id")})
+                    lambda: L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed))
+    cars = put("cars", lambda: L.cars_table(t("vehicle_listings"), companies),
+               lambda: {"car_company_id": _keys(companies, "car_company_id")})
     n_rentals = t("rent_reservations").count()
     rentals = put("rent_reservations",
-                  L.rent_reservations_table(spark, n_rentals, guests, cars, payments, seed),
-                  {"guest_id": _keys(guests, "guest_id"), "car_id": _keys(cars, "car_id"),
-                   "reservation_id": _keys(payments, "reservation_id")})
+                  lambda: L.rent_reservations_table(spark, n_rentals, guests, cars, payments, seed),
+                  lambda: {"guest_id": _keys(guests, "guest_id"), "car_id": _keys(cars, "car_id"),
+                           "reservation_id": _keys(payments, "reservation_id")})
     # Rental reviews cover the later 51% of the rentals (ids 49..100 of 100).
     first_reviewed = max(1, round(n_rentals * 0.49))
-    rental_reviews, rental_rejects = L.rental_reviews_table(rentals, first_reviewed, n_rentals, seed)
-    put("rental_reviews", rental_reviews, {"guest_id": _keys(guests, "guest_id")},
-        rejects=rental_rejects)
-    put("user_loyalty", L.user_loyalty_table(guests, seed), {"guest_id": _keys(guests, "guest_id")})
+    put("rental_reviews", lambda: L.rental_reviews_table(rentals, first_reviewed, n_rentals, seed),
+        lambda: {"guest_id": _keys(guests, "guest_id")})
+    put("user_loyalty", lambda: L.user_loyalty_table(guests, seed),
+        lambda: {"guest_id": _keys(guests, "guest_id")})
     return table_counts(db, list(TABLES))
 
 
