@@ -1,6 +1,6 @@
 """Command line: build the travel database, run a report, or refresh the analytics.
 
-    python -m wayfare build   --input RAW --output DB [--seed 42]
+    python -m wayfare build   --input RAW --output DB [--seed 42] [--resume]
     python -m wayfare report  NAME --input RAW [--output FOLDER]
     python -m wayfare check   --input RAW --output FOLDER
     python -m wayfare refresh --input RAW --output FOLDER
@@ -60,6 +60,8 @@ def main(argv: list[str] | None = None) -> int:
     build.add_argument("--input", required=True)
     build.add_argument("--output", required=True)
     build.add_argument("--seed", type=int, default=42)
+    build.add_argument("--resume", action="store_true",
+                       help="keep tables a stopped build with the same arguments finished")
     report = sub.add_parser("report", help="run one report")
     report.add_argument("name", choices=sorted({**REPORTS, **CHECKS}))
     report.add_argument("--input", required=True)
@@ -81,7 +83,8 @@ def main(argv: list[str] | None = None) -> int:
              .getOrCreate())
     apply_recommended_conf(spark)
     if args.command == "build":
-        database.build_travel_database(spark, args.input, args.output, seed=args.seed).show(20)
+        database.build_travel_database(spark, args.input, args.output, seed=args.seed,
+                                       resume=args.resume).show(20)
     elif args.command == "report":
         result = {**REPORTS, **CHECKS}[args.name](spark, args.input)
         if args.output:
