@@ -16,7 +16,8 @@ ANALYTICS = [
     jobs.share_of_group_lineitem, jobs.keep_first_by_key, jobs.dedupe_review_feed,
     jobs.first_address_per_state, jobs.clean_vehicle_listings, reports.check_primary_keys,
     reports.check_foreign_keys, reports.check_not_null, reports.check_type_bounds,
-    reports.find_type_rejects,
+    reports.find_type_rejects, jobs.hotel_occupancy_by_month, jobs.rental_fleet_utilisation,
+    jobs.review_trend_by_hotel_month, jobs.route_demand,
 ]
 
 

@@ -42,6 +42,7 @@ REPORTS = {
     "hotel_occupancy_by_month": jobs.hotel_occupancy_by_month,
     "rental_fleet_utilisation": jobs.rental_fleet_utilisation,
     "review_trend_by_hotel_month": jobs.review_trend_by_hotel_month,
+    "route_demand": jobs.route_demand,
     "clean_vehicle_listings": jobs.clean_vehicle_listings,
 }
 CHECKS = {

@@ -521,3 +521,26 @@ def review_trend_by_hotel_month(hotel_review_feed: DataFrame) -> DataFrame:
                  F.avg("reviews_rating").alias("avg_rating"),
                  F.count_if(late).alias("late_reviews"))
             .orderBy("hotel_id", "review_month"))
+
+
+def route_demand(ticket_prices: DataFrame, flights: DataFrame) -> DataFrame:
+    """Tickets, revenue and mean price per (departure, destination, class).
+
+    Tickets (once per id) are summed per (flight, class) before they meet
+    the flights, so a busy flight is one row per class. Route names are
+    compared exactly; tickets of unknown flights are left out.
+    """
+    per_flight = (tickets_once(ticket_prices, ["flight_id", "classes", "prices"])
+                  .groupBy("flight_id", "classes")
+                  .agg(F.count(F.lit(1)).alias("tickets"), F.sum("prices").alias("revenue"),
+                       F.count("prices").alias("priced")))
+    routes = flights.select("flight_id", "departure", "destination")
+    return (per_flight.join(routes, "flight_id")
+            .groupBy("departure", "destination", "classes")
+            .agg(F.sum("tickets").alias("tickets"),
+                 F.sum("revenue").cast(MONEY).alias("revenue"),
+                 F.sum("priced").alias("priced"))
+            .select("departure", "destination", "classes", "tickets", "revenue",
+                    F.try_divide(F.col("revenue").cast("double"), F.col("priced").cast("double"))
+                    .alias("avg_price"))
+            .orderBy(F.desc_nulls_first("revenue")))

@@ -211,3 +211,9 @@ def rental_fleet_utilisation(spark: SparkSession, folder: str) -> DataFrame:
 def review_trend_by_hotel_month(spark: SparkSession, folder: str) -> DataFrame:
     """Reviews, mean rating and late-seen reviews per hotel and month."""
     return A.review_trend_by_hotel_month(TableFolder(spark, folder)("hotel_review_feed"))
+
+
+def route_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Tickets, revenue and mean price per route and class."""
+    t = TableFolder(spark, folder)
+    return A.route_demand(t("ticket_prices"), t("flights"))
