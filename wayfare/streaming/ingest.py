@@ -33,15 +33,31 @@ def _source(spark: SparkSession, ddl: str, folder: str, files_per_batch: int | N
     return reader.parquet(folder)
 
 
-def _run(writer, available_now: bool) -> StreamingQuery:
+def _run(spark: SparkSession, writer, available_now: bool,
+         state_partitions: int | None) -> StreamingQuery:
+    """Start ``writer``; a new checkpoint gets ``state_partitions`` state partitions.
+
+    Stateful operators keep the shuffle partition count they start with for
+    the life of the checkpoint, and adaptive execution does not coalesce
+    them, so the count defaults to the cluster's parallelism (its cores)
+    rather than the session's shuffle setting. A restart from an existing
+    checkpoint keeps the stored count.
+    """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
 
 
 def review_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
                           checkpoint_dir: str, files_per_batch: int | None = None,
-                          available_now: bool = True) -> StreamingQuery:
+                          available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Stage each distinct review of the feed once into ``review_staging``.
 
     A review is a distinct (id, reviews_date, reviews_text, reviews_rating);
@@ -60,12 +76,13 @@ def review_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
     writer = (staged.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint_dir}/review_staging")
               .option("path", table_path(out_dir, "review_staging")))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now, state_partitions)
 
 
 def cars_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
                         checkpoint_dir: str, files_per_batch: int | None = None,
-                        available_now: bool = True) -> StreamingQuery:
+                        available_now: bool = True,
+                        state_partitions: int | None = None) -> StreamingQuery:
     """Clean arriving listings into ``cars_staging``, one row per listing id.
 
     The per-row cleaning rule runs as rows arrive; copies of a listing that
@@ -76,7 +93,7 @@ def cars_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
     writer = (clean.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", f"{checkpoint_dir}/cars_staging")
               .option("path", table_path(out_dir, "cars_staging")))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now, state_partitions)
 
 
 def _month_delta_function():
@@ -144,7 +161,8 @@ def _latest_counts(spark: SparkSession, slots: list[str], before: int) -> DataFr
 
 def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             checkpoint_dir: str, files_per_batch: int | None = None,
-                            available_now: bool = True) -> StreamingQuery:
+                            available_now: bool = True,
+                            state_partitions: int | None = None) -> StreamingQuery:
     """Keep the ``cohort_retention`` table current as bookings arrive.
 
     Bookings reduce to (guest, month) pairs. A stateful operator keyed by
@@ -188,4 +206,4 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
 
     writer = (deltas.writeStream.foreachBatch(publish).outputMode("append")
               .option("checkpointLocation", f"{checkpoint_dir}/cohort_retention"))
-    return _run(writer, available_now)
+    return _run(spark, writer, available_now, state_partitions)
