@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.functions.scalar import fits_decimal
 from wayfare.schemas import TableSpec
 
 PK_SCHEMA = "table_name string, key_value string, reason string, rows bigint"
@@ -84,8 +85,7 @@ def bound_violations(df: DataFrame, table_name: str, lengths: Mapping[str, int],
         aggs.append(F.count_if(F.length(c) > F.lit(n)).alias(c))
         types[c] = f"varchar({n})"
     for c, (p, s) in decimals.items():
-        limit = 10 ** (p - s)
-        aggs.append(F.count_if(F.abs(F.round(F.col(c), s)) >= F.lit(limit)).alias(c))
+        aggs.append(F.count_if(~fits_decimal(c, p, s)).alias(c))
         types[c] = f"decimal({p},{s})"
     one = df.agg(*aggs)
     type_map = F.create_map(*[x for c, t in types.items() for x in (F.lit(c), F.lit(t))])

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from wayfare.functions.scalar import full_name, parse_review_time
+from wayfare.functions.scalar import full_name, parse_review_time, round_half_up
 from wayfare.operators import cohorts as C
 from wayfare.operators.ids import dense_ids
 from wayfare.operators.shares import combination_mask, combination_shares, share_of_group
@@ -78,7 +78,7 @@ def rental_price_per_day(rent_reservations: DataFrame, vehicle_listings: DataFra
             .select(F.col("id").alias("car_id"), "state").distinct())
     companies = rental_companies(vehicle_listings, street_addresses, seed).select(
         "state", F.col("name").alias("company_name"), "city")
-    per_day = F.round(F.try_divide(F.col("prices"), F.col("duration")), 2).cast("decimal(10,2)")
+    per_day = round_half_up(F.try_divide(F.col("prices"), F.col("duration")), 2).cast("decimal(10,2)")
     return (rent_reservations.select("car_id", "date", "prices", "duration")
             .join(cars, "car_id")
             .join(companies, "state")

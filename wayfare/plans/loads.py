@@ -31,6 +31,7 @@ from wayfare.functions.scalar import (
     label_to_score,
     minute_to_clock,
     parse_review_time,
+    zero_pad2,
 )
 from wayfare.operators.ids import dense_ids, head_rows, ranked
 from wayfare.operators.keys import first_match_lookup, remap_keys
@@ -195,9 +196,11 @@ def rooms_table(spark: SparkSession, n: int, hotel_count: int,
     needs no join.
     """
     j = (F.col("room_id") - 1) % 30
+    # Floor number j + 1 followed by a two-digit door number j % 8 + 1, e.g. 101, 1002.
+    room_no = F.concat((j + 1).cast("string"), zero_pad2(j % 8 + 1)).cast("int")
     return spark.range(1, n + 1).select(F.col("id").alias("room_id")).select(
         "room_id",
-        (F.lit(100) * (j + 1) + j % 8 + 1).cast("int").alias("room_no"),
+        room_no.alias("room_no"),
         draw_long(seed, "room_hotel", 1, hotel_count, "room_id").alias("hotel_id"),
         draw_choice(seed, "room_type", ROOM_TYPES, "room_id").alias("room_type"),
         draw_int(seed, "occupancy", 1, 6, "room_id").alias("occupancy"))
