@@ -85,14 +85,16 @@ def sample_distinct_positions(
     seed: int,
     name: str,
     position_col: str = "position",
+    size: int | None = None,
 ):
     """Shuffle a domain reproducibly: ``(domain with positions 1..D, D)``.
 
     Taking positions 1..n draws n values without replacement; position is the
     value's rank by (hash, value), a pure function of the seed and the value.
+    ``size`` is the number of distinct domain values when it is known exactly.
     """
     keyed = domain.select(value_col).distinct().withColumn("__h", draw_hash(seed, name, value_col))
-    out, d = ranked(keyed, ["__h", value_col], rank_col=position_col)
+    out, d = ranked(keyed, ["__h", value_col], rank_col=position_col, size=size)
     return out.drop("__h"), d
 
 

@@ -68,6 +68,7 @@ def dense_ids(
     rows_per_bucket: int = 2_000_000,
     samples_per_bucket: int = 40,
     with_count: bool = False,
+    size: int | None = None,
 ):
     """Add ``id_col`` numbering the rows ``offset + 1 .. offset + n``.
 
@@ -76,10 +77,12 @@ def dense_ids(
     An xxhash64 of the whole row breaks such ties when choosing ranges, so a
     key shared by a large share of the rows is still split over many tasks.
     Returns the DataFrame, or ``(DataFrame, n)`` when ``with_count`` is set.
+    ``size``, when the caller knows the row count exactly (a calendar, a
+    range), saves the counting pass.
     """
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn(_KEY, F.struct(order_key(order_by).alias("k"), tiebreak.alias("t")))
-    n = keyed.count()
+    n = keyed.count() if size is None else size
     wanted = max(1, math.ceil(n / rows_per_bucket))
     if wanted > MAX_BUCKETS:
         out = _dense_ids_pinned(keyed, id_col, offset, wanted)
@@ -158,9 +161,10 @@ def _literal_struct(row, key_type) -> Column:
     return lit_of(row, key_type)
 
 
-def ranked(df: DataFrame, order_by: Sequence[ColumnLike], rank_col: str = "rank"):
+def ranked(df: DataFrame, order_by: Sequence[ColumnLike], rank_col: str = "rank",
+           size: int | None = None):
     """``(df with rank 1..n, n)``: the parent side of a keyed random draw."""
-    return dense_ids(df, order_by, id_col=rank_col, with_count=True)
+    return dense_ids(df, order_by, id_col=rank_col, with_count=True, size=size)
 
 
 def serial_ids(

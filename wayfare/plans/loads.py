@@ -89,7 +89,7 @@ def _distinct_dates(ids: DataFrame, id_col: str, n: int, window: tuple[dt.date,
     days = (end - start).days + 1
     if n <= days:
         positions, _ = sample_distinct_positions(day_domain(_spark(ids), start, end, "date"),
-                                                 "date", seed, name)
+                                                 "date", seed, name, size=days)
         return ids.join(positions.withColumnRenamed("position", id_col), id_col, "left")
     return ids.withColumn("date", draw_date(seed, name, start, end, id_col))
 
