@@ -25,6 +25,9 @@ from wayfare.llm.words import stored
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 ELEMENTS_AT_ONCE = 1 << 17
+# Ids of paired documents are hashed to so many slots. The slots in use are few enough to broadcast at
+# any size of the corpus, and spare most other texts the shuffle to their pairs.
+ID_SLOTS = 1 << 21
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -151,8 +154,8 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     classes = stored(signed.where("set_key is not null").groupBy("set_key")
                      .agg(F.min("doc").alias("first")), "minhash-classes")
 
-    firsts = signed.join(classes.select("first").distinct(), F.col("doc") == F.col("first"))
-    members = stored(firsts.select("doc", F.explode("buckets").alias("bucket")).distinct(), "minhash-buckets")
+    firsts = signed.join(classes.select("first"), F.col("doc") == F.col("first"))
+    members = stored(firsts.select("doc", F.explode("buckets").alias("bucket")), "minhash-buckets")
     ends = stored(members.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                   .where("low < high").withColumnRenamed("bucket", "shared"), "minhash-shared")
     pairs = (members.join(ends, F.col("bucket") == F.col("shared"))
@@ -161,8 +164,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
              .select("p.a", "p.b").where("a < b").distinct())
     pairs = stored(pairs, "minhash-pairs")
 
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    compared = stored(texts.join(paired, F.col("doc") == F.col("id")).select("id", "text")
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-paired")
+    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_SLOTS))
+    likely = F.broadcast(paired.select(slot("id").alias("slot")).distinct())
+    compared = stored(texts.join(likely, slot("doc") == F.col("slot"), "left_semi")
+                      .join(paired, F.col("doc") == F.col("id")).select("id", "text")
                       .dropDuplicates(["id"]), "minhash-texts")
     links = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
