@@ -42,8 +42,9 @@ def _to_least(links: DataFrame, both_ways: bool) -> DataFrame:
     if both_ways:
         ends.append(F.struct(F.col("a").alias("node"), F.col("b").alias("next")))
     seen = links.select(F.explode(F.array(*ends)).alias("e")).select("e.node", "e.next")
-    least = (seen.groupBy("node").agg(F.least(F.min("next"), F.col("node")).alias("least"))
-             .withColumnRenamed("node", "of"))
+    # Written first, so that the join below reads plain rows and Spark can split a node with many links.
+    least = stored(seen.groupBy(F.col("node").alias("of"))
+                   .agg(F.least(F.min("next"), F.col("of")).alias("least")), "component-least")
     moved = seen.join(least, F.col("node") == F.col("of"))
     if both_ways:
         moved = moved.where("next > node").select(F.col("least").alias("a"), F.col("next").alias("b"))
