@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import re
 import zlib
+from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -16,14 +17,27 @@ from tokenizers import Tokenizer
 from wayfare.llm.words import stored
 
 SCHEMA = "doc_id long, ids array<int>"
-WORDS_REMEMBERED = 400_000
+WORDS_REMEMBERED = 500_000
+# A word of Latin letters, then punctuation: two tokens-to-be for the pre-tokenizer.
+WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+
+
+def _byte_characters() -> dict[int, int]:
+    """The character that stands for each byte in a byte-level vocabulary.
+
+    Printable Latin-1 characters stand for themselves, the rest for characters from 256 on.
+    """
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    others = (b for b in range(256) if b not in printable)
+    return {byte: 256 + i for i, byte in enumerate(others)}
 
 
 class CachedEncoder:
-    """Byte-level BPE that encodes each distinct word once.
+    """Byte-level BPE that remembers the ids of words.
 
     The pre-tokenizer never joins what stands before a single space with what
-    follows it, so texts are cut there and the ids of the pieces joined. Texts
+    follows it, nor around a single line break, so texts are cut there and the
+    ids of the pieces joined. Texts
     that hold a special token are encoded whole.
     """
 
@@ -31,27 +45,50 @@ class CachedEncoder:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.model, self.characters = self.tokenizer.model, _byte_characters()
         self.known: dict[str, bytes] = {}
 
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<i4").tobytes() for x in found]
-
-    def encode(self, texts: Sequence[str]) -> Iterator[bytes]:
-        """The ids of each text as little-endian 32-bit integers."""
-        for text in texts:
-            if self.special.search(text):
-                yield self._encode([text])[0]
-                continue
-            spaced = re.search(r"\s\s", text)
-            pieces = re.split(r"(?<=\S) (?=\S)", text) if spaced else text.split(" ")
-            first, rest = pieces[0], pieces[1:]
-            if new := [piece for piece in set(rest) if piece not in self.known]:
-                if len(self.known) > WORDS_REMEMBERED:
-                    self.known.clear()
-                    new = list(set(rest))
-                self.known.update(zip(new, self._encode([" " + piece for piece in new])))
-            yield self._encode([first])[0] + b"".join(map(self.known.__getitem__, rest))
+    def _whole(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
+
+    def _piece(self, piece: str) -> bytes:
+        """The ids of a space and ``piece``, or of a line break and the word after it."""
+        lead = "\n" if piece[:1] == "\n" else " "
+        word = piece[1:] if lead == "\n" else piece
+        if word.isascii() and word.isalpha():
+            ids = self._word("\u0120" + word) if lead == " " else self._mark(lead) + self._word(word)
+        elif not (parts := WORD.fullmatch(word)):
+            ids = self._whole(lead + word)
+        elif parts[2]:
+            word = piece[:-len(parts[2])]
+            ids = (self.known.get(word) or self._piece(word)) + self._mark(parts[2])
+        elif lead == " ":
+            ids = self._word((" " + word).encode().decode("latin-1").translate(self.characters))
+        else:
+            ids = self._mark(lead) + self._word(word.encode().decode("latin-1").translate(self.characters))
+        if len(self.known) < WORDS_REMEMBERED:
+            self.known[piece] = ids
+        return ids
+
+    def _word(self, characters: str) -> bytes:
+        return array("i", [token.id for token in self.model.tokenize(characters)]).tobytes()
+
+    @lru_cache(maxsize=10_000)
+    def _mark(self, punctuation: str) -> bytes:
+        return self._whole(punctuation)
+
+    def encode(self, text: str) -> bytes:
+        """The text's ids as little-endian 32-bit integers."""
+        if self.special.search(text):
+            return self._whole(text)
+        if re.search(r"\s\s", text):
+            first, *pieces = re.split(r"(?<=\S) (?=\S)", text)
+        else:
+            first, *pieces = text.replace("\n", " \n").split(" ")
+        ids = list(map(self.known.get, pieces))
+        if None in ids:
+            ids = [known or self._piece(piece) for known, piece in zip(ids, pieces)]
+        return self._whole(first) + b"".join(ids)
 
 
 @cache
@@ -76,7 +113,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
         for batch in batches:
             texts = [text or "" for text in batch.column(1).to_pylist()]
             for at in range(0, len(texts), 500):
-                ids = [x + end for x in of.encode(texts[at:at + 500])]
+                ids = [of.encode(text) + end for text in texts[at:at + 500]]
                 ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
                 lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), lists], ["doc_id", "ids"])
