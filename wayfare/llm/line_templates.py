@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wayfare.llm.words import split_words, stored
+from wayfare.llm.words import split_words, stored, with_keys_in
 
 FIELD = "<*>"
+WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
 def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
@@ -17,10 +18,11 @@ def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
     number of tokens, the next ``depth`` levels are the leading tokens.
     """
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    masked = F.regexp_replace("line", r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+", FIELD)
+    masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WITH_DIGIT, FIELD)) \
+        .otherwise(F.col("line"))
     lines = lines.select("doc", "line_no", split_words(masked).alias("tokens")).where(F.size("tokens") > 0)
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    return lines.select("doc", "line_no", leaf.alias("leaf"), F.xxhash64("tokens").alias("line"), "tokens")
+    return lines.select("doc", "line_no", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
 
 
 def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -49,11 +51,12 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     lines = _numbered_lines(texts, depth)
     leaves = stored(lines.groupBy("leaf").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                     .where("low < high").select(F.col("leaf").alias("shared")), "template-leaves")
-    known = stored(lines.join(leaves, F.col("leaf") == F.col("shared")).drop("shared"), "template-lines")
+    known = stored(with_keys_in(lines, "leaf", leaves, "shared").withColumn("line", F.xxhash64("masked")),
+                   "template-lines")
 
     distinct = stored(known.groupBy("leaf", "line").agg(
-        F.first("tokens").alias("tokens"), F.min("doc").alias("low"), F.max("doc").alias("high")),
-        "template-distinct")
+        F.first("masked").alias("masked"), F.min("doc").alias("low"), F.max("doc").alias("high")),
+        "template-distinct").withColumn("tokens", F.split("masked", " "))
     tokens = distinct.select("leaf", "line", "low", "high", F.size("tokens").alias("n_tokens"),
                              F.posexplode("tokens").alias("place", "token")) \
         .withColumn("at", F.xxhash64("leaf", "place", "token"))

@@ -21,13 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
-from wayfare.llm.words import stored
+from wayfare.llm.words import stored, with_keys_in
 
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 ELEMENTS_AT_ONCE = 1 << 17
-# Ids of paired documents are hashed to so many slots. The slots in use are few enough to broadcast at
-# any size of the corpus, and spare most other texts the shuffle to their pairs.
-ID_SLOTS = 1 << 21
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -165,10 +162,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     pairs = stored(pairs, "minhash-pairs")
 
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-paired")
-    slot = lambda column: F.pmod(F.xxhash64(column), F.lit(ID_SLOTS))
-    likely = F.broadcast(paired.select(slot("id").alias("slot")).distinct())
-    compared = stored(texts.join(likely, slot("doc") == F.col("slot"), "left_semi")
-                      .join(paired, F.col("doc") == F.col("id")).select("id", "text")
+    compared = stored(with_keys_in(texts, "doc", paired, "id").withColumnRenamed("doc", "id")
                       .dropDuplicates(["id"]), "minhash-texts")
     links = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
              .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")

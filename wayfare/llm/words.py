@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wayfare.session import new_run_dir
 
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+# Keys hashed to so many slots are few enough to broadcast at any size of the corpus.
+KEY_SLOTS = 1 << 21
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -36,3 +38,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = new_run_dir(spark, label)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_keys_in(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of ``df`` whose ``column`` is among the distinct, non-null ``keys``.
+
+    The slots that the keys hash to are broadcast first and spare most other
+    rows the shuffle to the exact join.
+    """
+    slot = lambda name: F.pmod(F.xxhash64(name), F.lit(KEY_SLOTS))
+    used = F.broadcast(keys.select(slot(key).alias("used_slot")).distinct())
+    return (df.join(used, slot(column) == F.col("used_slot"), "left_semi")
+            .join(keys.select(F.col(key).alias("wanted_key")), F.col(column) == F.col("wanted_key"))
+            .drop("wanted_key"))
