@@ -17,10 +17,11 @@ def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
     Tokens with a digit are fields from the start. The tree's first level is the
     number of tokens, the next ``depth`` levels are the leading tokens.
     """
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
+        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WITH_DIGIT, FIELD)) \
         .otherwise(F.col("line"))
-    lines = lines.select("doc", "line_no", split_words(masked).alias("tokens")).where(F.size("tokens") > 0)
+    lines = lines.select("doc", "line_no", split_words(masked).alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
     return lines.select("doc", "line_no", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
 
@@ -62,10 +63,9 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
         .withColumn("at", F.xxhash64("leaf", "place", "token"))
     fixed = stored(tokens.groupBy("at").agg(F.min("low").alias("low"), F.max("high").alias("high"))
                    .where("low < high").select(F.col("at").alias("fixed_at")), "template-fixed")
-    fixed_tokens = F.sort_array(F.collect_list(F.struct("place", "at")))
     templates = (tokens.where(F.col("token") != FIELD).join(fixed, F.col("at") == F.col("fixed_at"))
                  .groupBy(F.col("line").alias("of_line"), "n_tokens")
-                 .agg(F.count("*").alias("n_fixed"), fixed_tokens.alias("fixed"))
+                 .agg(F.count("*").alias("n_fixed"), F.bit_xor("at").alias("fixed"))
                  .where(F.col("n_fixed") >= min_fixed * F.col("n_tokens"))
                  .select("of_line", "n_tokens", F.xxhash64("n_tokens", "fixed").alias("template")))
     parsed = stored(known.select("doc", "line_no", "line").join(
