@@ -4,6 +4,7 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from wayfare.plans import analytics as A
@@ -204,3 +205,19 @@ def test_create_table_then_append_by_name(spark, scratch_dir):
                  scratch_dir, "all_reserve", spec.column_names)
     assert [tuple(r) for r in spark.read.parquet(table_path(scratch_dir, "all_reserve")).collect()] == [
         (7, "debit", Decimal("12.50"))]
+
+
+def test_failed_write_keeps_the_earlier_table(spark, scratch_dir):
+    from wayfare.sources.tables import read_table, write_table
+    write_table(spark.range(5), scratch_dir, "numbers")
+    broken = spark.range(9).select(F.when(F.col("id") == 8, F.raise_error(F.lit("made up"))).otherwise(F.col("id"))
+                                   .cast("long").alias("id"))
+    with pytest.raises(Exception, match="made up"):
+        write_table(broken, scratch_dir, "numbers")
+    assert read_table(spark, scratch_dir, "numbers").count() == 5
+
+
+def test_times_with_a_trailing_line_break_do_not_convert(spark):
+    from wayfare.functions.scalar import is_clock_time, parse_review_time
+    df = spark.createDataFrame([("12:00:00\n", "2020-01-01T00:00:00.000Z\n")], "clock string, review string")
+    assert df.select(is_clock_time("clock"), parse_review_time("review")).first() == (False, None)

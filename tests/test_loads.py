@@ -127,13 +127,14 @@ def test_hotel_reservations(spark, raw, scratch_dir):
 
 
 def test_flights_take_the_first_fare_rows(spark, raw, scratch_dir):
-    got = DB.load_flights(spark, raw, scratch_dir).orderBy("flight_id").collect()
+    got = DB.load_flights(spark, raw, scratch_dir, n=50).orderBy("flight_id").collect()
     fare = TableFolder(spark, raw)("fare_feed").orderBy("row_index").limit(50).collect()
     assert [(r.flight_no, r.destination, r.duration) for r in got] == \
         [(f.flight, f.destination_city, f.duration) for f in fare]
     assert len({r.passenger_id for r in got}) == 50 and len({r.plane_id for r in got}) == 50
     assert len({r.date for r in got}) == 50
     assert all(len(r.take_off) == 8 and r.take_off.endswith(":00") for r in got)
+    assert DB.load_flights(spark, raw).count() > 50
 
 
 def test_ticket_prices(spark, raw, scratch_dir):
@@ -182,8 +183,9 @@ def test_rent_reservations(spark, raw, scratch_dir):
 
 
 def test_rental_reviews(spark, raw, scratch_dir):
-    got = DB.load_rental_reviews(spark, raw, scratch_dir)
-    assert _unique(got, TABLES["rental_reviews"].primary_key)
+    everything = DB.load_rental_reviews(spark, raw)
+    got = DB.load_rental_reviews(spark, raw, scratch_dir, a=49, b=100)
+    assert _unique(got, TABLES["rental_reviews"].primary_key) and everything.count() > got.count()
     rentals = TableFolder(spark, raw)("rent_reservations").where("id BETWEEN 49 AND 100")
     returned = rentals.select("guest_id", "car_id", F.date_add("date", F.col("duration")).alias("date"))
     assert got.join(returned, ["guest_id", "car_id", "date"], "left_anti").count() == 0

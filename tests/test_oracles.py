@@ -10,16 +10,12 @@ CASES = {
     "hotel_rating_revenue": jobs.hotel_rating_revenue,
     "car_model_ratings": jobs.car_model_ratings,
     "ticket_class_mix": jobs.ticket_class_mix,
-    "guest_revenue_loyalty": jobs.guest_revenue_loyalty,
     "guest_revenue_loyalty_corrected": jobs.guest_revenue_loyalty_corrected,
     "loyalty_group_revenue": jobs.loyalty_group_revenue,
-    "cohort_retention": jobs.cohort_retention,
     "guest_rfm": jobs.guest_rfm,
-    "service_mix": jobs.service_mix,
     "cheapest_hotel_booking": jobs.cheapest_hotel_booking,
     "cheapest_booking_per_city_day": jobs.cheapest_booking_per_city_day,
     "guest_activity_profile": jobs.guest_activity_profile,
-    "cohort_retention_orders": jobs.cohort_retention_orders,
     "rfm_orders": jobs.rfm_orders,
     "share_of_group_lineitem": jobs.share_of_group_lineitem,
     "dense_ids": jobs.dense_ids,

@@ -71,11 +71,11 @@ def round_half_up(x, places: int = 2) -> Column:
 
 
 # Strict text forms of the feeds' date and time fields.
-REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z$"
+REVIEW_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T([01]\d|2[0-3]):[0-5]\d:[0-5]\d\.\d{3}Z\z"
 REVIEW_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
-POSTING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}$"
+POSTING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}[+-]\d{4}\z"
 POSTING_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ssZ"
-CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d$"
+CLOCK_PATTERN = r"^([01]\d|2[0-3]):[0-5]\d:[0-5]\d\z"
 
 
 def parse_review_time(s) -> Column:

@@ -65,20 +65,20 @@ def cohort_retention(df: DataFrame, entity: str, when: str) -> DataFrame:
     return _rates(pairs, "active")
 
 
-def cohort_retention_approx(df: DataFrame, entity: str, when: str, rsd: float = 0.01) -> DataFrame:
+def cohort_retention_approx(df: DataFrame, entity: str, when: str, sketch_bits: int = 14) -> DataFrame:
     """Cohort retention with HyperLogLog estimates of the distinct counts.
 
     The (cohort, month) pairs are exact; only the counts are estimated, so
     the state per pair is a fixed-size sketch however many entities it holds.
-    Copies of an activity row change neither the cohorts nor the sketches, so
-    no deduplication pass is needed.
+    Sketches are close to exact for small counts. Repeated (entity, month) rows
+    are dropped first, so a very active entity joins its cohort once per month.
     """
     active = _activity_months(df, entity, when)
     cohorts = (active.groupBy("entity").agg(F.min("activity_month").alias("cohort_month"))
                .where(F.col("cohort_month").isNotNull()))
-    pairs = (active.join(cohorts, "entity")
+    pairs = (active.distinct().join(cohorts, "entity")
              .groupBy("cohort_month", "activity_month")
-             .agg(F.approx_count_distinct("entity", rsd).alias("active")))
+             .agg(F.hll_sketch_estimate(F.hll_sketch_agg("entity", sketch_bits)).alias("active")))
     return _rates(pairs, "active")
 
 

@@ -59,7 +59,7 @@ def foreign_key_violations(child: DataFrame, child_col: str, parent: DataFrame,
     """Non-null child values without an equal parent value, with their row counts."""
     counts = (child.where(F.col(child_col).isNotNull()).groupBy(F.col(child_col).alias("v"))
               .agg(F.count(F.lit(1)).alias("rows")))
-    parents = parent.select(F.col(parent_col).alias("v"))
+    parents = parent.select(F.col(parent_col).alias("v")).distinct()
     return counts.join(parents, "v", "left_anti").select(
         F.lit(reference).alias("reference"), F.col("v").cast("bigint").alias("child_value"), "rows")
 
@@ -103,6 +103,16 @@ def conversion_rejects(df: DataFrame, table_name: str, column: str, converts: Co
                     "raw_value", "rows"))
 
 
+def unknown_keys(child: DataFrame, column: str, parent: DataFrame) -> DataFrame:
+    """The distinct non-null values of ``column`` that the first column of ``parent`` lacks.
+
+    Rows are then joined to these few values instead of to all parent keys, so
+    a value held by many rows is reduced before it is compared.
+    """
+    known = parent.select(F.col(parent.columns[0]).alias(column)).distinct()
+    return child.select(column).where(F.col(column).isNotNull()).distinct().join(known, column, "left_anti")
+
+
 def flag_rows(df: DataFrame, spec: TableSpec,
               parents: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """``df`` with a ``reasons`` array of every rule of ``spec`` each row breaks.
@@ -132,9 +142,8 @@ def flag_rows(df: DataFrame, spec: TableSpec,
         checks.append(F.when(F.col("__pk_n").isNotNull(), F.lit("duplicate_key")))
     for i, (c, keys) in enumerate(parents.items()):
         flag = f"__fk{i}"
-        known = keys.select(F.col(keys.columns[0]).alias(c)).distinct().withColumn(flag, F.lit(True))
-        work = work.join(known, c, "left")
-        checks.append(F.when(F.col(c).isNotNull() & F.col(flag).isNull(), F.lit(f"unknown_{c}")))
+        work = work.join(unknown_keys(df, c, keys).withColumn(flag, F.lit(True)), c, "left")
+        checks.append(F.when(F.col(flag).isNotNull(), F.lit(f"unknown_{c}")))
     reasons = F.array_compact(F.array(*checks)) if checks else F.array().cast("array<string>")
     return work.select(*[F.col(c) for c in spec.column_names], reasons.alias("reasons"))
 

@@ -10,8 +10,9 @@ again ends with exactly the tables of one uninterrupted run.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
+from hashlib import sha256
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,9 @@ from wayfare.sources.tables import TableFolder, append_table, table_path, write_
 
 # Generated room counts default to 3,000 rooms per 1,853 hotels.
 ROOMS_PER_HOTEL = 3000 / 1853
+# The raw tables that the build reads.
+INPUTS = ["hotel_reservations", "rent_reservations", "ticket_prices", "guests", "hotel_review_feed", "fare_feed",
+          "vehicle_listings", "street_addresses"]
 
 
 def store(df: DataFrame, name: str, out_dir: str,
@@ -47,10 +51,11 @@ def store(df: DataFrame, name: str, out_dir: str,
         good, bad = split_flagged(flagged, spec)
         if rejects is not None:
             bad = bad.unionByName(rejects, allowMissingColumns=True)
-        write_table(bad, out_dir, f"{name}_quarantine")
         if append:
+            bad.write.mode("append").parquet(table_path(out_dir, f"{name}_quarantine"))
             append_table(good, out_dir, name, spec.column_names)
             return df.sparkSession.read.parquet(table_path(out_dir, name))
+        write_table(bad, out_dir, f"{name}_quarantine")
         return write_table(good, out_dir, name)
     finally:
         flagged.unpersist()
@@ -82,6 +87,14 @@ def load_all_reserve(spark: SparkSession, folder: str, out_dir: str | None = Non
     return store(_payments(TableFolder(spark, folder), seed), "all_reserve", out_dir)
 
 
+def load_guests(spark: SparkSession, folder: str, out_dir: str | None = None,
+                n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
+    """Generate n guests, by default as many as the guest export has rows."""
+    out_dir = out_dir or new_run_dir(spark, "guests")
+    n = TableFolder(spark, folder)("guests").count() if n is None else n
+    return store(L.generated_guests(spark, n, seed), "guests", out_dir)
+
+
 def load_hotels(spark: SparkSession, folder: str, out_dir: str | None = None,
                 seed: int = L.DEFAULT_SEED) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "hotels")
@@ -104,8 +117,8 @@ def load_hotel_reviews(spark: SparkSession, folder: str, out_dir: str | None = N
 
 
 def load_airline_company(spark: SparkSession, folder: str, out_dir: str | None = None,
-                         lookup_rows: list | None = ()) -> DataFrame:
-    """Airlines of the fare feed; the lookup defaults to an empty one here."""
+                         lookup_rows: Sequence[tuple] = ()) -> DataFrame:
+    """Airlines of the fare feed, with the addresses that the lookup rows give them."""
     out_dir = out_dir or new_run_dir(spark, "airline-company")
     lookup = L.airline_lookup(spark, lookup_rows)
     return store(L.airline_company_table(TableFolder(spark, folder)("fare_feed"), lookup),
@@ -167,14 +180,16 @@ def load_hotel_reservations(spark: SparkSession, folder: str, out_dir: str | Non
                   "reservation_id": _keys(payments, "reservation_id")}, append=top is not None)
 
 
-def load_flights(spark: SparkSession, folder: str, out_dir: str | None = None, n: int = 50,
+def load_flights(spark: SparkSession, folder: str, out_dir: str | None = None, n: int | None = None,
                  seed: int = L.DEFAULT_SEED) -> DataFrame:
+    """The first n fare rows as flights; by default as many as there are rows, guests and planes for."""
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "flights")
     fare = t("fare_feed")
     airlines = L.airline_company_table(fare, L.airline_lookup(spark, []))
     planes = write_table(L.planes_table(spark, _plane_count(fare), airlines.count(), seed),
                          out_dir, "planes")
+    n = min(fare.count(), t("guests").count(), planes.count()) if n is None else n
     flights = L.flights_table(fare, t("guests"), planes, n, seed)
     return store(flights, "flights", out_dir,
                  {"passenger_id": _keys(t("guests"), "guest_id"),
@@ -240,8 +255,10 @@ def load_rent_reservations(spark: SparkSession, folder: str, out_dir: str | None
 
 
 def load_rental_reviews(spark: SparkSession, folder: str, out_dir: str | None = None,
-                        a: int = 49, b: int = 100, seed: int = L.DEFAULT_SEED) -> DataFrame:
+                        a: int = 1, b: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
+    """Reviews of the rentals with ids from a to b, by default of all."""
     t = TableFolder(spark, folder)
+    b = t("rent_reservations").agg(F.max("id")).first()[0] or 0 if b is None else b
     out_dir = out_dir or new_run_dir(spark, "rental-reviews")
     reviews, rejects = L.rental_reviews_table(t("rent_reservations"), a, b, seed)
     return store(reviews, "rental_reviews", out_dir, {"guest_id": _keys(t("guests"), "guest_id")},
@@ -253,14 +270,15 @@ def load_rental_reviews(spark: SparkSession, folder: str, out_dir: str | None =
 def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None = None,
                           seed: int = L.DEFAULT_SEED,
                           on_table: Callable[[str], None] | None = None,
-                          resume: bool = False) -> DataFrame:
+                          resume: bool = False, airline_rows: Sequence[tuple] = ()) -> DataFrame:
     """Build, validate and write all sixteen tables, parents first.
 
     Returns one row per stored table with its row count. ``on_table`` is
     called with each table's name just before that table is built.
+    ``airline_rows`` are the rows of an airline address lookup.
 
-    Every stored table gets a completion marker naming the input folder and
-    seed. With ``resume``, a table whose marker matches is read back instead
+    Every stored table gets a completion marker naming the input folder, its
+    files and the seed, which is withdrawn before the table is built again. With ``resume``, a table whose marker matches is read back instead
     of being rebuilt, so a build stopped midway continues where it stopped;
     a table that was being written when the build stopped has no marker and
     is written again from the start. Without ``resume`` every table is
@@ -270,7 +288,8 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
     out_dir = out_dir or new_run_dir(spark, "travel-db")
     db = TableFolder(spark, out_dir)
     notify = on_table or (lambda name: None)
-    fingerprint = f"{folder}|{seed}"
+    inputs = sorted(file for name in INPUTS for file in t(name).inputFiles())
+    fingerprint = f"{folder}|{seed}|{sha256('|'.join(inputs).encode()).hexdigest()}"
 
     def done(name: str) -> bool:
         if not resume:
@@ -281,14 +300,15 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
             return False
         return marker.where(F.col("fingerprint") == fingerprint).count() == 1
 
-    def mark(name: str) -> None:
-        spark.createDataFrame([(name, fingerprint)], "table_name string, fingerprint string") \
+    def mark(name: str, state: str = fingerprint) -> None:
+        spark.createDataFrame([(name, state)], "table_name string, fingerprint string") \
             .write.mode("overwrite").parquet(table_path(f"{out_dir}/_completed", name))
 
     def put(name, build, parents=None):
         notify(name)
         if done(name):
             return db(name)
+        mark(name, "unfinished")
         built = build()
         df, rejects = built if isinstance(built, tuple) else (built, None)
         stored = store(df, name, out_dir, parents() if parents else None, rejects)
@@ -316,7 +336,7 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
     put("hotel_reviews", lambda: L.hotel_reviews_table(t("hotel_review_feed"), guests, mapping, seed),
         lambda: {"hotel_id": _keys(hotels, "hotel_id"), "guest_id": _keys(guests, "guest_id")})
     airlines = put("airline_company",
-                   lambda: L.airline_company_table(t("fare_feed"), L.airline_lookup(spark)))
+                   lambda: L.airline_company_table(t("fare_feed"), L.airline_lookup(spark, airline_rows)))
     planes = put("planes",
                  lambda: L.planes_table(spark, _plane_count(t("fare_feed")), airlines.count(), seed),
                  lambda: {"airline_company_id": _keys(airlines, "airline_company_id")})
@@ -342,9 +362,7 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
                   lambda: L.rent_reservations_table(spark, n_rentals, guests, cars, payments, seed),
                   lambda: {"guest_id": _keys(guests, "guest_id"), "car_id": _keys(cars, "car_id"),
                            "reservation_id": _keys(payments, "reservation_id")})
-    # Rental reviews cover the later 51% of the rentals (ids 49..100 of 100).
-    first_reviewed = max(1, round(n_rentals * 0.49))
-    put("rental_reviews", lambda: L.rental_reviews_table(rentals, first_reviewed, n_rentals, seed),
+    put("rental_reviews", lambda: L.rental_reviews_table(rentals, 1, n_rentals, seed),
         lambda: {"guest_id": _keys(guests, "guest_id")})
     put("user_loyalty", lambda: L.user_loyalty_table(guests, seed),
         lambda: {"guest_id": _keys(guests, "guest_id")})

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.scalar import month_start
 from wayfare.operators.ids import serial_ids
+from wayfare.operators.quality import unknown_keys
 from wayfare.plans.travel import BOOKING_COLUMNS, bookings_once
 from wayfare.session import new_run_dir
 from wayfare.sources.tables import TableFolder, table_path, write_table
@@ -32,15 +33,15 @@ def split_bookings(hotel_reservations: DataFrame, guests: DataFrame,
     """
     rows = hotel_reservations.select(*BOOKING_COLUMNS).distinct()
     per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
-    known_guests = guests.select("guest_id").distinct().withColumn("__g", F.lit(True))
-    known_rooms = rooms.select("room_id").distinct().withColumn("__r", F.lit(True))
+    no_guest = unknown_keys(rows, "guest_id", guests.select("guest_id")).withColumn("__g", F.lit(True))
+    no_room = unknown_keys(rows, "room_id", rooms.select("room_id")).withColumn("__r", F.lit(True))
     flagged = (rows.join(per_id, "id")
-               .join(known_guests, "guest_id", "left")
-               .join(known_rooms, "room_id", "left")
+               .join(no_guest, "guest_id", "left")
+               .join(no_room, "room_id", "left")
                .select(*BOOKING_COLUMNS,
                        F.col("reservation_id").isNull().alias("null_reservation_id"),
-                       (F.col("guest_id").isNotNull() & F.col("__g").isNull()).alias("unknown_guest"),
-                       (F.col("room_id").isNotNull() & F.col("__r").isNull()).alias("unknown_room"),
+                       F.col("__g").isNotNull().alias("unknown_guest"),
+                       F.col("__r").isNotNull().alias("unknown_room"),
                        (F.col("__n") > 1).alias("duplicate_id")))
     codes = ["duplicate_id", "null_reservation_id", "unknown_guest", "unknown_room"]
     bad_row = F.lit(False)

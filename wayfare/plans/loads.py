@@ -10,6 +10,7 @@ the data implies, never to a fixed count.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,30 +43,15 @@ from wayfare.schemas import TABLES
 DEFAULT_SEED = 42
 
 PAY_METHODS = ["credit", "debit"]
-# Drawn guest attributes: genders, nationalities and placeholder phone numbers.
+# Drawn guest attributes.
 GENDERS = ["Male", "Female", "Other"]
 NATIONALITIES = ["USA", "Canada", "Mexico", "UK", "France", "Germany"]
-PLACEHOLDER_PHONES = ["123-456-7890", "555-123-4567", "888-555-1234"]
 ROOM_TYPES = ["single", "double", "twin", "suite", "deluxe"]
 LOYALTY_GROUPS = ["gold", "diamond", "platinum", "silver"]
 PLANE_TYPES = ["A320", "A330", "A350", "A319", "B737", "B777", "B747", "B737Max"]
-ORIGIN_CITIES = ["New York", "Delhi", "Bangalore", "Hongkong", "Bangkok", "Istanbul",
-                 "Singapore", "Abu Dhabi"]
+ORIGIN_CITIES = ["Amsterdam", "Cairo", "Dublin", "Lima", "Nairobi", "Oslo", "Seoul", "Toronto"]
 COMPANY_COUNTRY = "United States"
 
-# Head-office addresses of the six airlines of the fare feed, as
-# (name, address, city, state, country, zipcode); the airline table is
-# enriched from a lookup of this shape.
-AIRLINE_ADDRESSES = [
-    ("SpiceJet", "319 Udyog Vihar", "Gurgaon", "Haryana", "India", "122016"),
-    ("AirAsia", "Jalan KLIA S3, Southern Support Zone", "Sepang", "Selangor Darul Ehsan",
-     "Malaysia", "64000"),
-    ("Vistara", "Jeevan Bharti Tower 1", " New Delhi", "Delhi", "India", "110001"),
-    ("GO_FIRST", "8th Floor, DLF Cyber City, Phase II ", "Gurgaon", "Haryana", "India",
-     "122002"),
-    ("Indigo", "Mehrauli-Gurgaon Road", "Gurgaon", "Haryana", "India", "122002"),
-    ("Air_India", "113 Gurudwara Rakabganj Road", "New Delhi", "Delhi", "India", "110001"),
-]
 AIRLINE_LOOKUP_DDL = ("name string, address string, city string, state string, "
                       "country string, zipcode string")
 
@@ -82,9 +68,14 @@ def _length_reasons(lengths: dict[str, int]) -> F.Column:
     return F.array_compact(F.array(*checks))
 
 
+def _batch_draw(name: str, start_id: int) -> str:
+    """A draw of its own for every appended batch."""
+    return f"{name}_after_{start_id}" if start_id else name
+
+
 def _distinct_dates(ids: DataFrame, id_col: str, n: int, window: tuple[dt.date, dt.date],
                     seed: int, name: str) -> DataFrame:
-    """Give rows numbered 1..n a date: distinct while n fits the window."""
+    """Give rows numbered 1..n a date of the window: distinct while n fits it, else any."""
     start, end = window
     days = (end - start).days + 1
     if n <= days:
@@ -99,17 +90,17 @@ def _distinct_parent_keys(child: DataFrame, position_col: str, parent: DataFrame
                           n: int, strict: bool = False) -> DataFrame:
     """Draw parent keys without replacement for rows numbered 1..n.
 
-    When n exceeds the parent keys, ``strict`` raises; otherwise the draw
-    falls back to drawing with replacement.
+    Row i takes the i-th of the shuffled keys, starting over after the last;
+    with ``strict``, more rows than keys are an error instead.
     """
     positions, d = sample_distinct_positions(
         parent.select(F.col(parent_col).alias(out_col)).where(F.col(out_col).isNotNull()),
         out_col, seed, name, position_col)
-    if n > d:
-        if strict:
-            raise ValueError(f"cannot draw {n} distinct {out_col} values from {d}")
-        return draw_from_parent(child, parent, parent_col, out_col, seed, name, [position_col])
-    return child.join(positions, position_col, "left")
+    if strict and n > d:
+        raise ValueError(f"cannot draw {n} distinct {out_col} values from {d}")
+    turn = F.pmod(F.col(position_col) - 1, F.lit(max(d, 1))) + 1
+    return (child.withColumn("__turn", turn)
+            .join(positions.withColumnRenamed(position_col, "__turn"), "__turn", "left").drop("__turn"))
 
 
 # -- payments, guests, loyalty ------------------------------------------------
@@ -149,7 +140,7 @@ def generated_guests(spark: SparkSession, n: int, seed: int = DEFAULT_SEED) -> D
         draw_choice(seed, "gender", GENDERS, "guest_id").alias("gender"),
         draw_choice(seed, "nationality", NATIONALITIES, "guest_id").alias("nationality"),
         F.concat(F.lit("guest"), i, F.lit("@example.com")).alias("email"),
-        draw_choice(seed, "phone", PLACEHOLDER_PHONES, "guest_id").alias("phone"))
+        F.format_string("555-01%02d", F.col("guest_id") % 100).alias("phone"))
 
 
 def user_loyalty_table(guests: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
@@ -220,7 +211,7 @@ def hotel_reservations_table(spark: SparkSession, n: int, guests: DataFrame, roo
                            "booking_payment", ["id"])
     out = draw_from_parent(out, guests, "guest_id", "guest_id", seed, "booking_guest", ["id"])
     out = draw_from_parent(out, rooms, "room_id", "room_id", seed, "booking_room", ["id"])
-    out = _distinct_dates(out, "__pos", n, HOTEL_DATES, seed, "booking_date")
+    out = _distinct_dates(out, "__pos", n, HOTEL_DATES, seed, _batch_draw("booking_date", start_id))
     return out.select(
         "id", "reservation_id", "guest_id", "room_id", "date",
         draw_int(seed, "nights", 1, 8, "id").alias("nights"),
@@ -262,10 +253,9 @@ def hotel_reviews_table(hotel_review_feed: DataFrame, guests: DataFrame, mapping
 
 # -- airlines and flights -------------------------------------------------------
 
-def airline_lookup(spark: SparkSession, rows=None) -> DataFrame:
-    """The airline address lookup as a DataFrame (default: the six known airlines)."""
-    return spark.createDataFrame(list(AIRLINE_ADDRESSES if rows is None else rows),
-                                 AIRLINE_LOOKUP_DDL)
+def airline_lookup(spark: SparkSession, rows=()) -> DataFrame:
+    """An airline address lookup, ``(name, address, city, state, country, zipcode)``, from rows."""
+    return spark.createDataFrame(list(rows), AIRLINE_LOOKUP_DDL)
 
 
 def airline_company_table(fare_feed: DataFrame, lookup: DataFrame) -> DataFrame:
@@ -302,7 +292,7 @@ def _first_fare_rows(fare_feed: DataFrame, columns: list[str], n: int, id_col: s
 
 
 def flights_table(fare_feed: DataFrame, guests: DataFrame, planes: DataFrame, n: int = 50,
-                  seed: int = DEFAULT_SEED) -> DataFrame:
+                  seed: int = DEFAULT_SEED, origins: Sequence[str] = ORIGIN_CITIES) -> DataFrame:
     """The first n fare rows as passenger flights with drawn details.
 
     Passengers and planes are drawn without replacement, so n may not exceed
@@ -318,7 +308,7 @@ def flights_table(fare_feed: DataFrame, guests: DataFrame, planes: DataFrame, n:
     out = _distinct_dates(out, "flight_id", n, YEAR_2022, seed, "flight_date")
     return out.select(
         "flight_id", F.col("flight").alias("flight_no"), "passenger_id", "plane_id",
-        draw_choice(seed, "departure", ORIGIN_CITIES, "flight_id").alias("departure"),
+        draw_choice(seed, "departure", list(origins), "flight_id").alias("departure"),
         F.col("destination_city").alias("destination"), "date",
         minute_to_clock(draw_int(seed, "take_off", 0, 1439, "flight_id")).alias("take_off"),
         minute_to_clock(draw_int(seed, "landing", 0, 1439, "flight_id")).alias("landing"),
@@ -338,7 +328,7 @@ def ticket_prices_table(fare_feed: DataFrame, flights: DataFrame, payments: Data
                            ["ticket_id"])
     return out.select("ticket_id", "reservation_id", "flight_id",
                       F.col("class").alias("classes"),
-                      F.col("price").cast("decimal(10,2)").alias("prices"))
+                      F.col("price").alias("prices"))
 
 
 def flight_reviews_table(flights: DataFrame, guests: DataFrame,
@@ -398,7 +388,7 @@ def rent_reservations_table(spark: SparkSession, n: int, guests: DataFrame, cars
     out = draw_from_parent(base, payments, "reservation_id", "reservation_id", seed,
                            "rental_payment", ["id"])
     out = draw_from_parent(out, guests, "guest_id", "guest_id", seed, "rental_guest", ["id"])
-    out = _distinct_dates(out, "__pos", n, YEAR_2022, seed, "rental_date")
+    out = _distinct_dates(out, "__pos", n, YEAR_2022, seed, _batch_draw("rental_date", start_id))
     slots = spark.range(0, 50).select(F.col("id").alias("slot"))
     slots = draw_from_parent(slots, cars, "car_id", "car_id", seed, "rental_car", ["slot"])
     slots = slots.withColumn("rate", draw_int(seed, "daily_rate", 20, 40, "slot"))

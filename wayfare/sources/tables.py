@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,11 +34,17 @@ class TableFolder:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None):
     """Write ``df`` as table ``name``, replacing any earlier version.
 
-    Spark's file commit protocol publishes the files only when the job
-    succeeds, so a reader never sees a half-written table, and rerunning the
-    same write replaces the output instead of appending to it.
+    The rows are computed into a fresh ``_staged`` folder beside the table
+    first. A failure while computing them leaves the earlier version as it was;
+    only then is the finished copy written over it, which the staged files allow
+    to repeat should it be interrupted.
     """
-    writer = df.write.mode("overwrite")
+    staged = f"{folder.rstrip('/')}/_staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(staged)
+    copied = df.sparkSession.read.schema(df.schema).parquet(staged)
+    if partition_by:  # else each task would write to every partition's folder
+        copied = copied.hint("rebalance", *partition_by)
+    writer = copied.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(table_path(folder, name))
