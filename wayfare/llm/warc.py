@@ -227,5 +227,7 @@ def read_archives(spark: SparkSession, folder: str, directory: DataFrame) -> Dat
 
     listed = directory.select("file", "offset", "length").repartition("file", "offset") \
         .mapInPandas(captures, CAPTURES)
-    return (listed.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # A given number of parts keeps Spark from joining these small rows, each of which stands for a record to read.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return (listed.select("file", "offset", "length").repartition(parts, "file").sortWithinPartitions("file", "offset")
             .mapInPandas(records, RECORDS))
