@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.llm.words import WHITE_SPACE, stored
@@ -38,6 +38,19 @@ def source_targets(sizes: DataFrame, weights: list[float], budget_share: float,
     return share.select("source", "source_size", target.alias("target"))
 
 
+def _placed(order: Column) -> list[Column]:
+    """A document's place in its source's seeded order, and the part of the order it lies in."""
+    return [order.alias("order"), F.pmod(F.shiftrightunsigned(order, 40), F.lit(RANGES)).alias("range")]
+
+
+def _copies() -> Column:
+    """How often a placed document is taken by its source's plan."""
+    again = F.coalesce((F.col("range") < F.col("last_range"))
+                       | ((F.col("range") == F.col("last_range")) & (F.col("order") <= F.col("last_order"))),
+                       F.lit(False))
+    return F.col("whole") + again.cast("long")
+
+
 def plan_mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                  source_column: str = "source", *, weights: list[float] = (5, 2, 1),
                  budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
@@ -56,12 +69,34 @@ def plan_mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     are taken alike; an empty table gives an empty result. The same seed and
     rows always give the same mix.
     """
+    sized, plan = _plan(docs, id_column, text_column, source_column, weights, budget_share, max_epochs, seed)
+    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
+            .select("doc_id", "source", "size", "source_size", "target", _copies().alias("copies"),
+                    (_copies() * F.col("size")).alias("taken")))
+
+
+def take_mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
+                 source_column: str = "source", *, weights: list[float] = (5, 2, 1),
+                 budget_share: float = 1.5, max_epochs: float = 2.0, seed: int = 0) -> DataFrame:
+    """The rows of ``docs`` as often as ``plan_mixture`` takes them.
+
+    Each row needs only its source's plan, so no text is shuffled.
+    """
+    _, plan = _plan(docs, id_column, text_column, source_column, weights, budget_share, max_epochs, seed)
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(source_column).alias("source"),
+                       *_placed(F.xxhash64(F.lit(seed), F.col(id_column))))
+    taken = rows.join(plan, F.col("source").eqNullSafe(F.col("of")))
+    return taken.select("row", F.explode(F.array_repeat(F.lit(0), _copies().cast("int")))).select("row.*")
+
+
+def _plan(docs: DataFrame, id_column: str, text_column: str, source_column: str, weights: list[float],
+          budget_share: float, max_epochs: float, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Sized and placed documents, and for every source the whole copies and the last repeated place."""
     size = F.length(F.regexp_replace(F.regexp_replace(
         F.coalesce(F.col(text_column), F.lit("")), r"[^\x20\x09-\x0D]+", "x"), WHITE_SPACE, ""))
     order = F.xxhash64(F.lit(seed), F.col(id_column))
     sized = stored(docs.select(F.col(id_column).alias("doc_id"), F.col(source_column).alias("source"),
-                               size.cast("long").alias("size"), order.alias("order"),
-                               F.pmod(F.shiftrightunsigned(order, 40), F.lit(RANGES)).alias("range")),
+                               size.cast("long").alias("size"), *_placed(order)),
                    "mixture-sizes")
     totals = sized.groupBy("source", "range").agg(F.sum("size").alias("range_size"))
     targets = source_targets(totals.groupBy("source").agg(F.sum("range_size").alias("source_size")),
@@ -86,11 +121,4 @@ def plan_mixture(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     plan = stored(targets.alias("t").join(last.alias("l"), F.col("t.source").eqNullSafe(F.col("l.source")), "left")
                   .select(F.col("t.source").alias("of"), "source_size", "target", "whole", "last_range",
                           "last_order"), "mixture-plan")
-
-    again = F.coalesce((F.col("range") < F.col("last_range"))
-                       | ((F.col("range") == F.col("last_range")) & (F.col("order") <= F.col("last_order"))),
-                       F.lit(False))
-    copies = F.col("whole") + again.cast("long")
-    return (sized.join(plan, F.col("source").eqNullSafe(F.col("of")))
-            .select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                    (copies * F.col("size")).alias("taken")))
+    return sized, plan
