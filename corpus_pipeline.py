@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from wayfare.llm.decontaminate import contaminated_documents
 from wayfare.llm.line_quality import judge_by_line_frequency
 from wayfare.llm.minhash import near_duplicates
-from wayfare.llm.mixture import plan_mixture
+from wayfare.llm.mixture import take_mixture
 from wayfare.llm.token_files import token_file_digest, write_token_files
 from wayfare.llm.words import stored
 from wayfare.session import new_run_dir
@@ -43,10 +43,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Every document as often as the mix takes it."""
-    copies = stored(plan_mixture(docs).select(F.col("doc_id").alias("mixed_id"), "copies").distinct(), "copies")
-    taken = docs.join(copies, docs["doc_id"] == copies["mixed_id"])
-    return taken.withColumn("mixed_id", F.explode(F.array_repeat("mixed_id", F.col("copies").cast("int")))) \
-        .select(*[docs[c] for c in docs.columns])
+    return take_mixture(docs)
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
