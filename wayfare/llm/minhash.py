@@ -127,6 +127,21 @@ def _verified(batches: Iterator[pd.DataFrame], shingle: int, min_percent: int) -
         yield batch.loc[linked, ["a", "b"]]
 
 
+def _ends(members: DataFrame, label: str) -> DataFrame:
+    """Least and greatest document and number of members of every bucket that two documents share."""
+    return stored(members.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"),
+                                                F.count("*").alias("members"))
+                  .where("low < high").withColumnRenamed("bucket", "shared"), label)
+
+
+def _pairs_with_ends(members: DataFrame, ends: DataFrame) -> DataFrame:
+    """Every member of a shared bucket with the bucket's least and greatest document."""
+    return (members.join(ends, F.col("bucket") == F.col("shared"))
+            .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc").alias("b")),
+                                      F.struct(F.col("doc").alias("a"), F.col("high").alias("b")))).alias("p"))
+            .select("p.a", "p.b").where("a < b"))
+
+
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
                     shingle: int = 5, min_percent: int = 75, bands: int = 32, rows: int = 4) -> DataFrame:
     """Group documents whose sets of word shingles are at least ``min_percent`` percent similar.
@@ -136,8 +151,11 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     documents at 75% similarity share a bucket with probability 0.999995. In
     every bucket each document is paired with the bucket's least and greatest
     id only, so a bucket of any size gives a number of pairs in proportion to
-    its members. Pairs are verified on the full shingle sets, and the links
-    that hold are joined to groups.
+    its members. That compares all members of buckets of up to three. The
+    members of larger ones may be alike but unlike both ends, so they are split
+    into finer buckets, which also agree in one of the next two bands, and
+    paired with the ends of those. Pairs are verified on the full shingle sets,
+    and the links that hold are joined to groups.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row:
     the least id in its group, and whether the document is that one. Null and
@@ -152,14 +170,16 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      .agg(F.min("doc").alias("first")), "minhash-classes")
 
     firsts = signed.join(classes.select("first"), F.col("doc") == F.col("first"))
-    members = stored(firsts.select("doc", F.explode("buckets").alias("bucket")), "minhash-buckets")
-    ends = stored(members.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
-                  .where("low < high").withColumnRenamed("bucket", "shared"), "minhash-shared")
-    pairs = (members.join(ends, F.col("bucket") == F.col("shared"))
-             .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc").alias("b")),
-                                       F.struct(F.col("doc").alias("a"), F.col("high").alias("b")))).alias("p"))
-             .select("p.a", "p.b").where("a < b").distinct())
-    pairs = stored(pairs, "minhash-pairs")
+    in_next = lambda bucket, i: F.array(*[F.xxhash64(bucket, F.get("buckets", (i + k) % bands)) for k in (1, 2)])
+    members = stored(firsts.select("doc", F.explode(F.transform("buckets", lambda bucket, i: F.struct(
+        bucket.alias("bucket"), in_next(bucket, i).alias("finer")))).alias("m")).select("doc", "m.*"),
+        "minhash-buckets")
+    ends = _ends(members, "minhash-shared")
+    crowded = ends.where("members > 3").select("shared")
+    finer = stored(members.join(crowded, F.col("bucket") == F.col("shared"))
+                   .select("doc", F.explode("finer").alias("bucket")), "minhash-finer")
+    pairs = stored(_pairs_with_ends(members, ends).unionAll(
+        _pairs_with_ends(finer, _ends(finer, "minhash-finer-shared"))).distinct(), "minhash-pairs")
 
     paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-paired")
     compared = stored(with_keys_in(texts, "doc", paired, "id").withColumnRenamed("doc", "id")
