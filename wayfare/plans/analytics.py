@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wayfare.functions.scalar import full_name, parse_review_time, round_half_up
@@ -24,7 +24,6 @@ from wayfare.plans.travel import (
     bookings_once,
     complete_listing_rows,
     feed_hotels,
-    feed_reviews,
     tickets_once,
 )
 
@@ -94,6 +93,11 @@ def _hotel_revenue(hotel_reservations: DataFrame, rooms: DataFrame) -> DataFrame
             .groupBy("hotel_id").agg(F.sum("room_revenue").alias("revenue")))
 
 
+def _text_digest() -> Column:
+    """Stands for a review's text when repeats are removed, so that no long text is shuffled."""
+    return F.sha2("reviews_text", 256).alias("text_digest")
+
+
 def hotel_rating_revenue(hotel_review_feed: DataFrame, rooms: DataFrame,
                          hotel_reservations: DataFrame) -> DataFrame:
     """Mean review rating and booking revenue of every reviewed hotel.
@@ -101,7 +105,8 @@ def hotel_rating_revenue(hotel_review_feed: DataFrame, rooms: DataFrame,
     Revenue sums stored prices (never times nights), 0 for a hotel without
     bookings; hotels with bookings but no review are absent.
     """
-    ratings = (feed_reviews(hotel_review_feed).groupBy("id")
+    reviews = hotel_review_feed.select("id", "reviews_date", _text_digest(), "reviews_rating").distinct()
+    ratings = (reviews.groupBy("id")
                .agg(F.avg("reviews_rating").alias("avg_rating")))
     hotels = hotel_review_feed.select("id", "name").distinct()
     revenue = _hotel_revenue(hotel_reservations, rooms)
@@ -509,8 +514,8 @@ def review_trend_by_hotel_month(hotel_review_feed: DataFrame) -> DataFrame:
     seen = F.array_min(F.transform(F.split("reviews_date_seen", ","),
                                    lambda s: parse_review_time(s)))
     reviews = (hotel_review_feed
-               .select("id", "reviews_date", "reviews_text", "reviews_rating", seen.alias("seen"))
-               .groupBy("id", "reviews_date", "reviews_text", "reviews_rating")
+               .select("id", "reviews_date", _text_digest(), "reviews_rating", seen.alias("seen"))
+               .groupBy("id", "reviews_date", "text_digest", "reviews_rating")
                .agg(F.min("seen").alias("first_seen"))
                .withColumn("review_time", parse_review_time("reviews_date"))
                .where(F.col("review_time").isNotNull()))

@@ -278,10 +278,11 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
     ``airline_rows`` are the rows of an airline address lookup.
 
     Every stored table gets a completion marker naming the input folder, its
-    files and the seed, which is withdrawn before the table is built again. With ``resume``, a table whose marker matches is read back instead
-    of being rebuilt, so a build stopped midway continues where it stopped;
-    a table that was being written when the build stopped has no marker and
-    is written again from the start. Without ``resume`` every table is
+    files and the seed, which is withdrawn before the table is built again.
+    With ``resume``, a table whose marker matches is read back instead of being
+    rebuilt, so a build stopped midway continues where it stopped; a table that
+    was being written when the build stopped has no marker and is written again
+    from the start. Without ``resume`` every table is
     replaced, so a rerun never fails on or appends to existing tables.
     """
     t = TableFolder(spark, folder)
