@@ -154,8 +154,9 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     its members. That compares all members of buckets of up to three. The
     members of larger ones may be alike but unlike both ends, so they are split
     into finer buckets, which also agree in one of the next two bands, and
-    paired with the ends of those. Pairs are verified on the full shingle sets,
-    and the links that hold are joined to groups.
+    paired with the ends of those. Two documents that are unlike the ends of
+    every bucket they share can still be missed. Pairs are verified on the full
+    shingle sets, and the links that hold are joined to groups.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row:
     the least id in its group, and whether the document is that one. Null and
