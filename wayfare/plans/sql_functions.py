@@ -23,11 +23,14 @@ HOTEL_BOOKINGS_BY_CITY = """
 CREATE OR REPLACE TEMPORARY FUNCTION hotel_bookings_by_city(p_city STRING)
 RETURNS TABLE (hotel_name STRING, date DATE, nights INT, price DECIMAL(10,2), room_type STRING)
 RETURN
-SELECT h.name, b.date, b.nights, b.prices, r.room_type
-FROM (SELECT DISTINCT id, room_id, date, nights, prices FROM hotel_reservations) b
-JOIN rooms r ON b.room_id = r.room_id
-JOIN (SELECT DISTINCT id, name, city FROM hotel_review_feed) h ON r.hotel_id = h.id
-WHERE h.city = p_city
+SELECT name, date, nights, prices, room_type
+FROM (
+  SELECT DISTINCT b.id, b.room_id, h.id AS hotel_id, h.name, b.date, b.nights, b.prices, r.room_type
+  FROM hotel_reservations b
+  JOIN rooms r ON b.room_id = r.room_id
+  JOIN (SELECT DISTINCT id, name, city FROM hotel_review_feed) h ON r.hotel_id = h.id
+  WHERE h.city = p_city
+)
 """
 
 CHEAPEST_HOTEL_BOOKING = """
