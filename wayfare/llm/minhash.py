@@ -127,19 +127,56 @@ def _verified(batches: Iterator[pd.DataFrame], shingle: int, min_percent: int) -
         yield batch.loc[linked, ["a", "b"]]
 
 
-def _ends(members: DataFrame, label: str) -> DataFrame:
-    """Least and greatest document and number of members of every bucket that two documents share."""
-    return stored(members.groupBy("bucket").agg(F.min("doc").alias("low"), F.max("doc").alias("high"),
-                                                F.count("*").alias("members"))
-                  .where("low < high").withColumnRenamed("bucket", "shared"), label)
-
-
-def _pairs_with_ends(members: DataFrame, ends: DataFrame) -> DataFrame:
-    """Every member of a shared bucket with the bucket's least and greatest document."""
-    return (members.join(ends, F.col("bucket") == F.col("shared"))
-            .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc").alias("b")),
-                                      F.struct(F.col("doc").alias("a"), F.col("high").alias("b")))).alias("p"))
-            .select("p.a", "p.b").where("a < b"))
+def _shingled(batches: Iterator[pd.DataFrame], shingle: int) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        for start in range(0, len(batch), 256):
+            part = batch.iloc[start:start + 256]
+            sets = [shingle_set(text, shingle).astype(np.int64) for text in part["text"]]
+            lengths = [len(s) for s in sets]
+            yield pd.DataFrame({"doc": np.repeat(part["doc"].to_numpy(), lengths),
+                                "component": np.repeat(part["component"].to_numpy(), lengths),
+                                "n": np.repeat(lengths, lengths), "shingle": np.concatenate(sets)})
+
+
+def _pairs_across(texts: DataFrame, shingle: int, min_percent: int) -> DataFrame:
+    """All pairs of ``doc, text, component`` rows that may be alike and are in different components.
+
+    Every set is put in one order: first the shingles that a single component
+    has, which no such pair shares, then the others from rare to frequent. Where
+    the first shingle that two sets share stands bounds what they can share from
+    there on. At 75% it stands within the first quarter of both, and within the
+    first seventh of at least one. So a passage that many documents hold gives
+    pairs only where it is nearly all of a document.
+    """
+    shingles = stored(texts.mapInPandas(
+        lambda it: _shingled(it, shingle), "doc long, component long, n long, shingle long"), "minhash-shingles")
+    shared = stored(shingles.groupBy("shingle").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("holders"))
+        .where("low < high").select(F.col("shingle").alias("shared"), "holders"), "minhash-shared-shingles")
+    ordered = (shingles.join(shared, F.col("shingle") == F.col("shared")).groupBy("doc", "component", "n")
+               .agg(F.array_sort(F.collect_list(F.struct("holders", "shingle"))).alias("found")))
+    leading = F.slice("found", F.lit(1), F.greatest(F.lit(0), F.size("found") - F.ceil(
+        F.col("n") * min_percent / 100).cast("int") + 1))
+    placed = stored(ordered.select("doc", "component", "n", F.size("found").alias("size"),
+                                   F.posexplode(leading).alias("at", "s"))
+                    .select("doc", "component", "n", F.col("s.shingle").alias("shingle"),
+                            (F.col("size") - F.col("at")).alias("rest")), "minhash-leading")
+    early = placed.where((100 + min_percent) * F.col("rest") >= 2 * min_percent * F.col("n"))
+    both = F.least("x.rest", "y.rest")
+    return (early.alias("x").join(placed.alias("y"), (F.col("x.shingle") == F.col("y.shingle"))
+                                  & (F.col("x.component") != F.col("y.component"))
+                                  & ((100 + min_percent) * both >= min_percent * (F.col("x.n") + F.col("y.n"))))
+            .select(F.least("x.doc", "y.doc").alias("a"), F.greatest("x.doc", "y.doc").alias("b")).distinct())
+
+
+def _links(pairs: DataFrame, texts: DataFrame, shingle: int, min_percent: int) -> DataFrame:
+    """The pairs whose texts are alike."""
+    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-paired")
+    compared = stored(with_keys_in(texts, "doc", paired, "id").withColumnRenamed("doc", "id")
+                      .dropDuplicates(["id"]), "minhash-texts")
+    return stored(pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
+                  .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
+                  .mapInPandas(lambda it: _verified(it, shingle, min_percent), "a long, b long"), "minhash-links")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -149,14 +186,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     Documents with equal sets are grouped first and go on as one. The others'
     signatures are cut into ``bands`` of ``rows`` slots; with the defaults two
     documents at 75% similarity share a bucket with probability 0.999995. In
-    every bucket each document is paired with the bucket's least and greatest
-    id only, so a bucket of any size gives a number of pairs in proportion to
-    its members. That compares all members of buckets of up to three. The
-    members of larger ones may be alike but unlike both ends, so they are split
-    into finer buckets, which also agree in one of the next two bands, and
-    paired with the ends of those. Two documents that are unlike the ends of
-    every bucket they share can still be missed. Pairs are verified on the full
-    shingle sets, and the links that hold are joined to groups.
+    every bucket each document is first compared with the bucket's least and
+    greatest id only, which joins most groups at a cost in proportion to their
+    members. That compares all members of buckets of up to three. Where a larger
+    bucket is left with members of different groups, these are compared by the
+    rare shingles they share, which misses no pair that is alike. Pairs are
+    verified on the full shingle sets, and the links that hold are joined to groups.
 
     Returns ``doc_id, n_shingles, component_id, kept``, one row per input row:
     the least id in its group, and whether the document is that one. Null and
@@ -171,24 +206,30 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
                      .agg(F.min("doc").alias("first")), "minhash-classes")
 
     firsts = signed.join(classes.select("first"), F.col("doc") == F.col("first"))
-    in_next = lambda bucket, i: F.array(*[F.xxhash64(bucket, F.get("buckets", (i + k) % bands)) for k in (1, 2)])
-    members = stored(firsts.select("doc", F.explode(F.transform("buckets", lambda bucket, i: F.struct(
-        bucket.alias("bucket"), in_next(bucket, i).alias("finer")))).alias("m")).select("doc", "m.*"),
-        "minhash-buckets")
-    ends = _ends(members, "minhash-shared")
-    crowded = ends.where("members > 3").select("shared")
-    finer = stored(members.join(crowded, F.col("bucket") == F.col("shared"))
-                   .select("doc", F.explode("finer").alias("bucket")), "minhash-finer")
-    pairs = stored(_pairs_with_ends(members, ends).unionAll(
-        _pairs_with_ends(finer, _ends(finer, "minhash-finer-shared"))).distinct(), "minhash-pairs")
-
-    paired = stored(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "minhash-paired")
-    compared = stored(with_keys_in(texts, "doc", paired, "id").withColumnRenamed("doc", "id")
-                      .dropDuplicates(["id"]), "minhash-texts")
-    links = (pairs.join(compared.select(F.col("id").alias("a"), F.col("text").alias("text_a")), "a")
-             .join(compared.select(F.col("id").alias("b"), F.col("text").alias("text_b")), "b")
-             .mapInPandas(lambda it: _verified(it, shingle, min_percent), "a long, b long"))
-    groups = connected_components(stored(links, "minhash-links"))
+    members = stored(firsts.select("doc", F.explode("buckets").alias("bucket")), "minhash-buckets")
+    ends = stored(members.groupBy("bucket").agg(
+        F.min("doc").alias("low"), F.max("doc").alias("high"), F.count("*").alias("members"))
+        .where("low < high").withColumnRenamed("bucket", "shared"), "minhash-shared")
+    pairs = stored(members.join(ends, F.col("bucket") == F.col("shared"))
+                   .select(F.explode(F.array(F.struct(F.col("low").alias("a"), F.col("doc").alias("b")),
+                                             F.struct(F.col("doc").alias("a"), F.col("high").alias("b")))).alias("p"))
+                   .select("p.a", "p.b").where("a < b").distinct(), "minhash-pairs")
+    links = _links(pairs, texts, shingle, min_percent)
+    groups = stored(connected_components(links), "minhash-components")
+
+    crowded = stored(members.join(ends.where("members > 3").select("shared"), F.col("bucket") == F.col("shared"))
+                     .join(groups, F.col("doc") == F.col("node"), "left")
+                     .select("bucket", "doc", F.coalesce("component", "doc").alias("component")), "minhash-crowded")
+    mixed = stored(crowded.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low < high").select(F.col("bucket").alias("mixed")), "minhash-mixed")
+    apart = stored(crowded.join(mixed, F.col("bucket") == F.col("mixed"))
+                   .select(F.col("doc").alias("id"), "component").distinct(), "minhash-apart")
+    apart_texts = stored(with_keys_in(texts, "doc", apart, "id").dropDuplicates(["doc"])
+                         .join(apart, F.col("doc") == F.col("id")).select("doc", "text", "component"),
+                         "minhash-apart-texts")
+    across = stored(_pairs_across(apart_texts, shingle, min_percent), "minhash-pairs-across")
+    groups = connected_components(links.unionAll(_links(across, apart_texts.select("doc", "text"),
+                                                        shingle, min_percent)))
 
     named = stored(classes.join(groups, F.col("first") == F.col("node"), "left")
                    .select(F.col("set_key").alias("of_set"), F.coalesce("component", "first").alias("component")),
