@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -33,22 +33,32 @@ HIDDEN_TAGS = frozenset("head script style noscript template svg iframe object c
 FURNITURE_TAGS = frozenset("nav header footer aside form menu dialog".split())
 MAIN_TAGS = frozenset("article main".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
-# Words in a class, id or role that mark everything inside as page furniture.
+# Words in a class, id or role that mark an element as page furniture, unless its content says otherwise.
 FURNITURE_WORDS = frozenset("""
 ad ads advert advertisement banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus footer
 header masthead menu nav navbar navigation newsletter notice popup promo related reply replies search share
 sharing sidebar social sponsor sponsored subscribe widget
 """.split())
+COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
 
 GOOD, BAD, UNSURE = "good", "bad", "unsure"
 
 
+@dataclass
+class Mark:
+    """An element whose class, id or role has a furniture word."""
+
+    comments: bool
+    holds_main: bool = False  # has an article or main element inside
+
+
 @dataclass
 class Block:
     text: str
     linked: int  # characters inside links
     region: int  # number of the innermost article or main element, 0 outside any
     furniture: bool
+    marks: tuple[Mark, ...] = ()  # of the marked elements around it, outermost first
 
 
 class _Blocks(HTMLParser):
@@ -57,14 +67,15 @@ class _Blocks(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, hidden, furniture, region
+        # tag, hidden, furniture, region, marks
+        self.open: list[tuple[str, bool, bool, int, tuple[Mark, ...]]] = []
         self.text: list[str] = []
         self.linked = self.links = self.regions = 0
 
     def end_block(self) -> None:
         if text := " ".join("".join(self.text).split()):
-            _, _, furniture, region = self.open[-1] if self.open else ("", False, False, 0)
-            self.blocks.append(Block(text, self.linked, region, furniture))
+            _, _, furniture, region, marks = self.open[-1] if self.open else ("", False, False, 0, ())
+            self.blocks.append(Block(text, self.linked, region, furniture, marks))
         self.text, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -78,15 +89,25 @@ class _Blocks(HTMLParser):
             self.links += 1
         if tag in VOID_TAGS or tag == "p" or tag not in BLOCK_TAGS | HIDDEN_TAGS:
             return
-        _, hidden, furniture, region = self.open[-1] if self.open else ("", False, False, 0)
-        marks = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        _, hidden, furniture, region, marks = self.open[-1] if self.open else ("", False, False, 0, ())
+        names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
+        found = FURNITURE_WORDS.intersection(
+            re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
+        comments = not COMMENT_WORDS.isdisjoint(found)
+        # Comments can be articles too: inside the article they are about, or in a list of comments.
+        is_main = tag in MAIN_TAGS and all(element[0] != "article" for element in self.open) and not (
+            comments and any(mark.comments for mark in marks))
         if tag in MAIN_TAGS:
             self.regions += 1
             region = self.regions
-        if tag not in ("html", "body"):
-            furniture |= tag in FURNITURE_TAGS or not FURNITURE_WORDS.isdisjoint(
-                re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", marks).lower()))
-        self.open.append((tag, hidden or tag in HIDDEN_TAGS, furniture, region))
+        if is_main:
+            for mark in marks:
+                mark.holds_main = True
+        elif tag not in ("html", "body"):
+            furniture |= tag in FURNITURE_TAGS
+            if found:
+                marks += (Mark(comments),)
+        self.open.append((tag, hidden or tag in HIDDEN_TAGS, furniture, region, marks))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
@@ -106,6 +127,30 @@ class _Blocks(HTMLParser):
             self.linked += len(data)
 
 
+def stop_word_share(text: str) -> float:
+    words = re.findall(r"\w+", text.lower())
+    return sum(word in STOP_WORDS for word in words) / max(1, len(words))
+
+
+def judge_marks(blocks: list[Block], *, long_text: int = 200, stop_density: float = 0.2,
+                link_density: float = 0.5) -> list[Block]:
+    """Decide which blocks inside marked elements are furniture.
+
+    A mark does not count on an element that holds an article or main element,
+    or whose text is for the most part long running text, as in a page's
+    wrapper. Long running text is never furniture because of a mark.
+    """
+    running = [bool(block.marks) and len(block.text) >= long_text and block.linked <= link_density * len(block.text)
+               and stop_word_share(block.text) >= stop_density for block in blocks]
+    balance: dict[int, int] = {}
+    for block, runs in zip(blocks, running):
+        for mark in block.marks:
+            balance[id(mark)] = balance.get(id(mark), 0) + (len(block.text) if runs else -len(block.text))
+    return [replace(block, furniture=block.furniture or not runs and any(
+        not mark.holds_main and balance[id(mark)] <= 0 for mark in block.marks)) if block.marks else block
+        for block, runs in zip(blocks, running)]
+
+
 def first_label(block: Block, *, long_text: int = 200, short_text: int = 70, stop_density: float = 0.2,
                 link_density: float = 0.5) -> str:
     """Judge a block by itself: furniture and link lists are bad, long running text is good."""
@@ -115,9 +160,7 @@ def first_label(block: Block, *, long_text: int = 200, short_text: int = 70, sto
         return UNSURE if block.region else BAD
     if len(block.text) < short_text:
         return UNSURE
-    words = re.findall(r"\w+", block.text.lower())
-    density = sum(word in STOP_WORDS for word in words) / max(1, len(words))
-    if density >= stop_density:
+    if stop_word_share(block.text) >= stop_density:
         return GOOD
     return UNSURE if block.region or len(block.text) < long_text else BAD
 
@@ -156,7 +199,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    return "\n\n".join(block.text for block in main_blocks(parser.blocks))
+    return "\n\n".join(block.text for block in main_blocks(judge_marks(parser.blocks)))
 
 
 def extract_main_text(pages: DataFrame, id_column: str = "page_id", url_column: str = "url",
