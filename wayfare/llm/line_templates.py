@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +22,44 @@ def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
     Tokens with a digit are fields from the start. The tree's first level is the
     number of tokens, the next ``depth`` levels are the leading tokens.
     """
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line")) \
-        .where(F.col("line").rlike(r"[^\x20\x09-\x0D]"))
+    numbered = F.transform(F.split("text", "\n"), lambda line, i: F.struct(i.alias("line_no"), line.alias("line")))
+    lines = docs.select("doc", F.posexplode(F.filter(
+        numbered, lambda x: x["line"].rlike(r"[^\x20\x09-\x0D]"))).alias("nth", "l")).select("doc", "nth", "l.*")
     masked = F.when(F.col("line").rlike("[0-9]"), F.regexp_replace("line", WITH_DIGIT, FIELD)) \
         .otherwise(F.col("line"))
-    lines = lines.select("doc", "line_no", split_words(masked).alias("tokens"))
+    lines = lines.select("doc", "nth", "line_no", F.xxhash64("line").alias("exact"), split_words(masked).alias("tokens"))
     leaf = F.xxhash64(F.size("tokens"), F.slice("tokens", 1, depth))
-    return lines.select("doc", "line_no", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
+    return lines.select("doc", "nth", "line_no", "exact", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
+
+
+def _runs(batches: Iterator[pd.DataFrame], enough: float) -> Iterator[pd.DataFrame]:
+    """Runs of neighbouring lines, each by its exact lines, and by its templates if none recurs alone.
+
+    A run ends where it has ``enough`` words without its first line and also
+    without its last one: shorter runs then cover the same lines.
+    """
+    for batch in batches:
+        found = []
+        for doc, nth, line_no, words, alone, template, exact in batch.itertuples(index=False):
+            for keys, usable in ((exact, np.ones(len(nth), bool)), (template, ~alone.astype(bool))):
+                keys = np.ascontiguousarray(keys, np.int64)
+                for i in np.flatnonzero(usable):
+                    total = words[i]
+                    for j in range(i + 1, len(nth)):
+                        if not usable[j] or nth[j] != nth[j - 1] + 1 or min(total, total + words[j] - words[i]) >= enough:
+                            break
+                        total += words[j]
+                        run = xxhash.xxh3_64_intdigest(keys[i:j + 1].tobytes()) - (1 << 63)
+                        found.append((doc, run, total, line_no[i:j + 1]))
+        yield pd.DataFrame(found, columns=["doc", "run", "words", "line_nos"])
+
+
+def _recurring(held: DataFrame, key: str, words: str, min_repeated_words: int) -> DataFrame:
+    """Keys that two or more documents hold, with enough words in all, and the first of these documents."""
+    return (held.select(key, words, "doc").distinct().groupBy(key, words)
+            .agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
+            .where((F.col("documents") > 1) & (F.col("documents") * F.col(words) >= min_repeated_words))
+            .select(F.col(key).alias("recurring"), "first_doc"))
 
 
 def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -40,8 +76,10 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     A template recurs when two or more documents follow it, at least
     ``min_fixed`` of its tokens are not fields, and documents times tokens reach
     ``min_repeated_words``: two documents for a long passage, more for a short
-    line, which may repeat by chance. The document with the least id keeps its
-    lines, so that no text is lost from the corpus.
+    line, which may repeat by chance. Neighbouring lines that the same documents
+    share count as one passage: if they repeat exactly, or if they follow the same
+    templates and none of them recurs by itself. The document with the least id
+    keeps its lines, so that no text is lost from the corpus.
 
     Returns ``doc_id, text, n_lines, n_dropped``, one row per input row, with
     the lines of ``text`` that stay. Null texts stay null, without lines; rows
@@ -49,6 +87,7 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     result.
     """
     texts = docs.select(F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    kind = texts.schema["doc"].dataType.simpleString()
     lines = _numbered_lines(texts, depth)
     leaves = stored(lines.groupBy("leaf").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
                     .where("low < high").select(F.col("leaf").alias("shared")), "template-leaves")
@@ -68,16 +107,26 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
                  .agg(F.count("*").alias("n_fixed"), F.bit_xor("at").alias("fixed"))
                  .where(F.col("n_fixed") >= min_fixed * F.col("n_tokens"))
                  .select("of_line", "n_tokens", F.xxhash64("n_tokens", "fixed").alias("template")))
-    parsed = stored(known.select("doc", "line_no", "line").join(
+    parsed = stored(known.select("doc", "nth", "line_no", "exact", "line").join(
         stored(templates, "templates"), F.col("line") == F.col("of_line")), "template-parsed")
-    recurring = (parsed.select("template", "n_tokens", "doc").distinct().groupBy("template", "n_tokens")
-                 .agg(F.count("*").alias("documents"), F.min("doc").alias("first_doc"))
-                 .where((F.col("documents") > 1)
-                        & (F.col("documents") * F.col("n_tokens") >= min_repeated_words))
-                 .select(F.col("template").alias("recurring"), "first_doc"))
-    dropped = (parsed.join(stored(recurring, "templates-recurring"), F.col("template") == F.col("recurring"))
-               .where("doc > first_doc").groupBy(F.col("doc").alias("of"))
-               .agg(F.collect_set("line_no").alias("dropped")))
+    recurring = stored(_recurring(parsed, "template", "n_tokens", min_repeated_words), "templates-recurring")
+    alone = parsed.join(recurring, F.col("template") == F.col("recurring"))
+
+    shared = stored(parsed.groupBy("template").agg(F.min("doc").alias("low"), F.max("doc").alias("high"))
+                    .where("low < high").select(F.col("template").alias("shared")), "templates-shared")
+    repeated = (parsed.join(shared, F.col("template") == F.col("shared"))
+                .join(recurring, F.col("template") == F.col("recurring"), "left").groupBy("doc")
+                .agg(F.array_sort(F.collect_set(F.struct(
+                    "nth", "line_no", "n_tokens", F.col("recurring").isNotNull().alias("alone"), "template", "exact")))
+                    .alias("l")))
+    runs = stored(repeated.select("doc", "l.nth", "l.line_no", "l.n_tokens", "l.alone", "l.template", "l.exact")
+                  .mapInPandas(lambda it: _runs(it, min_repeated_words / 2),
+                               f"doc {kind}, run long, words long, line_nos array<int>"), "template-runs")
+    together = runs.join(stored(_recurring(runs, "run", "words", min_repeated_words), "template-runs-recurring"),
+                         F.col("run") == F.col("recurring"))
+    dropped = (alone.where("doc > first_doc").select("doc", "line_no")
+               .unionAll(together.where("doc > first_doc").select("doc", F.explode("line_nos")))
+               .groupBy(F.col("doc").alias("of")).agg(F.collect_set("line_no").alias("dropped")))
 
     lines_of = F.split("text", "\n")
     joined = texts.join(dropped, F.col("doc") == F.col("of"), "left") \
