@@ -89,3 +89,28 @@ def targets(sizes, weights=(5, 2, 1), share=1.5, epochs=2.0):
             fixed[s] = epochs * sizes[s]
             left -= fixed[s]
     return fixed
+
+
+def merkle_tree(digests, fan_out=8):
+    """The root, and for every digest the (left, right) neighbours of each level."""
+    h = lambda texts: hashlib.sha256("".join(texts).encode()).hexdigest()
+    proofs, places, level = [[] for _ in digests], list(range(len(digests))), digests
+    while len(level) > 1:
+        for proof, (i, at) in zip(proofs, enumerate(places)):
+            start = at - at % fan_out
+            proof.append(("".join(level[start:at]), "".join(level[at + 1:start + fan_out])))
+            places[i] = at // fan_out
+        level = [h(level[i:i + fan_out]) for i in range(0, len(level), fan_out)]
+    return level[0], proofs
+
+
+def manifest(leaves):
+    """From (id, group, leaf): the group's root, the root of all and the proof of every id."""
+    groups = defaultdict(list)
+    for row, group, leaf in sorted(leaves, key=lambda x: x[0]):
+        groups[group].append((row, leaf))
+    names = sorted(groups, key=lambda g: (g is not None, (g or "").encode()))
+    trees = {g: merkle_tree([leaf for _, leaf in groups[g]]) for g in names}
+    root, upper = merkle_tree([trees[g][0] for g in names])
+    return {row: (trees[g][0], root, proof + last) for g, last in zip(names, upper)
+            for (row, _), proof in zip(groups[g], trees[g][1])}
