@@ -114,3 +114,22 @@ def manifest(leaves):
     root, upper = merkle_tree([trees[g][0] for g in names])
     return {row: (trees[g][0], root, proof + last) for g, last in zip(names, upper)
             for (row, _), proof in zip(groups[g], trees[g][1])}
+
+
+def trie(conversations):
+    """From {conv_id: [(role, text), ...]}: a row per distinct sequence of first turns."""
+    members = defaultdict(list)
+    for conv, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(conv)
+    below = {node: [0, 0, 0] for node in members}
+    for node in sorted(members, key=len, reverse=True):
+        children, leaves, saved = below[node]
+        below[node][1] = leaves = leaves or 1
+        below[node][2] = saved = saved + ((len(members[node]) - 1) * len(words(node[-1][1])) if node else 0)
+        if node:
+            for i, x in enumerate((1, leaves, saved)):
+                below[node[:-1]][i] += x
+    ends = lambda node: ",".join(str(c) for c in members[node] if len(conversations[c]) == len(node))
+    return {(of[0], len(node), members[node[:-1]][0] if node else None, len(of), *below[node],
+             hashlib.sha256(ends(node).encode()).hexdigest()) for node, of in members.items()}
