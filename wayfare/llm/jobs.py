@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wayfare.llm import html, language, line_quality, line_templates, mixture, token_files, urls, warc
+from wayfare.llm import html, language, line_quality, line_templates, mixture, token_files, toxicity, urls, warc
 from wayfare.llm.decontaminate import contaminated_documents
 from wayfare.llm.minhash import near_duplicates
 from wayfare.session import new_run_dir
@@ -87,3 +87,13 @@ def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     directory = warc.write_index(warc.write_archives(read_table(spark, folder, "pages"), path), path)
     return warc.read_archives(spark, path, directory).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic, learned from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    known = labels.where(~held_out).select(F.col("doc_id").alias("labelled_id"), "toxic")
+    model = toxicity.learn_toxicity(docs.join(known, F.col("doc_id") == F.col("labelled_id")))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
