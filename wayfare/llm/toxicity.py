@@ -33,7 +33,8 @@ NEAR = 6
 STEM_LENGTHS = (4, 5, 6, 7)
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 WORD = re.compile(r"[^\W_]+")
-DISGUISED = re.compile(r"[^\W\d_]+[0-9@$!*]+[^\W\d_]+")
+DISGUISE = re.compile(r"[0-9@$!*]+[^\W\d_]+")
+CAPITALS = re.compile("[A-ZÀ-ÖØ-ÞΑ-ΩА-Я]+")
 FEATURES = ["toxic_words", "toxic_share", "aimed_share", "capital_share", "loud_share", "disguised_share"]
 FEATURE_COLUMNS = ", ".join(f"{name} double" for name in FEATURES)
 
@@ -48,10 +49,22 @@ class ToxicityModel:
     constant: float = 0.0
 
 
+def _disguised_words(text: str) -> list[str]:
+    """Words with digits or symbols between their letters."""
+    out = []
+    for end in DISGUISE.finditer(text):
+        start = end.start()
+        while start and text[start - 1].isalpha():
+            start -= 1
+        if start < end.start():
+            out.append(text[start:end.end()])
+    return out
+
+
 def text_features(text: str | None, stems: dict[str, int], least: int = 0) -> tuple[float, ...]:
     """The ``FEATURES`` of a text; stems seen in fewer than ``least`` toxic texts don't count."""
     text = text or ""
-    disguised = DISGUISED.findall(text)
+    disguised = _disguised_words(text)
     words = WORD.findall(text.lower()) + [w.lower().translate(DISGUISES) for w in disguised]
     if not words:
         return (0.0,) * len(FEATURES)
@@ -61,7 +74,7 @@ def text_features(text: str | None, stems: dict[str, int], least: int = 0) -> tu
     aimed = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in at)
     letters = sum(map(len, words))
     return (math.log1p(len(at)), len(at) / len(words), aimed / len(words),
-            sum(map(str.isupper, text)) / letters, (text.count("!") + text.count("?")) / len(words),
+            sum(map(len, CAPITALS.findall(text))) / letters, (text.count("!") + text.count("?")) / len(words),
             len(disguised) / len(words))
 
 
