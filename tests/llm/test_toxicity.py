@@ -35,11 +35,11 @@ def test_held_out_texts(spark, model):
 
 
 def test_features():
-    stems = {"blorg": 5}
-    count, share, aimed, capitals, loud, disguised = toxicity.text_features("YOU are a BL0RG! my friend", stems)
+    is_toxic = toxicity.toxic_word({"blorg": 5})
+    count, share, aimed, capitals, loud, disguised = toxicity.text_features("YOU are a BL0RG! my friend", is_toxic)
     assert count > 0 and share == aimed == pytest.approx(1 / 7) and loud == pytest.approx(1 / 7) == disguised
-    assert 0 < capitals < 1 and toxicity.text_features(None, stems) == toxicity.text_features(" .", stems) == (0,) * 6
-    assert toxicity.text_features("blorg", stems, least=6)[0] == 0
+    assert 0 < capitals < 1 and toxicity.text_features(None, is_toxic) == toxicity.text_features(" .", is_toxic) == (0,) * 6
+    assert toxicity.text_features("blorg", toxicity.toxic_word({"blorg": 5}, least=6))[0] == 0
 
 
 def test_odd_rows(spark, model):

@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -61,15 +62,20 @@ def _disguised_words(text: str) -> list[str]:
     return out
 
 
-def text_features(text: str | None, stems: dict[str, int], least: int = 0) -> tuple[float, ...]:
-    """The ``FEATURES`` of a text; stems seen in fewer than ``least`` toxic texts don't count."""
+def toxic_word(stems: dict[str, int], least: int = 0) -> Callable[[str], bool]:
+    """A test of words for stems that ``least`` toxic texts or more have; frequent words are remembered."""
+    return lru_cache(1 << 18)(lambda word: stems.get(word + "$", -1) >= least or any(
+        stems.get(word[:n], -1) >= least for n in STEM_LENGTHS))
+
+
+def text_features(text: str | None, is_toxic: Callable[[str], bool]) -> tuple[float, ...]:
+    """The ``FEATURES`` of a text."""
     text = text or ""
     disguised = _disguised_words(text)
     words = WORD.findall(text.lower()) + [w.lower().translate(DISGUISES) for w in disguised]
     if not words:
         return (0.0,) * len(FEATURES)
-    toxic = lambda word: any(stems.get(word[:n], -1) >= least for n in STEM_LENGTHS) or stems.get(word + "$", -1) >= least
-    found = {word for word in set(words) if toxic(word)}
+    found = set(filter(is_toxic, set(words)))
     at = [i for i, word in enumerate(words) if word in found] if found else []
     aimed = sum(not SECOND_PERSON.isdisjoint(words[max(0, i - NEAR):i + NEAR + 1]) for i in at)
     letters = sum(map(len, words))
@@ -84,9 +90,10 @@ def _with_features(df: DataFrame, stems: dict[str, int], least: int = 0) -> Data
     sent = df.sparkSession.sparkContext.broadcast(stems)
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        tests = toxic_word(sent.value), toxic_word(sent.value, least + 1)
         for batch in batches:
             own = batch["toxic"] if "toxic" in batch else [0] * len(batch)
-            rows = [text_features(text, sent.value, least + 1 if toxic else 0) for text, toxic in zip(batch["text"], own)]
+            rows = [text_features(text, tests[toxic]) for text, toxic in zip(batch["text"], own)]
             yield pd.concat([batch[names], pd.DataFrame(rows, columns=FEATURES, index=batch.index)], axis=1)
 
     kinds = ", ".join(f"{c} {df.schema[c].dataType.simpleString()}" for c in names)
