@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from wayfare.functions.scalar import parse_review_time
 from wayfare.plans import database as DB
+from wayfare.plans import loads as L
 from wayfare.plans.travel import clean_vehicle_listings
 from wayfare.schemas import TABLES
-from wayfare.sources.tables import TableFolder
+from wayfare.sources.tables import TableFolder, read_table
 
 
 @pytest.fixture(scope="module")
@@ -256,3 +257,26 @@ def test_resumed_build_keeps_finished_tables_and_redoes_the_rest(spark, data_roo
     fresh = dict(DB.build_travel_database(spark, raw, f"{scratch_dir}/fresh", seed=5).collect())
     assert resumed == fresh
     assert sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/guests.parquet").collect())) == guests_before
+
+
+def test_reviews_of_a_refused_hotel_are_quarantined(spark, raw):
+    # Made-up reviews; the first hotel's name is too long, and its feed id is the other hotel's new id.
+    feed = read_table(spark, raw, "hotel_review_feed").limit(1)
+    row = lambda i, name: feed.withColumns({"id": F.lit(i).cast("long"), "name": F.lit(name), "reviews_text": F.lit(name),
+                                            "reviews_date": F.lit("2020-01-02T00:00:00.000Z"), "reviews_rating": F.lit(4.0)})
+    both = row(1, "x" * 101).unionByName(row(2, "Inn"))
+    _, mapping, _ = L.hotels_table(both)
+    reviews, quarantine = L.hotel_reviews_table(both, read_table(spark, raw, "guests"), mapping)
+    assert [(r.hotel_id, r.reviews) for r in reviews.collect()] == [(1, "Inn")]
+    assert [(r.feed_id, r.reasons) for r in quarantine.collect()] == [(1, ["unmapped_hotel_id"])]
+
+
+def test_load_jobs_leave_stored_parents_alone(spark, data_root, scratch_dir):
+    folder = f"{data_root}/sf0.001"
+    address = [("Alpha Air", "1 Made-up Road", "Town", "TX", "US", "1")]
+    DB.load_airline_company(spark, folder, scratch_dir, lookup_rows=address)
+    before = read_table(spark, scratch_dir, "airline_company")
+    rows, files = before.collect(), before.inputFiles()
+    DB.load_planes(spark, folder, scratch_dir, n=5)
+    after = read_table(spark, scratch_dir, "airline_company")
+    assert after.collect() == rows and after.inputFiles() == files

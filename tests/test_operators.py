@@ -17,32 +17,17 @@ def test_dense_ids_many_ranges_match_row_number(spark):
     data = [(rnd.choice([None, *range(40)]), rnd.choice(["a", "b", None, "é"]), i)
             for i in range(3000)]
     df = spark.createDataFrame(data, "k int, s string, i int").repartition(7)
-    # A tiny range size forces many value ranges, each numbered by its own task.
-    got = dense_ids(df, ["k", "s", "i"], id_col="n", rows_per_bucket=150)
+    got = dense_ids(df, ["k", "s", "i"], id_col="n", partitions=9)
     w = Window.orderBy(F.asc_nulls_last("k"), F.asc_nulls_last("s"), F.asc_nulls_last("i"))
     want = df.withColumn("n", F.row_number().over(w))
     assert {r.i: r.n for r in got.collect()} == {r.i: r.n for r in want.collect()}
 
 
-def test_dense_ids_beyond_the_range_limit_match_row_number(spark, monkeypatch):
-    import wayfare.operators.ids as ids
-
-    # Lower the limit so that a small input takes the checkpointed path.
-    monkeypatch.setattr(ids, "MAX_BUCKETS", 2)
-    rnd = random.Random(5)
-    data = [(rnd.choice([None, *range(30)]), i) for i in range(2000)]
-    df = spark.createDataFrame(data, "k int, i int").repartition(5)
-    got = ids.dense_ids(df, ["k", "i"], id_col="n", rows_per_bucket=100, offset=10)
-    w = Window.orderBy(F.asc_nulls_last("k"), F.asc_nulls_last("i"))
-    want = df.withColumn("n", F.row_number().over(w) + 10)
-    assert {r.i: r.n for r in got.collect()} == {r.i: r.n for r in want.collect()}
-
-
 def test_dense_ids_ties_take_consecutive_ids(spark):
     # One key holds a third of the rows; ties may come in any order but stay together.
     data = [(-7 if i % 3 == 0 else i, i) for i in range(900)]
     df = spark.createDataFrame(data, "k int, payload int")
-    got = dense_ids(df, ["k"], id_col="n", rows_per_bucket=40).collect()
+    got = dense_ids(df, ["k"], id_col="n", partitions=9).collect()
     assert sorted(r.n for r in got) == list(range(1, 901))
     assert sorted(r.n for r in got if r.k == -7) == list(range(1, 301))
     rest = sorted((r.n, r.k) for r in got if r.k != -7)
@@ -51,8 +36,8 @@ def test_dense_ids_ties_take_consecutive_ids(spark):
 
 def test_dense_ids_do_not_depend_on_partitioning(spark):
     df = spark.range(0, 2000).select((F.col("id") * 7919 % 2003).alias("k"))
-    a = dense_ids(df.repartition(3), ["k"], rows_per_bucket=100).collect()
-    b = dense_ids(df.repartition(11), ["k"], rows_per_bucket=100).collect()
+    a = dense_ids(df.repartition(3), ["k"], partitions=9).collect()
+    b = dense_ids(df.repartition(11), ["k"], partitions=9).collect()
     assert sorted(a) == sorted(b)
 
 
@@ -123,12 +108,15 @@ def test_monthly_active_within_five_percent(spark, data_root):
         assert abs(got[k] - v) <= 0.05 * v
 
 
-def test_head_rows_and_row_range(spark):
+def test_head_rows(spark):
     df = spark.createDataFrame([(i, f"r{i}") for i in (5, 3, 9, 1, 7)], "k int, v string")
-    from wayfare.operators.ids import head_rows, row_range
+    from wayfare.operators.ids import head_rows
 
     assert [r.k for r in head_rows(df, 2, ["k"]).orderBy("position").collect()] == [1, 3]
-    assert [r.k for r in row_range(df, 2, 4, ["k"]).orderBy("position").collect()] == [3, 5, 7]
+    many = spark.range(20_000).select((F.col("id") * 7919 % 20_011).alias("k"), F.lit(None).cast("int").alias("x"))
+    want = sorted(r.k for r in many.collect())[:3000]
+    assert [r.k for r in head_rows(many, 3000, ["k"]).orderBy("position").collect()] == want
+    assert head_rows(many, 10, ["x", "k"]).count() == 10
 
 
 def test_key_operators(spark):

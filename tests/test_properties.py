@@ -41,9 +41,9 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
 @settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(st.lists(st.one_of(st.none(), st.integers(-50, 50)), min_size=0, max_size=60),
        st.integers(5, 40))
-def test_dense_ids_follow_sorted_order(spark, values, per_bucket):
+def test_dense_ids_follow_sorted_order(spark, values, parts):
     df = spark.createDataFrame([(v, i) for i, v in enumerate(values)], "v int, i int")
     got = {r.i: r.n for r in dense_ids(df, ["v", "i"], id_col="n",
-                                       rows_per_bucket=per_bucket).collect()}
+                                       partitions=parts).collect()}
     order = sorted(range(len(values)), key=lambda i: (values[i] is None, values[i] or 0, i))
     assert got == {i: pos + 1 for pos, i in enumerate(order)}

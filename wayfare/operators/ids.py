@@ -1,37 +1,29 @@
 """Gap-free ids 1..n in a declared order, computed in parallel.
 
 A global ``row_number()`` runs in one task and ``monotonically_increasing_id``
-leaves gaps, so neither scales to a large table. Here rows are split into
-value ranges chosen from a small sample of the order key; each range is
-numbered by its own window task, and a prefix sum over the per-range counts
-(one number per range, so its size is bounded by the range count) shifts each
-range into place. An input that needs more than one range is first pinned
-with a reliable ``checkpoint()`` so the sampling, counting and numbering
-passes do not recompute it. Range membership is a pure function of the row's values, so
-the counting pass and the numbering pass agree however the input is
-partitioned or recomputed after a lost executor.
-
-Beyond ``MAX_BUCKETS`` ranges the range test would grow too large to evaluate
-per row, so very large inputs are range-partitioned by Spark instead and
-pinned with a reliable ``checkpoint()`` (written under ``spark.checkpoint.dir``),
-which fixes every row's partition and position; each partition is then
-numbered from ``monotonically_increasing_id`` plus the partition's offset.
+leaves gaps, so neither scales to a large table. Here Spark deals the rows out
+by ranges of their order key and sorts each range. A reliable ``checkpoint()``
+then fixes every row's partition and place, also if an executor is lost, and the
+numbers of rows before each partition (one number per partition) close the gaps.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnLike = str | Column
 
 _KEY = "__order_key"
-_BUCKET = "__order_bucket"
-
-MAX_BUCKETS = 1024
+_PLACE = "__place"
+# monotonically_increasing_id() keeps a row's number within its partition in so many low bits.
+_PLACE_BITS = 33
+# Sampled values from which head_rows guesses where the first rows end.
+_SAMPLED = 5000
 
 
 def _col(c: ColumnLike) -> Column:
@@ -48,123 +40,33 @@ def order_key(order_by: Sequence[ColumnLike]) -> Column:
     return F.struct(*parts)
 
 
-def _bucket_expr(key: Column, bounds: list[Column]) -> Column:
-    """Index of the value range holding ``key``: a binary search over bounds."""
-
-    def search(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(key < bounds[mid - 1], search(lo, mid - 1)).otherwise(search(mid, hi))
-
-    return search(0, len(bounds))
-
-
-def dense_ids(
-    df: DataFrame,
-    order_by: Sequence[ColumnLike],
-    id_col: str = "dense_id",
-    offset: int = 0,
-    rows_per_bucket: int = 2_000_000,
-    samples_per_bucket: int = 40,
-    with_count: bool = False,
-    size: int | None = None,
-):
+def dense_ids(df: DataFrame, order_by: Sequence[ColumnLike], id_col: str = "dense_id", offset: int = 0,
+              partitions: int | None = None, with_count: bool = False):
     """Add ``id_col`` numbering the rows ``offset + 1 .. offset + n``.
 
     Rows are numbered in ascending ``order_by`` order with nulls last; rows
     equal on every order column take consecutive ids in an unspecified order.
-    An xxhash64 of the whole row breaks such ties when choosing ranges, so a
-    key shared by a large share of the rows is still split over many tasks.
+    An xxhash64 of the whole row breaks such ties when the rows are dealt out, so
+    a key shared by a large share of the rows is still split over many tasks.
     Returns the DataFrame, or ``(DataFrame, n)`` when ``with_count`` is set.
-    ``size``, when the caller knows the row count exactly (a calendar, a
-    range), saves the counting pass.
+    ``partitions`` defaults to what Spark finds fit for the size of the data.
     """
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn(_KEY, F.struct(order_key(order_by).alias("k"), tiebreak.alias("t")))
-    n = keyed.count() if size is None else size
-    wanted = max(1, math.ceil(n / rows_per_bucket))
-    if wanted > MAX_BUCKETS:
-        out = _dense_ids_pinned(keyed, id_col, offset, wanted)
-        return (out, n) if with_count else out
-    buckets = wanted
-    if buckets > 1:
-        # Sampling, range counts and numbering each read the input again; a
-        # reliable checkpoint computes its lineage once more instead of three times.
-        keyed = keyed.checkpoint(eager=True)
-
-    if buckets == 1:
-        bucket = F.lit(0)
-    else:
-        fraction = min(1.0, buckets * samples_per_bucket * 1.5 / n)
-        sample = (keyed.select(_KEY).sample(False, fraction, seed=7)
-                  .orderBy(_KEY).collect())
-        key_type = keyed.schema[_KEY].dataType
-        picks = []
-        for i in range(1, buckets):
-            row = sample[min(len(sample) - 1, i * len(sample) // buckets)][0]
-            if not picks or row != picks[-1]:
-                picks.append(row)
-        bounds = [F.lit(None).cast(key_type) if r is None else _literal_struct(r, key_type)
-                  for r in picks]
-        bucket = _bucket_expr(F.col(_KEY), bounds) if bounds else F.lit(0)
-
-    bucketed = keyed.withColumn(_BUCKET, bucket)
-    if buckets == 1:
-        offsets = F.lit(0)
-    else:
-        # One row per value range: bounded by MAX_BUCKETS, so collecting is safe.
-        counts = dict(bucketed.groupBy(_BUCKET).count().collect())
-        running, table = 0, []
-        for b in range(len(bounds) + 1):
-            table.append(running)
-            running += counts.get(b, 0)
-        offsets = F.element_at(F.array(*[F.lit(v) for v in table]), F.col(_BUCKET) + 1)
-
-    w = Window.partitionBy(_BUCKET).orderBy(_KEY)
-    out = bucketed.withColumn(
-        id_col, (F.lit(offset) + offsets + F.row_number().over(w)).cast("bigint")
-    ).drop(_KEY, _BUCKET)
-    return (out, n) if with_count else out
-
-
-def _dense_ids_pinned(keyed: DataFrame, id_col: str, offset: int, partitions: int) -> DataFrame:
-    """Number a very large input through a checkpointed range partitioning."""
-    spark = keyed.sparkSession
-    pinned = (keyed.repartitionByRange(partitions, F.col(_KEY)).sortWithinPartitions(_KEY)
-              .checkpoint(eager=True)
-              .withColumn(_BUCKET, F.spark_partition_id()))
-    # One row per partition, so both the collect and the broadcast are bounded.
-    counts = dict(pinned.groupBy(_BUCKET).count().collect())
-    running, table = 0, []
-    for p in range(partitions):
-        table.append((p, running))
-        running += counts.get(p, 0)
-    offsets = spark.createDataFrame(table, f"{_BUCKET} int, __offset bigint")
-    first_id = F.col(_BUCKET).cast("bigint") * F.lit(1 << 33)
-    return (pinned.withColumn("__mid", F.monotonically_increasing_id())
-            .join(F.broadcast(offsets), _BUCKET)
-            .withColumn(id_col, (F.lit(offset) + F.col("__offset") + F.col("__mid") - first_id
-                                 + F.lit(1)).cast("bigint"))
-            .drop(_KEY, _BUCKET, "__mid", "__offset"))
-
-
-def _literal_struct(row, key_type) -> Column:
-    """A literal of the order key's struct type built from a collected row."""
-
-    def lit_of(value, dtype):
-        if hasattr(dtype, "fields"):
-            return F.struct(*[lit_of(value[i], f.dataType).alias(f.name)
-                              for i, f in enumerate(dtype.fields)])
-        return F.lit(value).cast(dtype)
-
-    return lit_of(row, key_type)
-
-
-def ranked(df: DataFrame, order_by: Sequence[ColumnLike], rank_col: str = "rank",
-           size: int | None = None):
+    dealt = keyed.repartitionByRange(*filter(None, [partitions]), F.col(_KEY))
+    pinned = (dealt.sortWithinPartitions(_KEY).drop(_KEY).checkpoint(eager=True)
+              .withColumn(_PLACE, F.monotonically_increasing_id()))
+    part = F.shiftright(_PLACE, _PLACE_BITS).cast("int")
+    counts = dict(pinned.groupBy(part).count().collect())
+    before = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0) + 1)), initial=offset))
+    place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    out = pinned.withColumn(id_col, F.get(F.lit(before).cast("array<bigint>"), part) + place + 1).drop(_PLACE)
+    return (out, before[-1] - offset) if with_count else out
+
+
+def ranked(df: DataFrame, order_by: Sequence[ColumnLike], rank_col: str = "rank"):
     """``(df with rank 1..n, n)``: the parent side of a keyed random draw."""
-    return dense_ids(df, order_by, id_col=rank_col, with_count=True, size=size)
+    return dense_ids(df, order_by, id_col=rank_col, with_count=True)
 
 
 def serial_ids(
@@ -183,12 +85,18 @@ def serial_ids(
 
 def head_rows(df: DataFrame, n: int, order_by: Sequence[ColumnLike],
               id_col: str = "position") -> DataFrame:
-    """The first ``n`` rows in ``order_by`` order, numbered 1..n as ``id_col``."""
-    return dense_ids(df, order_by, id_col=id_col).where(F.col(id_col) <= F.lit(n))
-
+    """The first ``n`` rows in ``order_by`` order, numbered 1..n as ``id_col``.
 
-def row_range(df: DataFrame, first: int, last: int, order_by: Sequence[ColumnLike],
-              id_col: str = "position") -> DataFrame:
-    """Rows ``first`` to ``last`` (1-based, inclusive) in ``order_by`` order."""
-    numbered = dense_ids(df, order_by, id_col=id_col)
-    return numbered.where((F.col(id_col) >= F.lit(first)) & (F.col(id_col) <= F.lit(last)))
+    A sample of the first order column gives a bound that somewhat more than n
+    rows meet, so that only these are dealt out and numbered. Should they be
+    fewer after all, the whole table is numbered.
+    """
+    total, first = df.count(), _col(order_by[0])
+    if n < total:
+        sample = sorted(r[0] for r in df.select(first).sample(min(1.0, _SAMPLED / total), seed=7).collect() if r[0] is not None)
+        at = math.ceil(len(sample) * n / total * 1.05) + 50
+        if at < len(sample):
+            numbered, found = dense_ids(df.where(first <= F.lit(sample[at])), order_by, id_col=id_col, with_count=True)
+            if found >= n:
+                return numbered.where(F.col(id_col) <= F.lit(n))
+    return dense_ids(df, order_by, id_col=id_col).where(F.col(id_col) <= F.lit(n))

@@ -23,7 +23,7 @@ from wayfare.plans import loads as L
 from wayfare.plans import jobs
 from wayfare.schemas import TABLES
 from wayfare.session import new_run_dir
-from wayfare.sources.tables import TableFolder, append_table, table_path, write_table
+from wayfare.sources.tables import TableFolder, append_table, read_table, table_path, write_table
 
 # Generated room counts default to 3,000 rooms per 1,853 hotels.
 ROOMS_PER_HOTEL = 3000 / 1853
@@ -70,6 +70,14 @@ def stored_max_id(spark: SparkSession, out_dir: str, name: str, id_col: str = "i
     return stored.agg(F.max(id_col)).first()[0] or 0
 
 
+def _parent(spark: SparkSession, out_dir: str, name: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """Table ``name`` as it is stored; only where there is none yet, what ``build`` gives is stored first."""
+    try:
+        return read_table(spark, out_dir, name)
+    except AnalysisException:
+        return store(build(), name, out_dir)
+
+
 def _keys(df: DataFrame, col: str) -> DataFrame:
     return df.select(col)
 
@@ -108,11 +116,13 @@ def load_hotel_reviews(spark: SparkSession, folder: str, out_dir: str | None = N
                        seed: int = L.DEFAULT_SEED) -> DataFrame:
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "hotel-reviews")
-    hotels, mapping, _ = L.hotels_table(t("hotel_review_feed"), seed)
-    mapping = write_table(mapping, out_dir, "hotel_id_mapping")
+    try:
+        mapping = read_table(spark, out_dir, "hotel_id_mapping")
+    except AnalysisException:
+        mapping = write_table(L.hotels_table(t("hotel_review_feed"), seed)[1], out_dir, "hotel_id_mapping")
     reviews, rejects = L.hotel_reviews_table(t("hotel_review_feed"), t("guests"), mapping, seed)
     return store(reviews, "hotel_reviews", out_dir,
-                 {"hotel_id": _keys(hotels, "hotel_id"), "guest_id": _keys(t("guests"), "guest_id")},
+                 {"hotel_id": _keys(mapping, "hotel_id"), "guest_id": _keys(t("guests"), "guest_id")},
                  rejects=rejects)
 
 
@@ -134,8 +144,8 @@ def load_planes(spark: SparkSession, folder: str, out_dir: str | None = None,
                 n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
     fare = TableFolder(spark, folder)("fare_feed")
     out_dir = out_dir or new_run_dir(spark, "planes")
-    airlines = write_table(L.airline_company_table(fare, L.airline_lookup(spark, [])), out_dir,
-                           "airline_company")
+    airlines = _parent(spark, out_dir, "airline_company",
+                       lambda: L.airline_company_table(fare, L.airline_lookup(spark, [])))
     n = _plane_count(fare) if n is None else n
     planes = L.planes_table(spark, n, airlines.count(), seed)
     return store(planes, "planes", out_dir,
@@ -149,8 +159,8 @@ def _room_count(hotel_count: int) -> int:
 def load_rooms(spark: SparkSession, folder: str, out_dir: str | None = None,
                n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
     out_dir = out_dir or new_run_dir(spark, "rooms")
-    hotels, _, _ = L.hotels_table(TableFolder(spark, folder)("hotel_review_feed"), seed)
-    hotels = write_table(hotels, out_dir, "hotels")
+    hotels = _parent(spark, out_dir, "hotels",
+                     lambda: L.hotels_table(TableFolder(spark, folder)("hotel_review_feed"), seed)[0])
     h = hotels.count()
     rooms = L.rooms_table(spark, _room_count(h) if n is None else n, h, seed)
     return store(rooms, "rooms", out_dir, {"hotel_id": _keys(hotels, "hotel_id")})
@@ -169,7 +179,7 @@ def load_hotel_reservations(spark: SparkSession, folder: str, out_dir: str | Non
     """Generate n bookings; when ``out_dir`` already holds bookings, append after its max id."""
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "hotel-reservations")
-    payments = write_table(_payments(t, seed), out_dir, "all_reserve")
+    payments = _parent(spark, out_dir, "all_reserve", lambda: _payments(t, seed))
     n = t("hotel_reservations").select("id").distinct().count() if n is None else n
     rooms = t("rooms").select("room_id")
     top = stored_max_id(spark, out_dir, "hotel_reservations")
@@ -186,9 +196,9 @@ def load_flights(spark: SparkSession, folder: str, out_dir: str | None = None, n
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "flights")
     fare = t("fare_feed")
-    airlines = L.airline_company_table(fare, L.airline_lookup(spark, []))
-    planes = write_table(L.planes_table(spark, _plane_count(fare), airlines.count(), seed),
-                         out_dir, "planes")
+    airlines = fare.select("airline").distinct()
+    planes = _parent(spark, out_dir, "planes",
+                     lambda: L.planes_table(spark, _plane_count(fare), airlines.count(), seed))
     n = min(fare.count(), t("guests").count(), planes.count()) if n is None else n
     flights = L.flights_table(fare, t("guests"), planes, n, seed)
     return store(flights, "flights", out_dir,
@@ -200,7 +210,7 @@ def load_ticket_prices(spark: SparkSession, folder: str, out_dir: str | None = N
                        n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "ticket-prices")
-    payments = write_table(_payments(t, seed), out_dir, "all_reserve")
+    payments = _parent(spark, out_dir, "all_reserve", lambda: _payments(t, seed))
     if n is None:
         n = min(t("ticket_prices").select("ticket_id").distinct().count(), payments.count(),
                 t("fare_feed").count())
@@ -232,8 +242,8 @@ def load_cars(spark: SparkSession, folder: str, out_dir: str | None = None,
               seed: int = L.DEFAULT_SEED) -> DataFrame:
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "cars")
-    companies = write_table(L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed),
-                            out_dir, "car_rental_companies")
+    companies = _parent(spark, out_dir, "car_rental_companies",
+                        lambda: L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed))
     return store(L.cars_table(t("vehicle_listings"), companies), "cars", out_dir,
                  {"car_company_id": _keys(companies, "car_company_id")})
 
@@ -242,9 +252,9 @@ def load_rent_reservations(spark: SparkSession, folder: str, out_dir: str | None
                            n: int | None = None, seed: int = L.DEFAULT_SEED) -> DataFrame:
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "rent-reservations")
-    payments = write_table(_payments(t, seed), out_dir, "all_reserve")
-    companies = L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed)
-    cars = write_table(L.cars_table(t("vehicle_listings"), companies), out_dir, "cars")
+    payments = _parent(spark, out_dir, "all_reserve", lambda: _payments(t, seed))
+    cars = _parent(spark, out_dir, "cars", lambda: L.cars_table(
+        t("vehicle_listings"), L.rental_companies(t("vehicle_listings"), t("street_addresses"), seed)))
     n = t("rent_reservations").count() if n is None else n
     top = stored_max_id(spark, out_dir, "rent_reservations")
     rentals = L.rent_reservations_table(spark, n, t("guests"), cars, payments, seed,

@@ -79,8 +79,7 @@ def _distinct_dates(ids: DataFrame, id_col: str, n: int, window: tuple[dt.date,
     start, end = window
     days = (end - start).days + 1
     if n <= days:
-        positions, _ = sample_distinct_positions(day_domain(_spark(ids), start, end, "date"),
-                                                 "date", seed, name, size=days)
+        positions, _ = sample_distinct_positions(day_domain(_spark(ids), start, end, "date"), "date", seed, name)
         return ids.join(positions.withColumnRenamed("position", id_col), id_col, "left")
     return ids.withColumn("date", draw_date(seed, name, start, end, id_col))
 
@@ -223,21 +222,22 @@ def hotel_reviews_table(hotel_review_feed: DataFrame, guests: DataFrame, mapping
     """``(reviews, quarantine)``: one review per hotel, guest and time.
 
     Each distinct review draws a guest, takes its hotel's new id (one row per
-    mapped id; an unmapped id stays), parses its date, and keeps text and
-    rating. Rows with a null key part, an unparsable date or a rating that
-    does not fit decimal(2,1) are quarantined; the rest collapse to one row
-    per key with reviews and rating taken together from one row.
+    mapped id), parses its date, and keeps text and rating. Rows of a hotel that
+    the mapping lacks, because the hotel itself was refused, and rows with a null
+    key part, an unparsable date or a rating that does not fit decimal(2,1) are
+    quarantined under their feed id; the rest collapse to one row per key with
+    reviews and rating taken together from one row.
     """
     keys = ["id", "reviews_date", "reviews_text", "reviews_rating"]
     reviews = draw_from_parent(feed_reviews(hotel_review_feed), guests, "guest_id", "guest_id",
                                seed, "review_guest", keys)
-    mapped = (remap_keys(reviews, mapping, "id", "feed_id", "hotel_id")
-              .select(F.col("id").alias("hotel_id"), "guest_id",
+    mapped = (remap_keys(reviews.withColumn("feed_id", F.col("id")), mapping, "id", "feed_id", "hotel_id", keep=False)
+              .select(F.col("id").alias("hotel_id"), "feed_id", "guest_id",
                       parse_review_time("reviews_date").alias("date"),
                       F.col("reviews_text").alias("reviews"),
                       F.col("reviews_rating").alias("rating_score")))
     reasons = F.array_compact(F.array(
-        F.when(F.col("hotel_id").isNull(), F.lit("null_hotel_id")),
+        F.when(F.col("hotel_id").isNull(), F.lit("unmapped_hotel_id")),
         F.when(F.col("guest_id").isNull(), F.lit("null_guest_id")),
         F.when(F.col("date").isNull(), F.lit("null_date")),
         F.when(F.col("rating_score").isNotNull()

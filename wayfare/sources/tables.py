@@ -34,21 +34,31 @@ class TableFolder:
 def write_table(df: DataFrame, folder: str, name: str, partition_by: list[str] | None = None):
     """Write ``df`` as table ``name``, replacing any earlier version.
 
-    The rows are computed into a fresh ``_staged`` folder beside the table
-    first. A failure while computing them leaves the earlier version as it was;
-    only then is the finished copy written over it, which the staged files allow
-    to repeat should it be interrupted.
+    The rows are written once, to a folder of their own, which takes the table's
+    name when it is complete. Until then the earlier version is the table, so a
+    stopped or failed write leaves it as it was. After that it is kept under
+    ``_replaced``, which can be emptied when no job reads it.
     """
-    staged = f"{folder.rstrip('/')}/_staged/{name}-{uuid.uuid4().hex[:12]}"
-    df.write.parquet(staged)
-    copied = df.sparkSession.read.schema(df.schema).parquet(staged)
+    spark, root = df.sparkSession, folder.rstrip("/")
+    version = f"{name}-{uuid.uuid4().hex[:12]}"
     if partition_by:  # else each task would write to every partition's folder
-        copied = copied.hint("rebalance", *partition_by)
-    writer = copied.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(table_path(folder, name))
-    return df.sparkSession.read.parquet(table_path(folder, name))
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.partitionBy(*partition_by) if partition_by else df.write
+    writer.parquet(f"{root}/_written/{version}")
+
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    table = path(table_path(folder, name))
+    files = table.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if files.exists(table):
+        files.mkdirs(path(f"{root}/_replaced"))
+        _rename(files, table, path(f"{root}/_replaced/{version}"))
+    _rename(files, path(f"{root}/_written/{version}"), table)
+    return spark.read.parquet(table_path(folder, name))
+
+
+def _rename(files, source, target) -> None:
+    if not files.rename(source, target):
+        raise OSError(f"could not rename {source} to {target}")
 
 
 def append_table(df: DataFrame, folder: str, name: str, columns: list[str]) -> None:
