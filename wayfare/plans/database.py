@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.quality import flag_rows, split_flagged
 from wayfare.plans import loads as L
 from wayfare.plans import jobs
+from wayfare.plans.travel import clean_vehicle_listings
 from wayfare.schemas import TABLES
 from wayfare.session import new_run_dir
 from wayfare.sources.tables import TableFolder, append_table, read_table, table_path, write_table
@@ -387,6 +388,44 @@ def table_counts(db: TableFolder, names: list[str]) -> DataFrame:
     return reduce(DataFrame.unionByName, counts)
 
 
+# -- loading given tables -------------------------------------------------------------
+
+# The exported tables, parents first, with the columns whose parents are at hand.
+EXPORTED = {
+    "guests": {},
+    "user_loyalty": {"guest_id": "guests"},
+    "rooms": {"hotel_id": "hotels"},
+    "hotel_reservations": {"guest_id": "guests", "room_id": "rooms"},
+    "flights": {"passenger_id": "guests"},
+    "ticket_prices": {"flight_id": "flights"},
+    "rent_reservations": {"guest_id": "guests", "car_id": "cars"},
+    "rental_reviews": {"guest_id": "guests"},
+}
+
+
+def load_exported_tables(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Load the exported booking tables on their own values and report what became of every row.
+
+    Repeated rows are kept once. Only loaded rows count as parents, so what is
+    refused takes its dependents along. Refused rows go to the table's
+    quarantine as they are, with their reasons. Hotels are those of the review
+    feed and cars the cleaned listings.
+    """
+    t = TableFolder(spark, folder)
+    out_dir = out_dir or new_run_dir(spark, "exported-tables")
+    keys = {"hotels": t("hotel_review_feed").select("id"), "cars": clean_vehicle_listings(t("vehicle_listings")).select("id")}
+    report = []
+    for name, references in EXPORTED.items():
+        rows = t(name).select(*TABLES[name].column_names)
+        loaded = store(rows.distinct(), name, out_dir, {column: keys[parent] for column, parent in references.items()})
+        keys[name] = loaded.select(TABLES[name].primary_key[0])
+        n, good = rows.count(), loaded.count()
+        bad = read_table(spark, out_dir, f"{name}_quarantine").count()
+        report.append((name, n, n - good - bad, bad, good))
+    return spark.createDataFrame(
+        report, "table_name string, rows_read bigint, repeats bigint, rejected bigint, loaded bigint")
+
+
 # -- analytics refresh ------------------------------------------------------------
 
 ANALYTICS = {
