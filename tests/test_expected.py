@@ -1,10 +1,11 @@
-"""Retention and service use against counts made row by row in Python."""
+"""Retention, service use, ratings and revenue against results worked out row by row in Python."""
 
 from collections import defaultdict
 
 import pytest
 
-from wayfare.plans import jobs
+from wayfare.plans import database, jobs
+from wayfare.plans.travel import clean_vehicle_listings
 from wayfare.sources.tables import read_table
 
 
@@ -62,3 +63,45 @@ def test_service_mix(spark, data_root, folder):
         if name := names.get(tuple(int(guest in used) for used in uses)):
             want[name] += 100 / len(guests)
     assert dict(map(tuple, jobs.service_mix(spark, path).collect())) == pytest.approx(want)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_loyalty_group_revenue(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    groups = {r.guest_id: r.loyalty_group for r in read_table(spark, path, "user_loyalty").collect()}
+    want = defaultdict(list)
+    for r in {r.id: r for r in read_table(spark, path, "hotel_reservations").collect()}.values():
+        if r.guest_id in groups:
+            want[groups[r.guest_id]].append(r.prices)
+    want = {g: sum(p for p in prices if p is not None) for g, prices in want.items()}
+    assert {r[0]: r[1] or 0 for r in jobs.loyalty_group_revenue(spark, path).collect()} == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_car_model_ratings(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    cars = {r.id: (r.manufacturer, r.model) for r in clean_vehicle_listings(read_table(spark, path, "vehicle_listings")).collect()}
+    scores = {cars[r.car_id]: [] for r in read_table(spark, path, "rent_reservations").collect() if r.car_id in cars}
+    for r in read_table(spark, path, "rental_reviews").collect():
+        if r.car_id in cars:
+            scores.setdefault(cars[r.car_id], []).append(r.rating_score)
+    known = {model: [s for s in found if s is not None] for model, found in scores.items()}
+    want = {model: sum(found) / len(found) if found else 0 for model, found in known.items()}
+    assert {(r[0], r[1]): r[2] for r in jobs.car_model_ratings(spark, path).collect()} == pytest.approx(want)
+
+
+def test_all_analytics_of_a_built_database(spark, data_root, scratch_dir):
+    database.build_travel_database(spark, f"{data_root}/sf0.001", f"{scratch_dir}/db")
+    counts = dict(database.travel_analytics_refresh(spark, "", f"{scratch_dir}/results", f"{scratch_dir}/db").collect())
+    assert set(counts) == set(database.ANALYTICS) and min(counts[name] for name in counts if name != "cheapest_hotel_booking") > 0
+    db = lambda name: read_table(spark, f"{scratch_dir}/db", name).collect()
+    result = lambda name: read_table(spark, f"{scratch_dir}/results", name).collect()
+    rooms = {r.room_id: r.hotel_id for r in db("rooms")}
+    revenue = defaultdict(int)
+    for r in db("hotel_reservations"):
+        revenue[rooms[r.room_id]] += r.prices
+    assert {r.hotel_id: r.total_revenue for r in result("hotel_rating_revenue")} == {r.hotel_id: revenue[r.hotel_id] for r in db("hotels")}
+    companies = {r.car_company_id: (r.name, r.city) for r in db("car_rental_companies")}
+    cars = {r.car_id: companies[r.car_company_id] for r in db("cars")}
+    rentals = sorted(((*cars[r.car_id], r.date, r.prices / r.duration) for r in db("rent_reservations")), key=str)
+    assert sorted(((r.company_name, r.city, r.date, r.price_per_day) for r in result("rental_price_per_day")), key=str) == rentals

@@ -10,6 +10,8 @@ from decimal import Decimal
 import pytest
 
 from wayfare.plans import analytics as A
+from wayfare.plans.loads import companies_of
+from wayfare.plans.travel import complete_listing_rows
 from wayfare.schemas import HOTEL_REVIEW_FEED_DDL, VEHICLE_LISTINGS_DDL
 
 D = dt.date
@@ -96,9 +98,13 @@ def test_bookings_by_city_is_exact(t):
                                              t["hotel_review_feed"], city)) == []
 
 
+def cars_and_companies(t):
+    cars = complete_listing_rows(t["vehicle_listings"]).distinct()
+    return cars, companies_of(cars, t["street_addresses"])
+
+
 def test_rental_price_per_day_rounds_half_up(t):
-    got = rows(A.rental_price_per_day(t["rent_reservations"], t["vehicle_listings"],
-                                      t["street_addresses"]))
+    got = rows(A.rental_price_per_day(t["rent_reservations"], *cars_and_companies(t)))
     assert [r[2] for r in got] == [M("20.13"), M("33.33"), M("30.00")]
     # The company sits at the state's address with the smallest address_id.
     assert {r[3] for r in got} == {"Westby"}
@@ -109,7 +115,7 @@ def test_rental_price_per_day_zero_duration_is_null(spark, t):
     zero = spark.createDataFrame([(9, 1, 1, 1, D(2022, 5, 1), 0, M("10.00")),
                                   (10, 1, 1, 1, D(2022, 5, 2), None, M("10.00"))],
                                  t["rent_reservations"].schema)
-    got = rows(A.rental_price_per_day(zero, t["vehicle_listings"], t["street_addresses"]))
+    got = rows(A.rental_price_per_day(zero, *cars_and_companies(t)))
     assert [r[2] for r in got] == [None, None]
 
 

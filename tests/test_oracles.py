@@ -8,10 +8,8 @@ from wayfare.plans import jobs, loading, reports
 CASES = {
     "hotel_bookings_by_city": jobs.hotel_bookings_by_city,
     "hotel_rating_revenue": jobs.hotel_rating_revenue,
-    "car_model_ratings": jobs.car_model_ratings,
     "ticket_class_mix": jobs.ticket_class_mix,
     "guest_revenue_loyalty_corrected": jobs.guest_revenue_loyalty_corrected,
-    "loyalty_group_revenue": jobs.loyalty_group_revenue,
     "guest_rfm": jobs.guest_rfm,
     "cheapest_hotel_booking": jobs.cheapest_hotel_booking,
     "cheapest_booking_per_city_day": jobs.cheapest_booking_per_city_day,

@@ -19,7 +19,6 @@ from wayfare.functions.scalar import full_name, parse_review_time, round_half_up
 from wayfare.operators import cohorts as C
 from wayfare.operators.ids import dense_ids
 from wayfare.operators.shares import combination_mask, combination_shares, share_of_group
-from wayfare.plans.loads import rental_companies
 from wayfare.plans.travel import (
     bookings_once,
     complete_listing_rows,
@@ -64,23 +63,18 @@ def hotel_bookings_by_city(hotel_reservations: DataFrame, rooms: DataFrame,
                        F.col("prices").alias("price"), "room_type")
 
 
-def rental_price_per_day(rent_reservations: DataFrame, vehicle_listings: DataFrame,
-                         street_addresses: DataFrame, seed: int = 42) -> DataFrame:
+def rental_price_per_day(rent_reservations: DataFrame, cars: DataFrame, companies: DataFrame) -> DataFrame:
     """Daily price of each car rental with the rental company's name and city.
 
-    price_per_day is prices / duration rounded to cents, halves away from
-    zero, and null when either is null or the duration is 0. Only listings
-    that some rental names are cleaned for the car lookup.
+    ``cars`` gives the ``state`` of every car ``id``, and ``companies`` the
+    ``name`` and ``city`` of the state's rental company. price_per_day is
+    prices / duration rounded to cents, halves away from zero, and null when
+    either is null or the duration is 0.
     """
-    rented = rent_reservations.select(F.col("car_id").alias("id")).distinct()
-    cars = (complete_listing_rows(vehicle_listings.join(rented, "id", "left_semi"))
-            .select(F.col("id").alias("car_id"), "state").distinct())
-    companies = rental_companies(vehicle_listings, street_addresses, seed).select(
-        "state", F.col("name").alias("company_name"), "city")
     per_day = round_half_up(F.try_divide(F.col("prices"), F.col("duration")), 2).cast("decimal(10,2)")
     return (rent_reservations.select("car_id", "date", "prices", "duration")
-            .join(cars, "car_id")
-            .join(companies, "state")
+            .join(cars.select(F.col("id").alias("car_id"), "state"), "car_id")
+            .join(companies.select("state", F.col("name").alias("company_name"), "city"), "state")
             .select("company_name", "date", per_day.alias("price_per_day"), "city")
             .orderBy(F.asc_nulls_last("city"), F.asc_nulls_last("company_name"),
                      F.asc_nulls_last("date")))

@@ -444,10 +444,16 @@ ANALYTICS = {
 }
 
 
-def travel_analytics_refresh(spark: SparkSession, folder: str,
-                             out_dir: str | None = None) -> DataFrame:
-    """Run the twelve travel analytics and store each result as a table."""
+def travel_analytics_refresh(spark: SparkSession, folder: str, out_dir: str | None = None,
+                             database_dir: str | None = None) -> DataFrame:
+    """Run the twelve travel analytics over the built database and store each result as a table.
+
+    The database is the one in ``database_dir``, or else one built from the raw tables of ``folder``.
+    """
     out_dir = out_dir or new_run_dir(spark, "analytics")
+    if database_dir is None:
+        database_dir = new_run_dir(spark, "travel-db")
+        build_travel_database(spark, folder, database_dir)
     for name, job in ANALYTICS.items():
-        write_table(job(spark, folder), out_dir, name)
+        write_table(job(spark, database_dir), out_dir, name)
     return table_counts(TableFolder(spark, out_dir), list(ANALYTICS))

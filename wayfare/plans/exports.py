@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from wayfare.operators.ids import dense_ids
 from wayfare.plans.travel import clean_vehicle_listings
 from wayfare.session import new_run_dir
-from wayfare.sources.tables import TableFolder, read_table, table_path, write_table
+from wayfare.sources.tables import TableFolder, create_table, read_table, table_path, write_table
 
 # Ids that one scan of a stored table looks for.
 IDS_PER_SCAN = 5000
@@ -75,10 +75,11 @@ def append_new_rows(spark: SparkSession, batch: DataFrame, folder: str, name: st
     Stored rows are neither rewritten nor read as a whole: the batch's keys are
     looked up in sorted lists, and the Parquet reader skips row groups by the
     bounds and Bloom filters of the key. The report is written before the append
-    and read back, so it stays what it was. A batch that arrives again adds nothing.
+    and read back, so it stays what it was. A batch that arrives again adds nothing;
+    the first one creates the table.
     """
     batch = write_table(batch.where(F.col(key).isNotNull()).dropDuplicates([key]), report_dir, f"{name}_batch")
-    stored = read_table(spark, folder, name)
+    stored = create_table(spark, folder, name, batch.schema, if_not_exists=True)
     known = f"{report_dir}/{name}_known.parquet"
     batch.select(key).limit(0).write.parquet(known)
     with _long_lists_pushed_down(spark):

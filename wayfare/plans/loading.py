@@ -27,9 +27,8 @@ def split_bookings(hotel_reservations: DataFrame, guests: DataFrame,
 
     Exact repeated rows are kept once first. Reasons: null_reservation_id,
     unknown_guest, unknown_room (a non-null key without a parent) and
-    duplicate_id (an id shared by different rows). The quarantine holds one
-    row per booking id with its sorted reason codes; flags are combined with
-    ``max`` so an id repeated many times costs one row of state.
+    duplicate_id (an id shared by different rows). The quarantine holds the
+    refused rows as they are, each with its sorted reason codes.
     """
     rows = hotel_reservations.select(*BOOKING_COLUMNS).distinct()
     per_id = rows.groupBy("id").agg(F.count(F.lit(1)).alias("__n"))
@@ -44,24 +43,21 @@ def split_bookings(hotel_reservations: DataFrame, guests: DataFrame,
                        F.col("__r").isNotNull().alias("unknown_room"),
                        (F.col("__n") > 1).alias("duplicate_id")))
     codes = ["duplicate_id", "null_reservation_id", "unknown_guest", "unknown_room"]
-    bad_row = F.lit(False)
-    for c in codes:
-        bad_row = bad_row | F.col(c)
-    loadable = flagged.where(~bad_row).select(*BOOKING_COLUMNS)
-    per_booking = flagged.where(bad_row).groupBy("id").agg(*[F.max(c).alias(c) for c in codes])
     reasons = F.array_compact(F.array(*[F.when(F.col(c), F.lit(c)) for c in codes]))
-    quarantine = per_booking.select("id", reasons.alias("reasons"))
-    return loadable, quarantine
+    judged = flagged.select(*BOOKING_COLUMNS, reasons.alias("reasons"))
+    return judged.where(F.size("reasons") == 0).drop("reasons"), judged.where(F.size("reasons") > 0)
 
 
 def quarantine_hotel_reservations(spark: SparkSession, folder: str,
                                   out_dir: str | None = None) -> DataFrame:
-    """Write loadable bookings and their quarantine; return the quarantine."""
+    """Write loadable bookings and the refused rows; return the reasons of each refused booking id."""
     t = TableFolder(spark, folder)
     out_dir = out_dir or new_run_dir(spark, "quarantine")
     loadable, quarantine = split_bookings(t("hotel_reservations"), t("guests"), t("rooms"))
     write_table(loadable, out_dir, "hotel_reservations")
-    return write_table(quarantine, out_dir, "hotel_reservations_quarantine")
+    refused = write_table(quarantine, out_dir, "hotel_reservations_quarantine")
+    return refused.select("id", F.explode("reasons").alias("reason")).groupBy("id").agg(
+        F.sort_array(F.collect_set("reason")).alias("reasons"))
 
 
 def append_with_serial_ids(spark: SparkSession, batch: DataFrame, folder: str, name: str,

@@ -356,7 +356,12 @@ def rental_companies(vehicle_listings: DataFrame, street_addresses: DataFrame,
     the exact state text; nulls when there is none. Names 'Company k' draw k
     with replacement from 1..n, so they can repeat and are never a key.
     """
-    states = complete_listing_rows(vehicle_listings).select("state").distinct()
+    return companies_of(complete_listing_rows(vehicle_listings).select("state"), street_addresses, seed)
+
+
+def companies_of(cars: DataFrame, street_addresses: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
+    """The rental companies of all states that ``cars`` has."""
+    states = cars.select("state").distinct()
     placed = first_match_lookup(states, street_addresses.select(
         "address_id", "address", "city", "state", "zip"), "state", ["address_id"])
     numbered, n = dense_ids(placed, ["state"], id_col="car_company_id", with_count=True)

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from wayfare.plans.jobs import top_city
-from wayfare.sources.tables import TableFolder
+from wayfare.plans.travel import TravelTables
 
 VIEWS = ["hotel_reservations", "rooms", "hotel_review_feed", "guests", "ticket_prices",
          "rent_reservations", "user_loyalty"]
@@ -82,7 +82,7 @@ LEFT JOIN user_loyalty ul ON ul.guest_id = g.guest_id
 
 def register_travel_functions(spark: SparkSession, folder: str) -> None:
     """Expose the tables of ``folder`` as views and register the three functions."""
-    t = TableFolder(spark, folder)
+    t = TravelTables(spark, folder)
     for name in VIEWS:
         t(name).createOrReplaceTempView(name)
     for ddl in (HOTEL_BOOKINGS_BY_CITY, CHEAPEST_HOTEL_BOOKING, GUEST_REVENUE_LOYALTY):

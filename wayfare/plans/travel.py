@@ -8,10 +8,14 @@ column pruning reaches the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.schemas import CAR_COLUMNS
+from wayfare.sources.tables import TableFolder
 
 BOOKING_COLUMNS = ["id", "reservation_id", "guest_id", "room_id", "date", "nights", "prices"]
 
@@ -69,3 +73,46 @@ def clean_vehicle_listings(vehicle_listings: DataFrame) -> DataFrame:
     row per listing id.
     """
     return complete_listing_rows(vehicle_listings).distinct()
+
+
+# -- the same views over a built database -------------------------------------------
+
+def _reviewed_hotels(db: TableFolder) -> DataFrame:
+    """Hotels with their reviews, in the shape of the review feed."""
+    hotels = db("hotels").select(F.col("hotel_id").alias("id"), "name", "address", "city",
+                                 F.col("state").alias("province"), "country", F.col("zip_code").alias("postal_code"))
+    reviews = db("hotel_reviews").select(
+        F.col("hotel_id").alias("__hotel"), F.date_format("date", "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'").alias("reviews_date"),
+        F.col("reviews").alias("reviews_text"), F.col("rating_score").cast("double").alias("reviews_rating"))
+    return hotels.join(reviews, F.col("id") == F.col("__hotel"), "left").drop("__hotel")
+
+
+def _listed_cars(db: TableFolder) -> DataFrame:
+    """Cars with the state of their rental company, in the shape of cleaned listings."""
+    companies = db("car_rental_companies").select("car_company_id", "state")
+    return db("cars").join(companies, "car_company_id").withColumnRenamed("car_id", "id").select(*CAR_COLUMNS)
+
+
+DATABASE_VIEWS: dict[str, Callable[[TableFolder], DataFrame]] = {
+    "hotel_review_feed": _reviewed_hotels,
+    "vehicle_listings": _listed_cars,
+}
+
+
+class TravelTables(TableFolder):
+    """The tables that the analytics read, from a folder of raw tables or a built database.
+
+    A database has hotels, reviews and cars instead of the feeds that they came
+    from; they are given in the shape of these feeds.
+    """
+
+    def stored(self, name: str) -> DataFrame | None:
+        """The table of that name, or None."""
+        try:
+            return super().__call__(name)
+        except AnalysisException:
+            return None
+
+    def __call__(self, name: str) -> DataFrame:
+        table = self.stored(name) if name in DATABASE_VIEWS else super().__call__(name)
+        return DATABASE_VIEWS[name](self) if table is None else table

@@ -6,6 +6,7 @@ import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -66,7 +67,7 @@ def append_table(df: DataFrame, folder: str, name: str, columns: list[str]) -> N
     df.select(*columns).write.mode("append").parquet(table_path(folder, name))
 
 
-def create_table(spark: SparkSession, folder: str, name: str, ddl: str,
+def create_table(spark: SparkSession, folder: str, name: str, ddl: str | StructType,
                  if_not_exists: bool = False) -> DataFrame:
     """Create table ``name`` as an empty Parquet table with the declared schema.
 

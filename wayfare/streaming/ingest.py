@@ -39,15 +39,14 @@ def _run(spark: SparkSession, writer, available_now: bool,
 
     Stateful operators keep the shuffle partition count they start with for
     the life of the checkpoint, and adaptive execution does not coalesce
-    them, so the count defaults to the cluster's parallelism (its cores)
-    rather than the session's shuffle setting. A restart from an existing
-    checkpoint keeps the stored count.
+    them. The count is the session's ``spark.sql.shuffle.partitions`` unless
+    given: choose it for the state that the stream will have, not for its first
+    batch. A restart from an existing checkpoint keeps the stored count.
     """
     if available_now:
         writer = writer.trigger(availableNow=True)
-    parts = state_partitions or spark.sparkContext.defaultParallelism
     previous = spark.conf.get("spark.sql.shuffle.partitions")
-    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions or previous))
     try:
         return writer.start()
     finally:
@@ -165,7 +164,8 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
                             state_partitions: int | None = None) -> StreamingQuery:
     """Keep the ``cohort_retention`` table current as bookings arrive.
 
-    Bookings reduce to (guest, month) pairs. A stateful operator keyed by
+    Bookings reduce to (guest, month) pairs, and only pairs not seen before go
+    on, so that a busy guest costs no Python call. A stateful operator keyed by
     guest keeps each guest's months in the checkpointed state store and emits
     only changes to the (cohort, month) active counts, so copies count once
     and an early booking that arrives late moves its guest's cohort. Each
@@ -179,7 +179,7 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """
     bookings = _source(spark, BOOKINGS_DDL, source_dir, files_per_batch)
     pairs = (bookings.where(F.col("guest_id").isNotNull())
-             .select("guest_id", month_start("date").alias("activity_month")))
+             .select("guest_id", month_start("date").alias("activity_month")).dropDuplicates())
     deltas = pairs.groupBy("guest_id").applyInPandasWithState(
         _month_delta_function(),
         outputStructType="cohort_month date, activity_month date, delta long",
