@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from html.parser import HTMLParser
@@ -40,6 +41,10 @@ header masthead menu nav navbar navigation newsletter notice popup promo related
 sharing sidebar social sponsor sponsored subscribe widget
 """.split())
 COMMENT_WORDS = frozenset("comment comments disqus replies reply".split())
+# Of these, the ones that hide an element within running text.
+ADVERT_WORDS = frozenset("ad ads advert advertisement promo sponsor sponsored".split())
+# Scripts that say with one character what takes several letters in others.
+DENSE_SCRIPTS = re.compile(r"[\u3040-\u30ff\u3400-\u9fff\uac00-\ud7af]")
 
 GOOD, BAD, UNSURE = "good", "bad", "unsure"
 
@@ -69,6 +74,7 @@ class _Blocks(HTMLParser):
         self.blocks: list[Block] = []
         # tag, hidden, furniture, region, marks
         self.open: list[tuple[str, bool, bool, int, tuple[Mark, ...]]] = []
+        self.names: Counter[str] = Counter()  # of the open elements
         self.text: list[str] = []
         self.linked = self.links = self.regions = 0
 
@@ -78,24 +84,32 @@ class _Blocks(HTMLParser):
             self.blocks.append(Block(text, self.linked, region, furniture, marks))
         self.text, self.linked = [], 0
 
+    def close_element(self, tag: str) -> None:
+        """Close the innermost element of that name and all inside it; an end tag without a start is ignored."""
+        while self.names[tag]:
+            name = self.open.pop()[0]
+            self.names[name] -= 1
+            if name == tag:
+                break
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
-            if self.open and self.open[-1][0] == "head":  # its end tag may be left out
-                self.open.pop()
+            for left_open in ("p", "head"):  # their end tags may be left out
+                self.close_element(left_open)
         elif tag == "br":
             self.text.append("\n")
         if tag == "a":
             self.links += 1
-        if tag in VOID_TAGS or tag == "p" or tag not in BLOCK_TAGS | HIDDEN_TAGS:
+        if tag in VOID_TAGS:
             return
         _, hidden, furniture, region, marks = self.open[-1] if self.open else ("", False, False, 0, ())
         names = " ".join(value for name, value in attrs if name in ("class", "id", "role") and value)
-        found = FURNITURE_WORDS.intersection(
+        found = names and FURNITURE_WORDS.intersection(
             re.findall(r"[a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", names).lower()))
-        comments = not COMMENT_WORDS.isdisjoint(found)
+        comments = bool(found) and not COMMENT_WORDS.isdisjoint(found)
         # Comments can be articles too: inside the article they are about, or in a list of comments.
-        is_main = tag in MAIN_TAGS and all(element[0] != "article" for element in self.open) and not (
+        is_main = tag in MAIN_TAGS and not self.names["article"] and not (
             comments and any(mark.comments for mark in marks))
         if tag in MAIN_TAGS:
             self.regions += 1
@@ -103,21 +117,21 @@ class _Blocks(HTMLParser):
         if is_main:
             for mark in marks:
                 mark.holds_main = True
+        elif tag == "p" or tag not in BLOCK_TAGS | HIDDEN_TAGS:
+            hidden |= bool(found) and not ADVERT_WORDS.isdisjoint(found)
         elif tag not in ("html", "body"):
             furniture |= tag in FURNITURE_TAGS
             if found:
                 marks += (Mark(comments),)
         self.open.append((tag, hidden or tag in HIDDEN_TAGS, furniture, region, marks))
+        self.names[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCK_TAGS:
             self.end_block()
         if tag == "a":
             self.links = max(0, self.links - 1)
-        for at in range(len(self.open) - 1, -1, -1):
-            if self.open[at][0] == tag:
-                del self.open[at:]
-                break
+        self.close_element(tag)
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][1]:
@@ -132,6 +146,11 @@ def stop_word_share(text: str) -> float:
     return sum(word in STOP_WORDS for word in words) / max(1, len(words))
 
 
+def text_length(text: str) -> int:
+    """Characters, where those of dense scripts count three times."""
+    return len(text) if text.isascii() else len(text) + 2 * len(DENSE_SCRIPTS.findall(text))
+
+
 def judge_marks(blocks: list[Block], *, long_text: int = 200, stop_density: float = 0.2,
                 link_density: float = 0.5) -> list[Block]:
     """Decide which blocks inside marked elements are furniture.
@@ -140,7 +159,7 @@ def judge_marks(blocks: list[Block], *, long_text: int = 200, stop_density: floa
     or whose text is for the most part long running text, as in a page's
     wrapper. Long running text is never furniture because of a mark.
     """
-    running = [bool(block.marks) and len(block.text) >= long_text and block.linked <= link_density * len(block.text)
+    running = [bool(block.marks) and text_length(block.text) >= long_text and block.linked <= link_density * len(block.text)
                and stop_word_share(block.text) >= stop_density for block in blocks]
     balance: dict[int, int] = {}
     for block, runs in zip(blocks, running):
@@ -151,18 +170,17 @@ def judge_marks(blocks: list[Block], *, long_text: int = 200, stop_density: floa
         for block, runs in zip(blocks, running)]
 
 
-def first_label(block: Block, *, long_text: int = 200, short_text: int = 70, stop_density: float = 0.2,
+def first_label(block: Block, stop_density: float = 0.2, *, long_text: int = 200, short_text: int = 70,
                 link_density: float = 0.5) -> str:
     """Judge a block by itself: furniture and link lists are bad, long running text is good."""
     if block.furniture:
         return BAD
     if block.linked > link_density * len(block.text):
         return UNSURE if block.region else BAD
-    if len(block.text) < short_text:
+    length = text_length(block.text)
+    if length < short_text or not stop_density and length < long_text:
         return UNSURE
-    if stop_word_share(block.text) >= stop_density:
-        return GOOD
-    return UNSURE if block.region or len(block.text) < long_text else BAD
+    return GOOD if stop_word_share(block.text) >= stop_density else UNSURE
 
 
 def main_blocks(blocks: list[Block]) -> list[Block]:
@@ -171,9 +189,13 @@ def main_blocks(blocks: list[Block]) -> list[Block]:
     Blocks that the first pass leaves unsure take the label of the nearest
     decided block in the same article or main element; a tie goes to the
     better label. Where such an element has no decided block, its text is
-    good. A page without any decided block is kept whole.
+    good. A page without any decided block is kept whole. Where no block is good
+    by its stop words, the page is in a language whose stop words aren't known,
+    and long text counts as good without them.
     """
     labels = [first_label(block) for block in blocks]
+    if GOOD not in labels:
+        labels = [first_label(block, stop_density=0) for block in blocks]
     nearest: list[tuple[float, str]] = [(float("inf"), UNSURE)] * len(blocks)
     for order in (range(len(blocks)), range(len(blocks) - 1, -1, -1)):
         last: dict[int, int] = {}
