@@ -46,7 +46,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_line_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document by its repetition and its source's recurring lines."""
-    return line_quality.judge_by_line_frequency(read_table(spark, folder, "documents"))
+    return line_quality.judge_by_line_frequency(read_table(spark, folder, "documents")).drop("frequent_lines")
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,48 +59,72 @@ def text_measures(docs: DataFrame, id_column: str, text_column: str, *keep: Colu
     return (df.withColumn("n_repeat_words", F.coalesce(covered, F.lit(0)).cast("long")).drop("windows"))
 
 
+def _normalised(line: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(line), WHITE_SPACE, " "))
+
+
+def _likeness(line: Column) -> Column:
+    """The least hash of a line's neighbouring words: nearly always the same for a line and its edited copies."""
+    words = F.split(line, " ")
+    return F.coalesce(F.array_min(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
+                                             lambda a, b: F.xxhash64(a, b))), F.lit(0))
+
+
+def _frequent_lines(lines: DataFrame, max_documents: int, max_line_words: int) -> DataFrame:
+    """``on_host, frequent_line`` of ``host, text_hash, line, words, around``: the boilerplate of every host.
+
+    Estimates of the different surroundings suffice, and only long lines need them.
+    """
+    seen = lines.groupBy("host", "line", "text_hash").agg(F.first("words").alias("words"), F.first("around").alias("around"))
+    places = F.approx_count_distinct(F.when(F.col("words") > max_line_words, F.col("around")), 0.05)
+    return (seen.groupBy("host", "line").agg(F.count("*").alias("texts"), F.max("words").alias("words"), places.alias("places"))
+            .where((F.col("texts") > max_documents) & ((F.col("words") <= max_line_words) | (2 * F.col("places") >= F.col("texts"))))
+            .select(F.col("host").alias("on_host"), F.col("line").alias("frequent_line")))
+
+
 def judge_by_line_frequency(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
                             host_column: str = "source", *, min_words: int = 20,
                             max_repeat_percent: int = 30, max_line_words: int = 20,
                             max_documents: int = 20, min_left: float = 0.3) -> DataFrame:
     """Judge every document by its own repetition and by the lines its host repeats.
 
-    A line of at most ``max_line_words`` words is normalised (white space
-    joined, case dropped) and hashed. A line found in more than
-    ``max_documents`` different texts of one host is boilerplate. Equal texts
-    count once, and longer lines never count, so copies of a good text do not
-    condemn each other; finding those is the task of deduplication. A document
-    is depleted, and not kept, when less than ``min_left`` of its words remain
-    once boilerplate lines are removed. It also fails, before any of that, with
-    fewer than ``min_words`` words or more than ``max_repeat_percent`` percent
-    of its words in repeated eight-word windows.
+    Lines are normalised (white space joined, case dropped) and hashed. A line
+    found in more than ``max_documents`` documents of one host is boilerplate;
+    documents with equal texts count as one. A line of more than
+    ``max_line_words`` words may also be part of a text that the host copies with
+    small edits. It is boilerplate only if what stands before and after it
+    differs in half of the documents at least, as around a notice that all pages
+    carry.
+
+    A document is depleted, and not kept, when less than ``min_left`` of its
+    words remain once boilerplate lines are removed. It also fails, before any of
+    that, with fewer than ``min_words`` words or more than ``max_repeat_percent``
+    percent of its words in repeated eight-word windows.
 
     Returns ``doc_id, n_words, word_chars, n_symbols, n_dup_lines,
-    n_repeat_words, base_failed, words_left, kept``, one row per input row.
+    n_repeat_words, base_failed, words_left, frequent_lines, kept``, one row per
+    input row; ``frequent_lines`` has the numbers, from 0, of the document's
+    boilerplate lines among those with a word, for ``without_lines``.
     Null texts are empty and fail; documents without a host form one host;
     repeated rows get equal results; an empty table gives an empty result.
     Rows are expected to have an id; those without are judged as one document.
     """
     measured = text_measures(docs, id_column, text_column, F.col(host_column).alias("host"))
-    short = F.filter(
-        F.transform("lines", lambda line: F.trim(F.regexp_replace(F.lower(line), WHITE_SPACE, " "))),
-        lambda line: F.length(line) - F.length(F.replace(line, F.lit(" "))) < max_line_words)
-    short = F.transform(short, lambda line: F.struct(
+    measured = measured.withColumn("lines", F.transform("lines", _normalised)).withColumn("like", F.transform("lines", _likeness))
+    beside = lambda i: F.coalesce(F.get("like", i), F.lit(0))
+    measured = stored(measured.withColumn("lines", F.transform("lines", lambda line, i: F.struct(
         F.xxhash64(line).alias("line"),
-        (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words")))
-    measured = stored(measured.withColumn("lines", short), "line-quality")
+        (F.length(line) - F.length(F.replace(line, F.lit(" "))) + 1).alias("words"),
+        F.xxhash64(beside(i - 1), beside(i + 1)).alias("around")))).drop("like"), "line-quality")
 
     lines = (measured.dropDuplicates(["doc", "text_hash"])
-             .select("doc", "host", "text_hash", F.explode("lines").alias("l"))
-             .select("doc", "host", "text_hash", "l.line", "l.words"))
-    frequent = stored(lines.select("host", "line", "text_hash").distinct()
-                      .groupBy("host", "line").count().where(F.col("count") > max_documents)
-                      .select(F.col("host").alias("on_host"), F.col("line").alias("frequent_line")),
-                      "frequent-lines")
+             .select("doc", "host", "text_hash", F.posexplode("lines").alias("at", "l"))
+             .select("doc", "host", "text_hash", "at", "l.line", "l.words", "l.around"))
+    frequent = stored(_frequent_lines(lines, max_documents, max_line_words), "frequent-lines")
     removed = (lines.join(frequent, F.col("host").eqNullSafe(F.col("on_host"))
                           & (F.col("line") == F.col("frequent_line")))
                .groupBy(F.col("doc").alias("of"), F.col("text_hash").alias("of_text"))
-               .agg(F.sum("words").alias("removed")))
+               .agg(F.sum("words").alias("removed"), F.collect_list("at").alias("frequent_lines")))
     base_failed = ((F.col("n_words") < min_words)
                    | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words")))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
@@ -108,4 +132,13 @@ def judge_by_line_frequency(docs: DataFrame, id_column: str = "doc_id", text_col
                           & (F.col("text_hash") == F.col("of_text")), "left")
             .select(F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                     "n_repeat_words", base_failed.alias("base_failed"), left.alias("words_left"),
+                    F.coalesce("frequent_lines", F.array().cast("array<int>")).alias("frequent_lines"),
                     (~base_failed & (left >= min_left * F.col("n_words"))).alias("kept")))
+
+
+def without_lines(text: Column, numbers: Column) -> Column:
+    """The text without the lines whose ``numbers``, from 0 among lines with a word, are listed."""
+    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    stay = F.filter(F.transform(lines, lambda line, i: F.struct(line.alias("line"), i.alias("i"))),
+                    lambda x: ~F.array_contains(numbers, x["i"]))
+    return F.when(F.size(numbers) == 0, text).otherwise(F.array_join(F.transform(stay, lambda x: x["line"]), "\n"))

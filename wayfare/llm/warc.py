@@ -15,6 +15,7 @@ import uuid
 import zlib
 from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from datetime import UTC, datetime
 from typing import NamedTuple
 
 import pandas as pd
@@ -49,10 +50,10 @@ def _files(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if "://" in path else re.sub(r"^file:", "", path))
 
 
-def record_bytes(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None) -> bytes:
+def record_bytes(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record; a revisit names the record that holds its payload instead of repeating it."""
     fields = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-              f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Payload-Digest: sha1:{digest}",
+              f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha1:{digest}",
               f"WARC-Payload-Length: {len(payload)}"]
     if url is not None:
         fields.append("WARC-Target-URI: " + url.encode("unicode_escape").decode("ascii"))
@@ -88,15 +89,17 @@ def find_revisits(pages: DataFrame, id_column: str, html_column: str, min_bytes:
 
 
 def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", url_column: str = "url",
-                   html_column: str = "html", *, min_shared_bytes: int = 1000) -> DataFrame:
+                   html_column: str = "html", *, min_shared_bytes: int = 1000, captured: datetime | None = None) -> DataFrame:
     """Write one record per page and return the captures: key, page and byte range.
 
     Of pages with equal payloads of at least ``min_shared_bytes`` bytes, the one
     with the greatest id is a response and the others revisit it. Null pages
-    have an empty payload, null addresses an empty key. Every attempt of a task
+    have an empty payload, null addresses an empty key. ``captured`` is the time of
+    capture that all records state, by default now. Every attempt of a task
     writes a file of its own, and only files of tasks that finished are listed,
     so a lost executor leaves no wrong records.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     revisits = stored(find_revisits(pages, id_column, html_column, min_shared_bytes), "payload-revisits")
     rows = (pages.select(F.col(id_column).cast("long").alias("page_id"), F.col(url_column).alias("url"),
                          F.col(html_column).alias("html"))
@@ -115,7 +118,7 @@ def write_archives(pages: DataFrame, folder: str, id_column: str = "page_id", ur
             for page, url, html, refers_to in batch.itertuples(index=False, name=None):
                 payload = (html or "").encode("utf-8", "surrogatepass")
                 record = _gzip(record_bytes(page, url, payload, sha1(payload).hexdigest(),
-                                            None if pd.isna(refers_to) else int(refers_to)))
+                                            None if pd.isna(refers_to) else int(refers_to), date))
                 out.write(record)
                 captures.append((url_key(url), page, name.rpartition("/")[2], offset, len(record)))
                 offset += len(record)
