@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wayfare.llm.words import WHITE_SPACE, split_words, stored
 
 REPEAT_WINDOW = 8
+LIKENESS_WORDS = 12
 
 
 def _neighbour_hashes(hashes: str, shift: int) -> Column:
@@ -64,8 +65,8 @@ def _normalised(line: Column) -> Column:
 
 
 def _likeness(line: Column) -> Column:
-    """The least hash of a line's neighbouring words: nearly always the same for a line and its edited copies."""
-    words = F.split(line, " ")
+    """The least hash of neighbouring words where a line begins: mostly the same for a line and its edited copies."""
+    words = F.split(F.substring_index(line, " ", LIKENESS_WORDS), " ")
     return F.coalesce(F.array_min(F.zip_with(words, F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0))),
                                              lambda a, b: F.xxhash64(a, b))), F.lit(0))
 
