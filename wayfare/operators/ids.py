@@ -16,6 +16,8 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.session import pinned
+
 ColumnLike = str | Column
 
 _KEY = "__order_key"
@@ -54,13 +56,12 @@ def dense_ids(df: DataFrame, order_by: Sequence[ColumnLike], id_col: str = "dens
     tiebreak = F.xxhash64(*[F.col(c) for c in df.columns])
     keyed = df.withColumn(_KEY, F.struct(order_key(order_by).alias("k"), tiebreak.alias("t")))
     dealt = keyed.repartitionByRange(*filter(None, [partitions]), F.col(_KEY))
-    pinned = (dealt.sortWithinPartitions(_KEY).drop(_KEY).checkpoint(eager=True)
-              .withColumn(_PLACE, F.monotonically_increasing_id()))
+    fixed = pinned(dealt.sortWithinPartitions(_KEY).drop(_KEY)).withColumn(_PLACE, F.monotonically_increasing_id())
     part = F.shiftright(_PLACE, _PLACE_BITS).cast("int")
-    counts = dict(pinned.groupBy(part).count().collect())
+    counts = dict(fixed.groupBy(part).count().collect())
     before = list(accumulate((counts.get(p, 0) for p in range(max(counts, default=0) + 1)), initial=offset))
     place = F.col(_PLACE).bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
-    out = pinned.withColumn(id_col, F.get(F.lit(before).cast("array<bigint>"), part) + place + 1).drop(_PLACE)
+    out = fixed.withColumn(id_col, F.get(F.lit(before).cast("array<bigint>"), part) + place + 1).drop(_PLACE)
     return (out, before[-1] - offset) if with_count else out
 
 

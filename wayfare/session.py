@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings this library is tuned for. Adaptive execution re-plans joins at run
 # time (broadcast when a side turns out small, split skewed partitions) and
@@ -54,3 +54,14 @@ def shared_root(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh, unique folder for one run of a job, under the shared root."""
     return f"{shared_root(spark)}/wayfare-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def pinned(df: DataFrame) -> DataFrame:
+    """Checkpoint ``df``, so that every row keeps its partition and place, also if an executor is lost.
+
+    Where the session has no checkpoint folder, it gets one under the shared root.
+    """
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(f"{shared_root(df.sparkSession)}/wayfare-checkpoints")
+    return df.checkpoint(eager=True)
