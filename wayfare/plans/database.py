@@ -303,24 +303,22 @@ def build_travel_database(spark: SparkSession, folder: str, out_dir: str | None
     inputs = sorted(file for name in INPUTS for file in t(name).inputFiles())
     fingerprint = f"{folder}|{seed}|{sha256('|'.join(inputs).encode()).hexdigest()}"
 
-    def done(name: str) -> bool:
-        if not resume:
-            return False
+    def marker(name: str) -> str | None:
         try:
-            marker = spark.read.parquet(table_path(f"{out_dir}/_completed", name))
+            return spark.read.parquet(table_path(f"{out_dir}/_completed", name)).first()["fingerprint"]
         except AnalysisException:
-            return False
-        return marker.where(F.col("fingerprint") == fingerprint).count() == 1
+            return None
 
     def mark(name: str, state: str = fingerprint) -> None:
-        spark.createDataFrame([(name, state)], "table_name string, fingerprint string") \
+        spark.range(1).coalesce(1).select(F.lit(name).alias("table_name"), F.lit(state).alias("fingerprint")) \
             .write.mode("overwrite").parquet(table_path(f"{out_dir}/_completed", name))
 
     def put(name, build, parents=None):
         notify(name)
-        if done(name):
-            return db(name)
-        mark(name, "unfinished")
+        if earlier := marker(name):
+            if resume and earlier == fingerprint:
+                return db(name)
+            mark(name, "unfinished")
         built = build()
         df, rejects = built if isinstance(built, tuple) else (built, None)
         stored = store(df, name, out_dir, parents() if parents else None, rejects)
