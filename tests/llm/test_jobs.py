@@ -5,6 +5,7 @@ import re
 import zlib
 from collections import Counter, defaultdict
 from hashlib import sha1
+from operator import eq
 
 import pytest
 from tokenizers import Tokenizer
@@ -121,7 +122,12 @@ def test_recurring_lines_leave_one_copy(spark, folder, documents):
                 at[line].add(doc)
     assert set(found) == set(texts)
     long = [line for line, docs in holders.items() if len(docs) > 1 and len(line.split()) > 50]
-    assert long and all(kept[line] == {min(holders[line])} for line in long)
+    assert long and all(kept[line] <= {min(holders[line])} for line in long)
+    for line in long:
+        if not kept[line]:  # then an earlier document keeps an edited copy
+            words = line.split()
+            assert any(len(w := other.split()) == len(words) and min(at) < min(holders[line])
+                       and sum(map(eq, w, words)) >= 0.5 * len(w) for other, at in kept.items() if at)
     alone = [line for line, docs in holders.items() if len(docs) == 1 and len(line.split()) > 10]
     assert sum(len(kept[line]) for line in alone) >= 0.9 * len(alone)
 

@@ -7,12 +7,15 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wayfare.llm.components import connected_components
 from wayfare.llm.words import split_words, stored, with_keys_in
 
 FIELD = "<*>"
+VARIANTS = 7
+COMPARED = 8
 WITH_DIGIT = r"[^\x20\x09-\x0D0-9]*+[0-9][^\x20\x09-\x0D]*+"
 
 
@@ -32,6 +35,55 @@ def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
     return lines.select("doc", "nth", "line_no", "exact", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
 
 
+def _variant_keys(tokens: Column, depth: int) -> Column:
+    """Keys that two lines of a leaf share if one part of them differs, wherever it is.
+
+    Each key leaves out a quarter of the tokens after the leading ones, at
+    another place, and covers ``COMPARED`` of the others. Long lines therefore
+    also share a key if a few tokens differ here and there.
+    """
+    rest = F.size(tokens) - depth
+    gap = F.ceil(rest / 4).cast("int")
+    others = rest - gap
+    compared = F.least(others, F.lit(COMPARED))
+
+    def key(i: Column) -> Column:
+        start = F.floor(i * others / (VARIANTS - 1)).cast("int")
+        nth = F.transform(F.slice(F.array(*map(F.lit, range(COMPARED))), F.lit(1), compared),
+                          lambda j: F.floor((j * VARIANTS + i) * others / (VARIANTS * compared)).cast("int"))
+        places = F.transform(nth, lambda n: n + depth + F.when(n >= start, gap).otherwise(0))
+        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth), places, F.transform(places, lambda p: F.get(tokens, p)))
+
+    return F.array_distinct(F.transform(F.array(*map(F.lit, range(VARIANTS))), key))
+
+
+def _templates(distinct: DataFrame, depth: int, min_alike: float, min_fixed: float) -> DataFrame:
+    """``of_line, n_tokens, template`` for lines (``line, masked, copies``) that are not mostly fields.
+
+    Lines that share a key form a family. Those that have ``min_alike`` of their
+    tokens in common with its most frequent line follow that line's template, and
+    the tokens that differ are fields. All others have a template of their own.
+    """
+    tokens = F.split("masked", " ")
+    keys = stored(distinct.where(F.size(tokens) > depth).select("line", F.explode(_variant_keys(tokens, depth)).alias("key")),
+                  "template-keys")
+    least = stored(keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("high"))
+                   .where("a < high").select(F.col("key").alias("shared"), "a"), "template-shared-keys")
+    links = keys.join(least, F.col("key") == F.col("shared")).select("a", F.col("line").alias("b"))
+    families = stored(connected_components(links), "template-families")
+    members = stored(distinct.join(families, F.col("line") == F.col("node"), "left").drop("node"), "template-members")
+    usual = stored(members.where("component is not null").groupBy(F.col("component").alias("family"))
+                   .agg(F.max(F.struct("copies", "line", "masked")).alias("usual")), "template-usual-lines")
+
+    same = F.filter(F.zip_with(tokens, F.split("usual.masked", " "), lambda x, y: F.when(x == y, x)), lambda x: x.isNotNull())
+    follows = F.size(same) >= min_alike * F.size(tokens)
+    fixed = F.filter(F.when(follows, same).otherwise(tokens), lambda x: x != FIELD)
+    return (members.join(usual, F.col("component") == F.col("family"), "left")
+            .where(F.size(fixed) >= min_fixed * F.size(tokens))
+            .select(F.col("line").alias("of_line"), F.size(tokens).alias("n_tokens"),
+                    F.when(follows, F.col("usual.line")).otherwise(F.col("line")).alias("template")))
+
+
 def _runs(batches: Iterator[pd.DataFrame], enough: float) -> Iterator[pd.DataFrame]:
     """Runs of neighbouring lines, each by its exact lines, and by its templates if none recurs alone.
 
@@ -63,15 +115,17 @@ def _recurring(held: DataFrame, key: str, words: str, min_repeated_words: int) -
 
 
 def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
-                           depth: int = 3, min_fixed: float = 0.6,
+                           depth: int = 3, min_alike: float = 0.75, min_fixed: float = 0.6,
                            min_repeated_words: int = 100) -> DataFrame:
     """Parse lines into templates and drop those that recur, but for their first document.
 
     Lines with the same number of tokens and the same ``depth`` leading tokens
-    form a leaf of the template tree. Within a leaf, a token that no second
-    document has at the same place is a variable field; what remains is the
-    line's template. Counting tokens by place replaces comparing lines one by
-    one, so a leaf of any size is spread over the cluster.
+    form a leaf of the template tree. Within a leaf, lines that differ in one part,
+    or in a few tokens if they are long, form a family. Those with ``min_alike``
+    of their tokens in common with its most frequent line share one template, and
+    what differs is a variable field, however many documents have the same value
+    there. Lines meet by keys instead of being compared one by one, so a leaf of any
+    size is spread over the cluster.
 
     A template recurs when two or more documents follow it, at least
     ``min_fixed`` of its tokens are not fields, and documents times tokens reach
@@ -94,19 +148,9 @@ def remove_recurring_lines(docs: DataFrame, id_column: str = "doc_id", text_colu
     known = stored(with_keys_in(lines, "leaf", leaves, "shared").withColumn("line", F.xxhash64("masked")),
                    "template-lines")
 
-    distinct = stored(known.groupBy("leaf", "line").agg(
-        F.first("masked").alias("masked"), F.min("doc").alias("low"), F.max("doc").alias("high")),
-        "template-distinct").withColumn("tokens", F.split("masked", " "))
-    tokens = distinct.select("leaf", "line", "low", "high", F.size("tokens").alias("n_tokens"),
-                             F.posexplode("tokens").alias("place", "token")) \
-        .withColumn("at", F.xxhash64("leaf", "place", "token"))
-    fixed = stored(tokens.groupBy("at").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-                   .where("low < high").select(F.col("at").alias("fixed_at")), "template-fixed")
-    templates = (tokens.where(F.col("token") != FIELD).join(fixed, F.col("at") == F.col("fixed_at"))
-                 .groupBy(F.col("line").alias("of_line"), "n_tokens")
-                 .agg(F.count("*").alias("n_fixed"), F.bit_xor("at").alias("fixed"))
-                 .where(F.col("n_fixed") >= min_fixed * F.col("n_tokens"))
-                 .select("of_line", "n_tokens", F.xxhash64("n_tokens", "fixed").alias("template")))
+    distinct = stored(known.groupBy("line").agg(F.first("masked").alias("masked"), F.count("*").alias("copies")),
+                      "template-distinct")
+    templates = _templates(distinct, depth, min_alike, min_fixed)
     parsed = stored(known.select("doc", "nth", "line_no", "exact", "line").join(
         stored(templates, "templates"), F.col("line") == F.col("of_line")), "template-parsed")
     recurring = stored(_recurring(parsed, "template", "n_tokens", min_repeated_words), "templates-recurring")
