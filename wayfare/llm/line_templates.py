@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wayfare.llm.components import connected_components
@@ -35,26 +36,36 @@ def _numbered_lines(docs: DataFrame, depth: int) -> DataFrame:
     return lines.select("doc", "nth", "line_no", "exact", leaf.alias("leaf"), F.array_join("tokens", " ").alias("masked"))
 
 
-def _variant_keys(tokens: Column, depth: int) -> Column:
-    """Keys that two lines of a leaf share if one part of them differs, wherever it is.
+@lru_cache(maxsize=4096)
+def _variants(n_tokens: int, depth: int) -> list[tuple[int, ...]]:
+    """Choices of places, such that two lines of a leaf agree on one if a single part of them differs.
 
-    Each key leaves out a quarter of the tokens after the leading ones, at
-    another place, and covers ``COMPARED`` of the others. Long lines therefore
-    also share a key if a few tokens differ here and there.
+    Each choice leaves out a quarter of the tokens after the leading ones, at
+    another place, and has up to ``COMPARED`` of the others. Long lines therefore
+    also agree on one if a few tokens differ here and there.
     """
-    rest = F.size(tokens) - depth
-    gap = F.ceil(rest / 4).cast("int")
-    others = rest - gap
-    compared = F.least(others, F.lit(COMPARED))
-
-    def key(i: Column) -> Column:
-        start = F.floor(i * others / (VARIANTS - 1)).cast("int")
-        nth = F.transform(F.slice(F.array(*map(F.lit, range(COMPARED))), F.lit(1), compared),
-                          lambda j: F.floor((j * VARIANTS + i) * others / (VARIANTS * compared)).cast("int"))
-        places = F.transform(nth, lambda n: n + depth + F.when(n >= start, gap).otherwise(0))
-        return F.xxhash64(F.size(tokens), F.slice(tokens, 1, depth), places, F.transform(places, lambda p: F.get(tokens, p)))
-
-    return F.array_distinct(F.transform(F.array(*map(F.lit, range(VARIANTS))), key))
+    gap = -(-(n_tokens - depth) // 4)
+    others = n_tokens - depth - gap
+    compared = min(others, COMPARED)
+    choices = set()
+    for i in range(VARIANTS):
+        start = i * others // (VARIANTS - 1)
+        nth = [(j * VARIANTS + i) * others // (VARIANTS * compared) for j in range(compared)]
+        choices.add((*range(depth), *(depth + k + gap * (k >= start) for k in nth)))
+    return sorted(choices)
+
+
+def _keyed(batches: Iterator[pd.DataFrame], depth: int) -> Iterator[pd.DataFrame]:
+    """One key for each choice of a line's tokens; equal keys mean equal tokens at the same places."""
+    for batch in batches:
+        lines, keys = [], []
+        for line, masked in zip(batch["line"], batch["masked"]):
+            tokens = masked.split(" ")
+            for nth, places in enumerate(_variants(len(tokens), depth)):
+                chosen = " ".join([tokens[p] for p in places]).encode()
+                keys.append(xxhash.xxh3_64_intdigest(chosen, seed=len(tokens) * VARIANTS + nth) - (1 << 63))
+                lines.append(line)
+        yield pd.DataFrame({"line": lines, "key": keys}, dtype="int64")
 
 
 def _templates(distinct: DataFrame, depth: int, min_alike: float, min_fixed: float) -> DataFrame:
@@ -65,8 +76,8 @@ def _templates(distinct: DataFrame, depth: int, min_alike: float, min_fixed: flo
     the tokens that differ are fields. All others have a template of their own.
     """
     tokens = F.split("masked", " ")
-    keys = stored(distinct.where(F.size(tokens) > depth).select("line", F.explode(_variant_keys(tokens, depth)).alias("key")),
-                  "template-keys")
+    keys = stored(distinct.where(F.size(tokens) > depth).select("line", "masked")
+                  .mapInPandas(lambda it: _keyed(it, depth), "line long, key long"), "template-keys")
     least = stored(keys.groupBy("key").agg(F.min("line").alias("a"), F.max("line").alias("high"))
                    .where("a < high").select(F.col("key").alias("shared"), "a"), "template-shared-keys")
     links = keys.join(least, F.col("key") == F.col("shared")).select("a", F.col("line").alias("b"))
