@@ -44,6 +44,14 @@ def test_new_rows_are_appended_once(spark, folder, scratch_dir, monkeypatch):
     assert filters[0] == filters[1] > 0
 
 
+@pytest.mark.parametrize("size", [0, 4000, 6000])
+def test_thousands_of_new_rows_are_looked_up(spark, scratch_dir, size):
+    exports.append_indexed(spark.range(0, 10_000, 2), scratch_dir, "numbers", "id")
+    report = exports.append_new_rows(spark, spark.range(size), scratch_dir, "numbers", "id", f"{scratch_dir}/reports")
+    assert report.count() == size and report.where("appended != (id % 2 = 1)").isEmpty()
+    assert read_table(spark, scratch_dir, "numbers").count() == 5000 + size // 2
+
+
 def test_active_guests_after_batches_in_any_order(spark, folder, scratch_dir):
     tables = {"hotel_reservations": "guest_id", "rent_reservations": "guest_id", "flights": "passenger_id"}
     want = defaultdict(set)
