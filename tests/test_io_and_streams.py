@@ -156,6 +156,17 @@ def test_cohort_stream_survives_a_restart(spark, data_root, scratch_dir):
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_cohort_stream_keeps_guests_in_groups(spark, data_root, scratch_dir, monkeypatch):
+    monkeypatch.setattr(ingest, "GUEST_GROUPS", 3)
+    bookings = spark.read.parquet(f"{data_root}/sf0.001/hotel_reservations.parquet")
+    bookings.write.parquet(f"{scratch_dir}/in/p=0")
+    query = ingest.cohort_retention_stream(spark, f"{scratch_dir}/in", scratch_dir, f"{scratch_dir}/ckpt")
+    query.awaitTermination()
+    assert min(o.numRowsTotal for o in query.lastProgress.stateOperators) == 3
+    got, want = spark.read.parquet(table_path(scratch_dir, "cohort_retention")), A.cohort_retention(bookings)
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
 def test_listing_stream_equals_batch_cleaning(spark, data_root, scratch_dir):
     listings = spark.read.parquet(f"{data_root}/odd/vehicle_listings.parquet")
     parts = _land(listings, None, 3, "id")

@@ -4,26 +4,28 @@ Sources are folders of Parquet files that grow as batches land. Every query
 keeps its progress and its state (deduplication keys, per-guest months) in a
 checkpoint folder, so a stopped query restarts where it left off: the file
 sink's commit log and the idempotent batch writes below make each row land
-exactly once. The per-guest operator is the one place Python runs per group
-(Arrow batches); it holds a guest's activity months, which the calendar
-bounds.
+exactly once. The cohort operator is the one place Python runs per group: a
+group is a fixed share of all guests, whose activity months it counts as arrays.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from wayfare.functions.scalar import month_start, parse_review_time
+from wayfare.functions.scalar import parse_review_time
 from wayfare.operators.cohorts import cohort_rates
 from wayfare.plans.travel import complete_listing_rows
 from wayfare.schemas import HOTEL_REVIEW_FEED_DDL, TABLES, VEHICLE_LISTINGS_DDL
 from wayfare.sources.tables import table_path, write_table
 
 BOOKINGS_DDL = TABLES["hotel_reservations"].ddl
+# Guests are kept in so many groups, so that Python calls don't grow with their number.
+GUEST_GROUPS = 4096
+NO_MONTH = 1 << 30
 
 
 def _source(spark: SparkSession, ddl: str, folder: str, files_per_batch: int | None) -> DataFrame:
@@ -95,51 +97,54 @@ def cars_staging_stream(spark: SparkSession, source_dir: str, out_dir: str,
     return _run(spark, writer, available_now, state_partitions)
 
 
-def _month_delta_function():
-    """The per-guest state function, self-contained so it ships to executors by value.
+def _month_number(date: Column) -> Column:
+    """Months since year 0; ``NO_MONTH``, which sorts last, for null."""
+    return F.coalesce(F.year(date) * 12 + F.month(date) - 1, F.lit(NO_MONTH)).cast("long")
 
-    The state holds the guest's set of activity months (bounded by the
-    calendar). When new months keep the cohort, each new month adds +1; when
-    an earlier month moves the cohort, every old (cohort, month) is retracted
-    and every month is added under the new cohort. Nothing is emitted for a
-    guest whose months did not change.
+
+def _month_date(number: Column) -> Column:
+    """The first day of a numbered month."""
+    return F.when(number != NO_MONTH, F.make_date((F.floor(number / 12)).cast("int"), (number % 12 + 1).cast("int"), F.lit(1)))
+
+
+def _month_delta_function(no_month: int = NO_MONTH):
+    """The state function of a group of guests, self-contained so it ships to executors by value.
+
+    The state holds the distinct (guest, month) pairs of the group, sorted. The
+    (cohort, month) counts of the pairs before and after a batch are compared,
+    and only what changed is emitted, so a guest whose cohort moves is
+    retracted from the old one.
     """
-    import datetime
+    import numpy
     import pandas
 
-    sep, null_month = ",", "-"
-
-    def as_date(month):
-        return None if month is None or month == null_month else datetime.date.fromisoformat(month)
+    def counts(guests, months):
+        """Counts by ``cohort << 31 | month``; a guest's first pair has the cohort."""
+        first = numpy.diff(guests, prepend=guests[:1] - 1) != 0
+        cohorts = months[first][numpy.cumsum(first) - 1]
+        known = cohorts != no_month
+        return numpy.unique((cohorts[known] << 31) | months[known], return_counts=True)
 
     def month_deltas(key, batches, state):
-        old = set(state.get[0].split(sep)) if state.exists else set()
-        old.discard("")
-        new = set(old)
-        for pdf in batches:
-            for m in pdf["activity_month"].tolist():
-                new.add(null_month if m is None or pandas.isna(m) else str(m)[:10])
-        if new == old:
+        stored = state.get if state.exists else (b"", b"")
+        old = [numpy.frombuffer(column, "int64") for column in stored]
+        parts = [old] + [[pdf[c].to_numpy("int64") for c in ("guest_id", "month")] for pdf in batches]
+        guests, months = (numpy.concatenate(column) for column in zip(*parts))
+        order = numpy.lexsort((months, guests))
+        guests, months = guests[order], months[order]
+        new = numpy.ones(len(guests), bool)
+        new[1:] = (guests[1:] != guests[:-1]) | (months[1:] != months[:-1])
+        guests, months = guests[new], months[new]
+        if len(guests) == len(old[0]):
             return
-        real_old = sorted(m for m in old if m != null_month)
-        real_new = sorted(m for m in new if m != null_month)
-        old_cohort = real_old[0] if real_old else None
-        new_cohort = real_new[0] if real_new else None
-        rows = []
-        if old_cohort == new_cohort:
-            if new_cohort is not None:
-                rows += [(new_cohort, m, 1) for m in new - old]
-        else:
-            if old_cohort is not None:
-                rows += [(old_cohort, m, -1) for m in old]
-            if new_cohort is not None:
-                rows += [(new_cohort, m, 1) for m in new]
-        state.update((sep.join(sorted(new)),))
-        if rows:
-            yield pandas.DataFrame({
-                "cohort_month": [as_date(c) for c, _, _ in rows],
-                "activity_month": [as_date(m) for _, m, _ in rows],
-                "delta": pandas.Series([d for _, _, d in rows], dtype="int64")})
+        state.update((guests.tobytes(), months.tobytes()))
+        (before, lost), (after, gained) = counts(*old), counts(guests, months)
+        pairs, place = numpy.unique(numpy.concatenate([before, after]), return_inverse=True)
+        deltas = numpy.zeros(len(pairs), "int64")
+        numpy.add.at(deltas, place, numpy.concatenate([-lost, gained]))
+        changed = deltas != 0
+        yield pandas.DataFrame({"cohort": pairs[changed] >> 31, "month": pairs[changed] & ((1 << 31) - 1),
+                                "delta": deltas[changed]})
 
     return month_deltas
 
@@ -165,13 +170,13 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """Keep the ``cohort_retention`` table current as bookings arrive.
 
     Bookings reduce to (guest, month) pairs, and only pairs not seen before go
-    on, so that a busy guest costs no Python call. A stateful operator keyed by
-    guest keeps each guest's months in the checkpointed state store and emits
-    only changes to the (cohort, month) active counts, so copies count once
+    on. A stateful operator keeps the months of all guests in the checkpointed
+    state store, in ``GUEST_GROUPS`` groups, and emits only changes to the
+    (cohort, month) active counts, so copies count once
     and an early booking that arrives late moves its guest's cohort. Each
     micro-batch adds its changes to the small counts table (at most months x
     months rows) and rewrites the retention table from it; the work per
-    batch grows with the batch, not with the history.
+    batch grows with the batch and the groups it touches, not with all bookings.
 
     Counts are written to two alternating folders tagged with the batch id,
     and a batch always starts from the newest version written before it, so
@@ -179,11 +184,12 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """
     bookings = _source(spark, BOOKINGS_DDL, source_dir, files_per_batch)
     pairs = (bookings.where(F.col("guest_id").isNotNull())
-             .select("guest_id", month_start("date").alias("activity_month")).dropDuplicates())
-    deltas = pairs.groupBy("guest_id").applyInPandasWithState(
+             .select("guest_id", _month_number(F.col("date")).alias("month")).dropDuplicates())
+    group = F.pmod(F.xxhash64("guest_id"), F.lit(GUEST_GROUPS))
+    deltas = pairs.withColumn("guest_group", group).groupBy("guest_group").applyInPandasWithState(
         _month_delta_function(),
-        outputStructType="cohort_month date, activity_month date, delta long",
-        stateStructType="months string",
+        outputStructType="cohort long, month long, delta long",
+        stateStructType="guests binary, months binary",
         outputMode="append",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )
@@ -192,7 +198,8 @@ def cohort_retention_stream(spark: SparkSession, source_dir: str, out_dir: str,
     def publish(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         previous = _latest_counts(session, slots, batch_id)
-        changes = batch.select("cohort_month", "activity_month", F.col("delta").alias("active"))
+        changes = batch.select(_month_date(F.col("cohort")).alias("cohort_month"),
+                               _month_date(F.col("month")).alias("activity_month"), F.col("delta").alias("active"))
         if previous is not None:
             changes = changes.unionByName(previous.select("cohort_month", "activity_month", "active"))
         counts = (changes.groupBy("cohort_month", "activity_month")
