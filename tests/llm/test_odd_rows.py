@@ -6,8 +6,10 @@ All texts here are made up for the tests.
 import glob
 import gzip
 import os
+import random
 import re
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -187,6 +189,27 @@ def test_token_files(spark, docs, scratch_dir):
     assert token_files.token_file_digest(spark, path + "-none").count() == 0
 
 
+def test_token_ids_of_odd_strings():
+    of = token_files.CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    parts = [" ", "  ", "\n", "\n\n", "\t", "\r\n", "\x00", "\x1c", "\x85", "\xa0", "\u2009", "\u3000", "\u200b", "a", "Be",
+             "'s", "'ll", "'", "''", "-", ",", "...", "12", "\u00bd", "\u00dcber", "\u0434\u0430", "\u65e5", "\u2014", "\u201d", "\u00ab",
+             "e\u0301", "\U0001f600", "<|endoftext|>", "<|", "_", "x1"]
+    draw = random.Random(5)
+    texts = ["".join(draw.choices(parts, k=draw.randrange(10))) for _ in range(20_000)]
+    found = of.encode(pa.array(["cut off", *texts])[1:], 7).to_pylist()
+    assert found == [of.tokenizer.encode(text, add_special_tokens=False).ids + [7] for text in texts]
+
+
+def test_repeated_words_are_encoded_once(monkeypatch):
+    """Also when more distinct words came before than are remembered."""
+    monkeypatch.setattr(token_files, "PIECES_REMEMBERED", 0)
+    of = token_files.CachedEncoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    encoded, encode = [], of._piece
+    monkeypatch.setattr(of, "_piece", lambda piece: encoded.append(piece) or encode(piece))
+    of.encode(pa.array(["The harbour, the harbour.\nThe harbour-master; the harbour!"] * 50), 0)
+    assert sorted(encoded) == sorted(["The", " harbour", ",", " the", ".", "\n", "-", "master", ";", "!"])
+
+
 def test_pages(spark, scratch_dir):
     page = "<html><body><nav><a href='/'>Home</a></nav><div>" + f"<p>{'It is the text of the page. ' * 40}</p>" * 2 + \
         "</div><div class='comments'><p>It is the best of all the pages that I have read in my life.</p></div></body></html>"

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import re
 import zlib
-from array import array
 from collections.abc import Iterator, Sequence
-from functools import cache, lru_cache
+from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -17,9 +18,14 @@ from tokenizers import Tokenizer
 from wayfare.llm.words import stored
 
 SCHEMA = "doc_id long, ids array<int>"
-WORDS_REMEMBERED = 500_000
-# A word of Latin letters, then punctuation: two tokens-to-be for the pre-tokenizer.
-WORD = re.compile(r"([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?#$%&*]*)")
+PIECES_REMEMBERED = 1_000_000
+TEXT_BYTES_AT_ONCE = 4 << 20
+# What the pre-tokenizer keeps as one piece: letters, digits or punctuation, after a space or not.
+SINGLE = re.compile(r" ?(?:[A-Za-zÀ-ÖØ-öø-ÿ]+|[0-9]+|[!-/:-@\[-`{-~]+)")
+SPACE, LINE_BREAK, APOSTROPHE = b" \n'"
+# White space beyond ASCII, as the number that its UTF-8 bytes form.
+WIDE_SPACES = [int.from_bytes(chr(c).encode()) for c in (
+    0x85, 0xA0, 0x1680, 0x180E, *range(0x2000, 0x200C), 0x2028, 0x2029, 0x202F, 0x205F, 0x2060, 0x3000)]
 
 
 def _byte_characters() -> dict[int, int]:
@@ -32,63 +38,81 @@ def _byte_characters() -> dict[int, int]:
     return {byte: 256 + i for i, byte in enumerate(others)}
 
 
+def _byte_kinds() -> np.ndarray:
+    """1 for each ASCII letter, 2 for digits, 3 for punctuation, 0 for all other bytes."""
+    return np.array([0 if not 32 < b < 127 else 1 if chr(b).isalpha() else 2 if chr(b).isdigit() else 3
+                     for b in range(256)], np.uint8)
+
+
+KINDS = _byte_kinds()
+
+
+def piece_starts(data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Marks the bytes of UTF-8 texts, laid end to end, where the pre-tokenizer surely starts a new piece.
+
+    It does so at the last white space before a word, after a line break before a
+    word, and where ASCII letters, digits and punctuation meet. An apostrophe may
+    belong to the letters after it (``'ll``).
+    """
+    marks = np.zeros(len(data) + 1, bool)
+    follows = np.append(data[1:], np.zeros(4, np.uint8))
+    follows[ends - 1] = 0
+    at = np.flatnonzero(((data == SPACE) | (data == LINE_BREAK)) & (follows[:len(data)] > SPACE))
+    character = follows[at].astype(np.uint32) << 16 | follows[at + 1].astype(np.uint32) << 8 | follows[at + 2]
+    at = at[~(np.isin(character, WIDE_SPACES) | np.isin(character >> 8, WIDE_SPACES))]
+    marks[at] = True
+    marks[at[data[at] == LINE_BREAK] + 1] = True
+    kinds = KINDS[data]
+    before, after = kinds[:-1], kinds[1:]
+    marks[1:-1] |= (before != after) & (before > 0) & (after > 0) & (data[:-1] != APOSTROPHE)
+    return marks[:-1]
+
+
 class CachedEncoder:
-    """Byte-level BPE that remembers the ids of words.
+    """Byte-level BPE that encodes each distinct piece of many texts once and remembers it.
 
-    The pre-tokenizer never joins what stands before a single space with what
-    follows it, nor around a single line break, so texts are cut there and the
-    ids of the pieces joined. Texts
-    that hold a special token are encoded whole.
+    Texts are cut only where the pre-tokenizer cuts them too. Texts that hold a
+    special token are encoded whole.
     """
 
     def __init__(self, tokenizer_file: str):
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.model, self.characters = self.tokenizer.model, _byte_characters()
-        self.known: dict[str, bytes] = {}
-
-    def _whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<i4").tobytes()
-
-    def _piece(self, piece: str) -> bytes:
-        """The ids of a space and ``piece``, or of a line break and the word after it."""
-        lead = "\n" if piece[:1] == "\n" else " "
-        word = piece[1:] if lead == "\n" else piece
-        if word.isascii() and word.isalpha():
-            ids = self._word("\u0120" + word) if lead == " " else self._mark(lead) + self._word(word)
-        elif not (parts := WORD.fullmatch(word)):
-            ids = self._whole(lead + word)
-        elif parts[2]:
-            word = piece[:-len(parts[2])]
-            ids = (self.known.get(word) or self._piece(word)) + self._mark(parts[2])
-        elif lead == " ":
-            ids = self._word((" " + word).encode().decode("latin-1").translate(self.characters))
-        else:
-            ids = self._mark(lead) + self._word(word.encode().decode("latin-1").translate(self.characters))
-        if len(self.known) < WORDS_REMEMBERED:
-            self.known[piece] = ids
-        return ids
-
-    def _word(self, characters: str) -> bytes:
-        return array("i", [token.id for token in self.model.tokenize(characters)]).tobytes()
-
-    @lru_cache(maxsize=10_000)
-    def _mark(self, punctuation: str) -> bytes:
-        return self._whole(punctuation)
-
-    def encode(self, text: str) -> bytes:
-        """The text's ids as little-endian 32-bit integers."""
-        if self.special.search(text):
-            return self._whole(text)
-        if re.search(r"\s\s", text):
-            first, *pieces = re.split(r"(?<=\S) (?=\S)", text)
+        self.pieces, self.ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
+
+    def _piece(self, piece: str) -> list[int]:
+        if not SINGLE.fullmatch(piece) or any(token in piece for token in self.special):
+            return self.tokenizer.encode(piece, add_special_tokens=False).ids
+        if piece.isascii():
+            characters = piece.replace(" ", "\u0120")
         else:
-            first, *pieces = text.replace("\n", " \n").split(" ")
-        ids = list(map(self.known.get, pieces))
-        if None in ids:
-            ids = [known or self._piece(piece) for known, piece in zip(ids, pieces)]
-        return self._whole(first) + b"".join(ids)
+            characters = piece.encode().decode("latin-1").translate(self.characters)
+        return [token.id for token in self.model.tokenize(characters)]
+
+    def encode(self, texts: pa.StringArray, end_id: int) -> pa.ListArray:
+        """The ids of each text, then ``end_id``."""
+        bounds = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
+        data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[bounds[0]:bounds[-1]]
+        bounds = bounds - bounds[0]
+        starts = piece_starts(data, bounds[1:]) if len(data) else np.zeros(0, bool)
+        for token in self.special:
+            for i in np.flatnonzero(pc.match_substring(texts, token)):
+                starts[bounds[i]:bounds[i + 1]] = False
+        starts[bounds[:-1][np.diff(bounds) > 0]] = True
+        starts = np.append(np.flatnonzero(starts), len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+
+        # The remembered pieces come first in the dictionary, then the new ones.
+        coded, n_known = pa.concat_arrays([self.pieces, pieces]).dictionary_encode(), len(self.pieces)
+        new = map(self._piece, coded.dictionary[n_known:].to_pylist())
+        known = pa.concat_arrays([self.ids, pa.array(new, pa.list_(pa.int32()))])
+        self.pieces, self.ids = coded.dictionary[:PIECES_REMEMBERED], known[:PIECES_REMEMBERED]
+
+        lists = known.take(coded.indices[n_known:])
+        ends = lists.offsets.to_numpy()[np.searchsorted(starts, bounds)]
+        ids = np.insert(lists.values.to_numpy(), ends[1:], end_id)
+        return pa.ListArray.from_arrays(pa.array(ends + np.arange(len(ends), dtype=np.int32)), pa.array(ids))
 
 
 @cache
@@ -109,14 +133,13 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, id_column
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         of = encoder(tokenizer_file)
-        end = np.array([end_id], "<i4").tobytes()
         for batch in batches:
-            texts = [text or "" for text in batch.column(1).to_pylist()]
-            for at in range(0, len(texts), 500):
-                ids = [of.encode(text) + end for text in texts[at:at + 500]]
-                ends = np.cumsum([0, *(len(x) // 4 for x in ids)]).astype(np.int32)
-                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), "<i4")))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, 500), lists], ["doc_id", "ids"])
+            texts = batch.column(1).fill_null("")
+            parts = np.cumsum(pc.binary_length(texts)) // TEXT_BYTES_AT_ONCE
+            for start, stop in pairwise([0, *(np.flatnonzero(np.diff(parts)) + 1), len(texts)]):
+                ids = of.encode(texts[start:stop].cast(pa.string()), end_id)
+                encoded = pa.RecordBatch.from_arrays([batch.column(0)[start:stop], ids], ["doc_id", "ids"])
+                yield from (encoded.slice(at, 500) for at in range(0, len(ids), 500))
 
     (docs.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
      .repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(encode, SCHEMA)
